@@ -49,6 +49,18 @@ def amount_partials(amount: Column) -> list[Column]:
     ]
 
 
+def sum_partials(amount: Column) -> list[Column]:
+    """The subset of ``amount_partials`` that ``exact_sum`` needs; all of them
+    add up, so they can also be maintained as running differences."""
+    keep = ("n_rows", "n_amount", "n_nan", "n_pinf", "n_ninf", "dec_sum")
+    return [c for name, c in zip(PARTIAL_NAMES, amount_partials(amount)) if name in keep]
+
+
+PARTIAL_NAMES = ("n_rows", "n_amount", "n_finite", "n_nan", "n_pinf", "n_ninf", "dec_sum",
+                 "max_amount", "min_amount")
+SUM_PARTIAL_NAMES = ("n_rows", "n_amount", "n_nan", "n_pinf", "n_ninf", "dec_sum")
+
+
 def combine_partials() -> list[Column]:
     """Aggregates that combine ``amount_partials`` rows into a group's totals."""
     return [F.sum(c).alias(c) for c in
