@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwave.operators.common import top_per_key
 from stockwave.operators.inventory import position_history, readings, registrations
 
 THIRTY_DAYS = 30 * 86400
+# Buckets that split one position's readings across tasks: by hour of the
+# reading time, or by a million rows of arrival order.
+BUCKET_SECONDS = 3600
+BUCKET_ROWS = 1 << 20
 
 
 def orphan_readings(amounts: DataFrame, positions: DataFrame) -> DataFrame:
@@ -51,44 +55,89 @@ def stale_positions(amounts: DataFrame, positions: DataFrame,
                         | (F.col("last_recorded_at") < cutoff))
 
 
-def amount_changes(amounts: DataFrame) -> DataFrame:
+def _bucket(seconds: Column, width: int) -> Column:
+    """Floor division of a time by a bucket width (correct for negative times)."""
+    return ((seconds - F.pmod(seconds, F.lit(width))) / F.lit(width)).cast("long")
+
+
+def amount_changes(amounts: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Each reading with the previous reading's amount of the same position and
     the change between them (levels turned into movements).
 
     Readings of a position are ordered by time, then amount (nulls first,
     NaN above any number), so an exact repeat follows its twin with change 0.
+
+    A busy position is not handled by one task: the window runs per position
+    and time bucket, and the first reading of each bucket takes the last
+    amount of the position's previous non-empty bucket from a summary with
+    one row per position and bucket.
     """
-    rd = amounts.where(F.col("position_id").isNotNull() & F.col("event_time").isNotNull())
-    w = Window.partitionBy("position_id").orderBy(F.col("event_time").asc(),
-                                                  F.col("amount").asc_nulls_first())
-    prev = F.lag("amount").over(w)
-    return rd.select("position_id", "event_time", "amount", prev.alias("previous_amount")) \
+    rd = amounts.where(F.col("position_id").isNotNull() & F.col("event_time").isNotNull()) \
+        .select("position_id", "event_time", "amount",
+                _bucket(F.col("event_time"), bucket_seconds).alias("__b"))
+    within = Window.partitionBy("position_id", "__b").orderBy(
+        F.col("event_time").asc(), F.col("amount").asc_nulls_first())
+    local = rd.select("*", F.lag("amount").over(within).alias("__prev"),
+                      F.lag(F.lit(1)).over(within).isNull().alias("__first"))
+    last = rd.groupBy("position_id", "__b").agg(F.max(F.struct(
+        "event_time", F.col("amount").isNotNull().alias("has"), "amount")).alias("__last"))
+    carried = last.select("position_id", "__b", F.lag("__last.amount").over(
+        Window.partitionBy("position_id").orderBy("__b")).alias("__carry"))
+    joined = local.join(carried, ["position_id", "__b"])
+    prev = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))
+    return joined.select("position_id", "event_time", "amount", prev.alias("previous_amount")) \
         .withColumn("change", F.col("amount") - F.col("previous_amount"))
 
 
-def reading_gaps(amounts: DataFrame) -> DataFrame:
+def reading_gaps(amounts: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Readings per position and the longest silence between two consecutive
-    distinct reading times.  Readings are first reduced to distinct times per
-    position (partial aggregation), so the window only sees distinct times."""
-    per_time = (amounts.where(F.col("position_id").isNotNull() & F.col("event_time").isNotNull())
-                .groupBy("position_id", "event_time").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("position_id").orderBy("event_time")
-    gaps = per_time.withColumn("gap", F.col("event_time") - F.lag("event_time").over(w))
-    return gaps.groupBy("position_id").agg(F.sum("n").alias("reading_count"),
-                                           F.max("gap").alias("max_gap_seconds"))
+    distinct reading times.
 
-
-def late_arrivals(amounts_with_arrival: DataFrame) -> DataFrame:
+    Readings are first reduced to distinct times per position (partial
+    aggregation).  Gaps inside a time bucket come from a window per position
+    and bucket; the gap into a bucket is its first time minus the last time
+    of the position's previous non-empty bucket.
+    """
+    per_time = (amounts.where(F.col("position_id").isNotNull() & F.col("event_time").isNotNull())
+                .groupBy("position_id", "event_time").agg(F.count(F.lit(1)).alias("n"))
+                .withColumn("__b", _bucket(F.col("event_time"), bucket_seconds)))
+    within = Window.partitionBy("position_id", "__b").orderBy("event_time")
+    inner = per_time.withColumn("gap", F.col("event_time") - F.lag("event_time").over(within)) \
+        .groupBy("position_id").agg(F.sum("n").alias("reading_count"),
+                                    F.max("gap").alias("inner_gap"))
+    spans = per_time.groupBy("position_id", "__b").agg(F.min("event_time").alias("lo"),
+                                                       F.max("event_time").alias("hi"))
+    across = spans.select("position_id", (F.col("lo") - F.lag("hi").over(
+        Window.partitionBy("position_id").orderBy("__b"))).alias("gap")) \
+        .groupBy("position_id").agg(F.max("gap").alias("outer_gap"))
+    both = inner.join(across, "position_id")
+    return both.select("position_id", "reading_count",
+                       F.greatest("inner_gap", "outer_gap").alias("max_gap_seconds"))
+
+
+def late_arrivals(amounts_with_arrival: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Readings that arrived after a newer reading of the same position.
 
     Input carries ``arrival_index`` (order of arrival).  Lateness is the
     newest time seen before the row's arrival minus the row's own time.
+
+    The running maximum is split by arrival bucket: a window per position
+    and bucket gives the maximum within the bucket, and a summary with one
+    row per position and bucket gives the maximum of all earlier buckets.
     """
     rd = amounts_with_arrival.where(F.col("position_id").isNotNull()
-                                    & F.col("event_time").isNotNull())
-    w = Window.partitionBy("position_id").orderBy("arrival_index") \
+                                    & F.col("event_time").isNotNull()) \
+        .select("arrival_index", "position_id", "event_time",
+                (F.col("arrival_index") / F.lit(bucket_rows)).cast("long").alias("__b"))
+    within = Window.partitionBy("position_id", "__b").orderBy("arrival_index") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    seen = rd.withColumn("newest_before", F.max("event_time").over(w))
+    local = rd.withColumn("__in", F.max("event_time").over(within))
+    per_bucket = rd.groupBy("position_id", "__b").agg(F.max("event_time").alias("__m"))
+    earlier = per_bucket.select("position_id", "__b", F.max("__m").over(
+        Window.partitionBy("position_id").orderBy("__b")
+        .rowsBetween(Window.unboundedPreceding, -1)).alias("__before"))
+    seen = local.join(earlier, ["position_id", "__b"]) \
+        .withColumn("newest_before", F.greatest("__in", "__before"))
     return seen.where(F.col("newest_before") > F.col("event_time")).select(
         "arrival_index", "position_id", "event_time",
         (F.col("newest_before") - F.col("event_time")).alias("lateness_seconds"))

@@ -1,9 +1,9 @@
 """Approximate statistics with bounded memory per group.
 
-Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``),
-distinct counts use HyperLogLog++ (``approx_count_distinct``) and heavy
-hitters use the Karp-Shenker-Papadimitriou frequent-items summary followed by
-an exact recount of the few candidates.
+Quantiles use mergeable KLL sketches, distinct counts use HyperLogLog++
+(``approx_count_distinct``) and heavy hitters use the Karp-Shenker-
+Papadimitriou frequent-items summary followed by an exact recount of the few
+candidates.
 """
 
 from __future__ import annotations
@@ -11,24 +11,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwave.operators.inventory import position_history, readings, registrations
+from stockwave.operators.inventory import readings, registrations
 
-# Relative rank error 1/QUANTILE_ACCURACY; 0.1% keeps well inside a 1% budget.
-QUANTILE_ACCURACY = 1000
+# KLL sketch size parameter: normalised rank error about 0.15% at k = 2000,
+# well inside a 1% budget, with sketches of O(k) items whatever the rows.
+KLL_K = 2000
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
 
 
 def amount_quantiles_approx(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     """Approximate median and 95th percentile of the non-null, non-NaN
-    readings per warehouse and product (each an actual reading value)."""
-    h = position_history(amounts, positions).where(
-        F.col("amount").isNotNull() & ~F.isnan("amount"))
-    g = h.groupBy("warehouse", "product").agg(
-        F.count(F.lit(1)).alias("reading_count"),
-        F.percentile_approx("amount", [0.5, 0.95], QUANTILE_ACCURACY).alias("q"))
+    readings per warehouse and product over the position history (each an
+    actual reading value, at rank ceil(q * n) up to the sketch's error).
+
+    Each position's readings are summarised by one KLL sketch, built with
+    partial aggregation in the map tasks, so a hot position never travels as
+    rows.  The one-row-per-position sketches meet the registry, and each
+    group merges the sketches of its registrations: a position registered
+    twice in a group counts twice, as it does in the position history.
+    """
+    valid = readings(amounts).where(F.col("amount").isNotNull() & ~F.isnan("amount"))
+    per_position = valid.groupBy("position_id").agg(
+        F.kll_sketch_agg_double("amount", KLL_K).alias("sketch"),
+        F.count(F.lit(1)).alias("n"))
+    placed = per_position.join(registrations(positions), "position_id", "inner")
+    g = placed.groupBy("warehouse", "product").agg(
+        F.sum("n").alias("reading_count"), F.kll_merge_agg_double("sketch", KLL_K).alias("m"))
     return g.select("warehouse", "product", "reading_count",
-                    F.col("q")[0].alias("p50_amount"), F.col("q")[1].alias("p95_amount"))
+                    F.kll_sketch_get_quantile_double("m", F.lit(0.5)).alias("p50_amount"),
+                    F.kll_sketch_get_quantile_double("m", F.lit(0.95)).alias("p95_amount"))
 
 
 def distinct_positions_approx(amounts: DataFrame, positions: DataFrame) -> DataFrame:

@@ -84,9 +84,25 @@ def test_top_products_rank_and_limit(spark):
 
 def test_amount_changes_follow_time_then_amount(spark):
     a = spark.createDataFrame([(1, 5.0, 2), (1, 3.0, 1), (1, 5.0, 2), (1, None, 2)], AMOUNTS)
-    got = sorted(rows_of(rdg.amount_changes(a)), key=lambda r: (r[1], r[2] is not None, r[2] or 0))
-    assert got == [(1, 1, 3.0, None, None), (1, 2, None, 3.0, None), (1, 2, 5.0, None, None),
-                   (1, 2, 5.0, 5.0, 0.0)]
+    got = rows_of(rdg.amount_changes(a))
+    assert bag(got) == bag([(1, 1, 3.0, None, None), (1, 2, None, 3.0, None), (1, 2, 5.0, None, None),
+                   (1, 2, 5.0, 5.0, 0.0)])
+
+
+def test_bucketed_windows_cross_bucket_boundaries(spark):
+    a = spark.createDataFrame([(1, 1.0, 10), (1, 4.0, 7210), (1, 2.0, 3700), (1, None, 3700),
+                               (2, 1.0, -5)], AMOUNTS)
+    changes = rows_of(rdg.amount_changes(a, bucket_seconds=3600))
+    assert bag(changes) == bag([(1, 10, 1.0, None, None), (1, 3700, None, 1.0, None),
+                                (1, 3700, 2.0, None, None), (1, 7210, 4.0, 2.0, 2.0),
+                                (2, -5, 1.0, None, None)])
+    gaps = rows_of(rdg.reading_gaps(a, bucket_seconds=3600))
+    assert bag(gaps) == bag([(1, 4, 3690), (2, 1, None)])
+    arrivals = spark.createDataFrame(
+        [(i, 1, t) for i, t in enumerate([50, 10, 60, 20, 5, 70, 1])],
+        "arrival_index long, position_id long, event_time long")
+    late = rows_of(rdg.late_arrivals(arrivals, bucket_rows=2))
+    assert bag(late) == bag([(1, 1, 10, 40), (3, 1, 20, 40), (4, 1, 5, 55), (6, 1, 1, 69)])
 
 
 def test_late_arrivals_against_brute_force(spark, small_dir):
