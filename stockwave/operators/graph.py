@@ -26,6 +26,12 @@ def _nodes(reposts: DataFrame) -> DataFrame:
             .where(F.col("node").isNotNull()).distinct())
 
 
+def _dangling_mass(ranks: DataFrame) -> float:
+    """Total rank held by nodes without out-edges (a driver-side scalar)."""
+    row = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))).first()
+    return float(row[0] or 0.0)
+
+
 def pagerank(reposts: DataFrame, iterations: int = 20, checkpoint_every: int = 5,
              damping: float = DAMPING) -> DataFrame:
     """PageRank with edges from subscriber to the user reposted from.
@@ -49,25 +55,27 @@ def pagerank(reposts: DataFrame, iterations: int = 20, checkpoint_every: int = 5
         .select("node", F.col("has_out").isNull().alias("dangling"))
         .repartition(n_parts, "node"))
     total = graph.count()
-    ranks = graph.withColumn("rank", F.lit(1.0 / total)) if total else graph.withColumn(
-        "rank", F.lit(0.0))
-    base = (1.0 - damping) / total if total else 0.0
+    if total == 0:
+        return graph.select(F.col("node").alias("user_id"), F.lit(0.0).alias("rank"))
+    ranks = graph.withColumn("rank", F.lit(1.0 / total))
+    dangling_mass = _dangling_mass(ranks)
+    base = (1.0 - damping) / total
     previous = None
     for i in range(1, iterations + 1):
-        dangling_mass = ranks.where("dangling").select(F.coalesce(F.sum("rank"), F.lit(0.0))) \
-            .scalar()
         contrib = ranks.select(F.col("node").alias("src"), "rank").join(norm, "src") \
             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("share"))
                                                      .alias("c"))
         ranks_next = graph.join(contrib, "node", "left").select(
             "node", "dangling",
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0))
-                                             + dangling_mass / F.lit(total))).alias("rank"))
+                                             + F.lit(dangling_mass / total))).alias("rank"))
         if i % checkpoint_every == 0 or i == iterations:
             ranks_next = cut_lineage(ranks_next)
         else:
             ranks_next = ranks_next.persist(StorageLevel.MEMORY_AND_DISK)
-            ranks_next.count()
+        # One action per round: it materialises the ranks (cache or
+        # checkpoint) and returns the dangling mass the next round needs.
+        dangling_mass = _dangling_mass(ranks_next)
         if previous is not None:
             previous.unpersist()
         previous = ranks_next if ranks_next.is_cached else None

@@ -31,7 +31,13 @@ def first_depths(messages: DataFrame, reposts: DataFrame, max_rounds: int | None
                  ) -> DataFrame:
     """(message_id, user_id, first_depth) for every user each cascade reaches,
     roots included at depth 0.  ``max_rounds`` bounds the search depth; by
-    default it runs until no new user is reached."""
+    default it runs until no new user is reached.
+
+    The reached set is kept as one checkpoint hash-partitioned on (message,
+    user), so removing already reached users is an anti join that shuffles
+    only the candidates; adding a level rewrites the set from the shuffle of
+    that round, which keeps every plan one round deep.
+    """
     n = _partitions(messages)
     roots = (messages.where(F.col("user_id").isNotNull() & F.col("message_id").isNotNull())
              .select(*KEYS).distinct())
@@ -41,21 +47,23 @@ def first_depths(messages: DataFrame, reposts: DataFrame, max_rounds: int | None
         .select("message_id", "user_id", "subscriber_id").distinct()
         .repartition(n, *KEYS))
     frontier = cut_lineage(roots.repartition(n, *KEYS))
-    reached = frontier.withColumn("first_depth", F.lit(0))
+    levels = [frontier]
+    reached = frontier
     depth = 0
     while max_rounds is None or depth < max_rounds:
         depth += 1
         candidates = frontier.join(edges, KEYS, "inner").select(
             "message_id", F.col("subscriber_id").alias("user_id")).distinct()
-        new = cut_lineage(candidates.join(reached.select(*KEYS), KEYS, "left_anti")
-                          .repartition(n, *KEYS))
+        new = cut_lineage(candidates.join(reached, KEYS, "left_anti"))
         if new.isEmpty():
             break
-        reached = cut_lineage(
-            reached.unionByName(new.withColumn("first_depth", F.lit(depth)))
-            .repartition(n, *KEYS))
+        levels.append(new)
+        reached = cut_lineage(reached.unionByName(new).repartition(n, *KEYS))
         frontier = new
-    return reached.select("message_id", "user_id", F.col("first_depth").cast("int"))
+    out = levels[0].withColumn("first_depth", F.lit(0))
+    for d, level in enumerate(levels[1:], start=1):
+        out = out.unionByName(level.withColumn("first_depth", F.lit(d)))
+    return out.select("message_id", "user_id", F.col("first_depth").cast("int"))
 
 
 def cascade_summary(messages: DataFrame, reposts: DataFrame, depths: DataFrame) -> DataFrame:

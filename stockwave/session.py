@@ -75,13 +75,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return a DataFrame with no lineage.
 
-    The frame is persisted first so that the checkpoint job reads the cached
-    blocks instead of recomputing the plan, then written to the shared
-    checkpoint folder.  The returned frame keeps the output partitioning of
-    ``df``, so a join on the same keys in the next round needs no shuffle.
+    The frame is written to the shared checkpoint folder.  Writing it runs the
+    plan a second time, but only from the shuffle files the first run left,
+    so frames that end in a shuffle (a repartition or an aggregation) are not
+    recomputed; this measured cheaper than caching them first.  The returned
+    frame keeps the output partitioning of ``df``, so a join on the same keys
+    in the next round needs no shuffle.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    df.persist()
-    checkpointed = df.checkpoint(eager=True)
-    df.unpersist()
-    return checkpointed
+    return df.checkpoint(eager=True)
