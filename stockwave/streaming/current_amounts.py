@@ -59,10 +59,56 @@ def read_current_amounts(spark: SparkSession, output_path: str) -> DataFrame:
 _PARTS = SUM_PARTIAL_NAMES
 
 
-def _contributions(current: DataFrame) -> DataFrame:
-    """A position's contribution to its group's stock totals."""
-    return current.groupBy("position_id", "warehouse", "product").agg(
-        *sum_partials(F.col("current_amount")))
+_STATE_SCHEMA = "t long, t_null boolean, a double, a_null boolean"
+_CHANGE_SCHEMA = ("position_id long, had_old boolean, old_a double, old_a_null boolean, "
+                  "new_a double, new_a_null boolean")
+
+
+def _rank(t, t_null, a, a_null) -> tuple:
+    """Reading order: latest time (null times last), then larger amount with
+    NaN above any number and null last; the greatest tuple is current."""
+    nan = a != a
+    return (not t_null, 0 if t_null else t, not a_null, bool(nan and not a_null),
+            0.0 if (a_null or nan) else a)
+
+
+def _track_current(key, batches, state):
+    """Stateful step per position: fold the new readings into the stored
+    current reading and emit (old, new) when the current amount changes."""
+    import numpy as np
+    import pandas as pd
+
+    best = None
+    if state.exists:
+        t, t_null, a, a_null = state.get
+        best = (_rank(t, t_null, a, a_null), (t, t_null, a, a_null))
+    old = best
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        a = pdf["a"].to_numpy(dtype="float64")
+        a_null = pdf["a_null"].to_numpy(dtype=bool)
+        nan = np.isnan(a) & ~a_null
+        keys = pd.DataFrame({"k1": ~pdf["t_null"].to_numpy(dtype=bool),
+                             "k2": np.where(pdf["t_null"], 0, pdf["t"]).astype("int64"),
+                             "k3": ~a_null, "k4": nan,
+                             "k5": np.where(a_null | nan, 0.0, a)})
+        i = keys.sort_values(["k1", "k2", "k3", "k4", "k5"], kind="stable").index[-1]
+        row = (int(pdf["t"].iat[i]), bool(pdf["t_null"].iat[i]), float(a[i]), bool(a_null[i]))
+        cand = (_rank(*row), row)
+        if best is None or cand[0] > best[0]:
+            best = cand
+    if best is None or (old is not None and best[0] <= old[0]):
+        return
+    state.update(best[1])
+    o = old[1] if old is not None else (0, True, 0.0, True)
+    yield pd.DataFrame({"position_id": [key[0]], "had_old": [old is not None],
+                        "old_a": [o[2]], "old_a_null": [o[3]],
+                        "new_a": [best[1][2]], "new_a_null": [best[1][3]]})
+
+
+def _amount(value: str, is_null: str):
+    return F.when(F.col(is_null), F.lit(None).cast("double")).otherwise(F.col(value))
 
 
 def start_stock_per_warehouse(reading_stream: DataFrame, positions: DataFrame, output_path: str,
@@ -70,32 +116,40 @@ def start_stock_per_warehouse(reading_stream: DataFrame, positions: DataFrame, o
                               ) -> StreamingQuery:
     """Start the job that keeps stock per warehouse and product current.
 
-    Each batch compares the changed positions' new current amounts with their
-    previous ones from the position change log (earlier batches only, so a
-    replay computes the same thing) and appends the difference of each
-    group's totals to a group change log.  Totals are exact decimals, so
+    A stateful step per position (``applyInPandasWithState``) keeps each
+    position's current reading in the state store and emits the old and new
+    amount whenever a batch replaces it; a late, older reading emits nothing.
+    Each batch then turns those pairs into changes of its groups' totals
+    (new contribution minus old) and appends them to a group change log, so
+    no batch re-reads earlier output.  Totals are exact decimals, so
     replacing an amount moves the sum by exactly the difference.
     """
-    registry = inv.first_registrations(positions)
-    base = output_path.rstrip("/")
-    position_log, group_log = f"{base}/positions", f"{base}/groups"
+    registry = inv.first_registrations(positions).select("position_id", "warehouse", "product")
+    rd = reading_stream.where(F.col("position_id").isNotNull()).select(
+        "position_id",
+        F.coalesce(F.col("event_time"), F.lit(0).cast("long")).alias("t"),
+        F.col("event_time").isNull().alias("t_null"),
+        F.coalesce(F.col("amount"), F.lit(0.0)).alias("a"),
+        F.col("amount").isNull().alias("a_null"))
+    changes = rd.groupBy("position_id").applyInPandasWithState(
+        _track_current, _CHANGE_SCHEMA, _STATE_SCHEMA, "update", "NoTimeout")
+    group_log = f"{output_path.rstrip('/')}/groups"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = _placed(batch, registry)
-        changelog.write_batch(new, position_log, batch_id)
-        now = _contributions(new)
-        earlier = changelog.read_changes(spark, position_log, before_batch=batch_id)
-        if earlier is not None:
-            before = changelog.latest_rows(earlier.join(new.select("position_id"), "position_id",
-                                                        "left_semi"), ["position_id"])
-            was = _contributions(before).select(
-                "position_id", *[(-F.col(p)).alias(p) for p in _PARTS], "warehouse", "product")
-            now = now.unionByName(was)
-        deltas = now.groupBy("warehouse", "product").agg(*[F.sum(p).alias(p) for p in _PARTS])
+        placed = batch.join(registry, "position_id", "inner")
+        new = placed.select("warehouse", "product",
+                            _amount("new_a", "new_a_null").alias("current_amount"),
+                            F.lit(1).alias("sign"))
+        old = placed.where("had_old").select("warehouse", "product",
+                                             _amount("old_a", "old_a_null").alias("current_amount"),
+                                             F.lit(-1).alias("sign"))
+        parts = new.unionByName(old).groupBy("warehouse", "product", "sign").agg(
+            *sum_partials(F.col("current_amount")))
+        deltas = parts.groupBy("warehouse", "product").agg(
+            *[F.sum(F.col(p) * F.col("sign")).alias(p) for p in _PARTS])
         changelog.write_batch(deltas, group_log, batch_id)
 
-    writer = (latest_per_position(reading_stream).writeStream.outputMode("update")
+    writer = (changes.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path).foreachBatch(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -67,3 +67,21 @@ def test_wave_increment_equals_recompute(spark, scratch):
     incremental.apply_wave_increment(spark, root, m_old, r_old, m_new, r_new)
     expected = cas.cascade_waves(m_old.unionByName(m_new), r_old.unionByName(r_new), 3)
     assert bag(rows_of(incremental.read_waves(spark, root))) == bag(rows_of(expected))
+
+
+def test_stream_stock_moves_by_differences(spark, scratch):
+    positions = spark.createDataFrame([(1, "W", "x", 0), (2, "W", "x", 0), (3, "V", "y", 0)],
+                                      POSITIONS)
+    src = f"{scratch}/src"
+    schema = spark.createDataFrame([], AMOUNTS).schema
+    _batches(spark, src, [[(1, 5.0, 10), (2, 1.0, 5), (3, None, 1)],
+                          [(1, 9.0, 3), (2, 2.5, 6), (3, float("nan"), 2)],
+                          [(3, 4.0, None), (9, 1.0, 1)]], AMOUNTS)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", True).parquet(src)
+    ca_stream.start_stock_per_warehouse(stream, positions, f"{scratch}/out",
+                                        f"{scratch}/ckpt").awaitTermination()
+    got = {(r[0], r[1]): r[2:] for r in rows_of(
+        ca_stream.read_stock_per_warehouse(spark, f"{scratch}/out"))}
+    assert got[("W", "x")] == (7.5, 2)
+    assert got[("V", "y")][1] == 1 and got[("V", "y")][0] != got[("V", "y")][0]  # NaN
