@@ -59,56 +59,46 @@ def read_current_amounts(spark: SparkSession, output_path: str) -> DataFrame:
 _PARTS = SUM_PARTIAL_NAMES
 
 
-_STATE_SCHEMA = "t long, t_null boolean, a double, a_null boolean"
+# NaN travels as a flag: pandas-to-Arrow conversion would turn it into null.
+_STATE_SCHEMA = "t long, t_null boolean, a double, a_null boolean, a_nan boolean"
 _CHANGE_SCHEMA = ("position_id long, had_old boolean, old_a double, old_a_null boolean, "
-                  "new_a double, new_a_null boolean")
+                  "old_a_nan boolean, new_a double, new_a_null boolean, new_a_nan boolean")
+_NO_READING = (0, True, 0.0, True, False)
 
 
-def _rank(t, t_null, a, a_null) -> tuple:
+def _rank(t, t_null, a, a_null, a_nan) -> tuple:
     """Reading order: latest time (null times last), then larger amount with
     NaN above any number and null last; the greatest tuple is current."""
-    nan = a != a
-    return (not t_null, 0 if t_null else t, not a_null, bool(nan and not a_null),
-            0.0 if (a_null or nan) else a)
+    return (not t_null, 0 if t_null else t, not a_null, a_nan, a)
 
 
 def _track_current(key, batches, state):
     """Stateful step per position: fold the new readings into the stored
     current reading and emit (old, new) when the current amount changes."""
-    import numpy as np
     import pandas as pd
 
-    best = None
-    if state.exists:
-        t, t_null, a, a_null = state.get
-        best = (_rank(t, t_null, a, a_null), (t, t_null, a, a_null))
-    old = best
+    old = tuple(state.get) if state.exists else None
+    best = old
     for pdf in batches:
         if pdf.empty:
             continue
-        a = pdf["a"].to_numpy(dtype="float64")
-        a_null = pdf["a_null"].to_numpy(dtype=bool)
-        nan = np.isnan(a) & ~a_null
-        keys = pd.DataFrame({"k1": ~pdf["t_null"].to_numpy(dtype=bool),
-                             "k2": np.where(pdf["t_null"], 0, pdf["t"]).astype("int64"),
-                             "k3": ~a_null, "k4": nan,
-                             "k5": np.where(a_null | nan, 0.0, a)})
-        i = keys.sort_values(["k1", "k2", "k3", "k4", "k5"], kind="stable").index[-1]
-        row = (int(pdf["t"].iat[i]), bool(pdf["t_null"].iat[i]), float(a[i]), bool(a_null[i]))
-        cand = (_rank(*row), row)
-        if best is None or cand[0] > best[0]:
-            best = cand
-    if best is None or (old is not None and best[0] <= old[0]):
+        top = pdf.sort_values(["k1", "t", "k3", "a_nan", "a"], kind="stable").iloc[-1]
+        row = (int(top["t"]), bool(top["t_null"]), float(top["a"]), bool(top["a_null"]),
+               bool(top["a_nan"]))
+        if best is None or _rank(*row) > _rank(*best):
+            best = row
+    if best is None or (old is not None and _rank(*best) <= _rank(*old)):
         return
-    state.update(best[1])
-    o = old[1] if old is not None else (0, True, 0.0, True)
+    state.update(best)
+    o = old if old is not None else _NO_READING
     yield pd.DataFrame({"position_id": [key[0]], "had_old": [old is not None],
-                        "old_a": [o[2]], "old_a_null": [o[3]],
-                        "new_a": [best[1][2]], "new_a_null": [best[1][3]]})
+                        "old_a": [o[2]], "old_a_null": [o[3]], "old_a_nan": [o[4]],
+                        "new_a": [best[2]], "new_a_null": [best[3]], "new_a_nan": [best[4]]})
 
 
-def _amount(value: str, is_null: str):
-    return F.when(F.col(is_null), F.lit(None).cast("double")).otherwise(F.col(value))
+def _amount(prefix: str):
+    return (F.when(F.col(f"{prefix}_null"), F.lit(None).cast("double"))
+            .when(F.col(f"{prefix}_nan"), F.lit(float("nan"))).otherwise(F.col(prefix)))
 
 
 def start_stock_per_warehouse(reading_stream: DataFrame, positions: DataFrame, output_path: str,
@@ -125,12 +115,15 @@ def start_stock_per_warehouse(reading_stream: DataFrame, positions: DataFrame, o
     replacing an amount moves the sum by exactly the difference.
     """
     registry = inv.first_registrations(positions).select("position_id", "warehouse", "product")
+    amount = F.col("amount")
     rd = reading_stream.where(F.col("position_id").isNotNull()).select(
         "position_id",
         F.coalesce(F.col("event_time"), F.lit(0).cast("long")).alias("t"),
         F.col("event_time").isNull().alias("t_null"),
-        F.coalesce(F.col("amount"), F.lit(0.0)).alias("a"),
-        F.col("amount").isNull().alias("a_null"))
+        F.col("event_time").isNotNull().alias("k1"),
+        F.when(amount.isNull() | F.isnan(amount), F.lit(0.0)).otherwise(amount).alias("a"),
+        amount.isNull().alias("a_null"), amount.isNotNull().alias("k3"),
+        F.coalesce(F.isnan(amount), F.lit(False)).alias("a_nan"))
     changes = rd.groupBy("position_id").applyInPandasWithState(
         _track_current, _CHANGE_SCHEMA, _STATE_SCHEMA, "update", "NoTimeout")
     group_log = f"{output_path.rstrip('/')}/groups"
@@ -138,10 +131,10 @@ def start_stock_per_warehouse(reading_stream: DataFrame, positions: DataFrame, o
     def sink(batch: DataFrame, batch_id: int) -> None:
         placed = batch.join(registry, "position_id", "inner")
         new = placed.select("warehouse", "product",
-                            _amount("new_a", "new_a_null").alias("current_amount"),
+                            _amount("new_a").alias("current_amount"),
                             F.lit(1).alias("sign"))
         old = placed.where("had_old").select("warehouse", "product",
-                                             _amount("old_a", "old_a_null").alias("current_amount"),
+                                             _amount("old_a").alias("current_amount"),
                                              F.lit(-1).alias("sign"))
         parts = new.unionByName(old).groupBy("warehouse", "product", "sign").agg(
             *sum_partials(F.col("current_amount")))
