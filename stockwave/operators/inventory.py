@@ -269,3 +269,32 @@ def daily_closing_stock(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     return expanded.select("day", "warehouse", "product", closing.alias("closing_stock"),
                            F.col("c_pos").cast("long").alias("position_count"))
 
+
+
+def daily_stock_movement(changes: DataFrame, positions: DataFrame) -> DataFrame:
+    """Stock movement per UTC day, warehouse and product, recovered from levels.
+
+    ``changes`` holds each reading's change from the previous reading of its
+    position (see ``readings.amount_changes``).  Per group and day: inflow is
+    the sum of rises, outflow the sum of falls (as a positive number) and
+    ``moves`` the number of readings with a finite change.  Changes are first
+    reduced per position and day, then placed by the position's first
+    registration.
+    """
+    c = F.col("change")
+    fin = c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    per_position = changes.where(fin).withColumn("day", utc_day("event_time")) \
+        .groupBy("position_id", "day").agg(
+            F.sum(F.when(c > 0, c.try_cast("decimal(38,6)"))).alias("inflow"),
+            F.sum(F.when(c < 0, (-c).try_cast("decimal(38,6)"))).alias("outflow"),
+            F.count(F.lit(1)).alias("moves"))
+    placed = per_position.join(
+        first_registrations(positions).select("position_id", "warehouse", "product"),
+        "position_id", "inner")
+    g = placed.groupBy("day", "warehouse", "product").agg(
+        F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow"),
+        F.sum("moves").alias("moves"))
+    zero = F.lit(0).cast("decimal(38,6)")
+    return g.select("day", "warehouse", "product",
+                    F.coalesce("inflow", zero).cast("double").alias("inflow"),
+                    F.coalesce("outflow", zero).cast("double").alias("outflow"), "moves")

@@ -103,3 +103,9 @@ def cascade_back_edges(reposts: DataFrame, depths: DataFrame) -> DataFrame:
     return e.join(src, KEYS, "inner").join(dst, ["message_id", "subscriber_id"], "inner") \
         .where(F.col("subscriber_depth") <= F.col("user_depth")) \
         .select("user_id", "subscriber_id", "message_id", "user_depth", "subscriber_depth")
+
+
+def reach_by_depth(depths: DataFrame) -> DataFrame:
+    """Per message and depth: the number of users first reached at that depth."""
+    return depths.groupBy("message_id", "first_depth").agg(
+        F.count(F.lit(1)).alias("new_users"))

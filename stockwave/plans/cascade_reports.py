@@ -111,6 +111,10 @@ def cascade_back_edges(spark: SparkSession, folder: str) -> DataFrame:
     return reach.cascade_back_edges(reposts, reach.first_depths(messages, reposts))
 
 
+def reach_by_depth(spark: SparkSession, folder: str) -> DataFrame:
+    return reach.reach_by_depth(reach.first_depths(*_social(spark, folder)))
+
+
 def influence_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.pagerank(read_table(spark, folder, "reposts"), iterations=20)
 

@@ -105,6 +105,11 @@ def position_registrations_history(spark: SparkSession, folder: str) -> DataFram
     return rdg.registration_history(read_table(spark, folder, "positions"))
 
 
+def daily_stock_movement(spark: SparkSession, folder: str) -> DataFrame:
+    amounts, positions = _tables(spark, folder)
+    return inv.daily_stock_movement(rdg.amount_changes(amounts), positions)
+
+
 def amount_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.amount_quantiles_approx(*_tables(spark, folder))
 
@@ -317,3 +322,22 @@ FROM (SELECT DISTINCT position_id, warehouse, product, event_time FROM positions
 WINDOW w AS (PARTITION BY position_id
              ORDER BY event_time ASC, warehouse ASC NULLS LAST, product ASC NULLS LAST)
 """
+
+DAILY_STOCK_MOVEMENT_SQL = f"""
+WITH c AS ({AMOUNT_CHANGES_SQL}),
+r AS (SELECT position_id, warehouse, product
+      FROM (SELECT *, row_number() OVER (PARTITION BY position_id
+                                         ORDER BY warehouse ASC NULLS LAST, product ASC NULLS LAST,
+                                                  event_time ASC NULLS LAST) AS rn
+            FROM positions WHERE position_id IS NOT NULL) x WHERE rn = 1)
+SELECT CAST(DATE '1970-01-01' + CAST(floor(c.event_time / 86400) AS INTEGER) AS DATE) AS day,
+       r.warehouse, r.product,
+       CAST(coalesce(sum(CASE WHEN change > 0 THEN CAST(change AS DECIMAL(38,6)) END), 0) AS DOUBLE)
+         AS inflow,
+       CAST(coalesce(sum(CASE WHEN change < 0 THEN CAST(-change AS DECIMAL(38,6)) END), 0) AS DOUBLE)
+         AS outflow,
+       count(*) AS moves
+FROM c JOIN r ON c.position_id = r.position_id
+WHERE change IS NOT NULL AND NOT isnan(change) AND NOT isinf(change)
+GROUP BY 1, 2, 3
+"""

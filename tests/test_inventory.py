@@ -162,3 +162,13 @@ def test_warehouse_filter_reaches_parquet_scan(spark, small_dir):
         .select("amount")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(position_id), EqualTo(position_id,1)]" in plan
+
+
+def test_daily_stock_movement_from_levels(spark):
+    day = 86400
+    a = spark.createDataFrame([(1, 5.0, 10), (1, 8.0, 20), (1, 3.0, day + 1), (1, None, day + 2),
+                               (1, 4.0, day + 3), (2, 1.0, 5), (2, float("nan"), 6)], AMOUNTS)
+    p = spark.createDataFrame([(1, "W", "x", 0), (2, "W", "x", 0)], POSITIONS)
+    got = rows_of(inv.daily_stock_movement(rdg.amount_changes(a), p))
+    assert sorted((str(r[0]), r[3], r[4], r[5]) for r in got) == [
+        ("1970-01-01", 3.0, 0.0, 1), ("1970-01-02", 0.0, 5.0, 1)]

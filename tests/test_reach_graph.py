@@ -127,3 +127,12 @@ def test_components_on_a_long_chain(spark):
     df = spark.createDataFrame(edges, "user_id long, subscriber_id long, message_id long")
     got = {u: (c, n) for u, c, n in rows_of(graph.connected_components(df))}
     assert got[40] == (0, 41) and got[100] == (100, 1) and got[200] == (200, 1)
+
+
+def test_reach_by_depth_counts_first_reached_users(spark, small_dir, social):
+    from collections import Counter
+    expected = Counter((m, d) for (m, _), d in bfs_depths(*social).items())
+    depths = reach.first_depths(read_table(spark, small_dir, "messages"),
+                                read_table(spark, small_dir, "reposts"))
+    got = {(m, d): n for m, d, n in rows_of(reach.reach_by_depth(depths))}
+    assert got == dict(expected)
