@@ -20,7 +20,7 @@ def orphan_readings(amounts: DataFrame, positions: DataFrame) -> DataFrame:
 
     A left anti join keeps null keys (they never match) and repeats.
     """
-    known = positions.select("position_id").where(F.col("position_id").isNotNull())
+    known = positions.select("position_id").where(F.col("position_id").isNotNull()).distinct()
     return amounts.join(known, "position_id", "left_anti") \
         .select("position_id", "amount", "event_time")
 

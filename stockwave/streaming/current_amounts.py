@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockwave.operators import inventory as inv
 from stockwave.operators.common import SUM_PARTIAL_NAMES, exact_sum, sum_partials
+from stockwave.session import cut_lineage
 from stockwave.streaming import changelog
 
 
@@ -34,8 +35,10 @@ def _placed(batch: DataFrame, registry: DataFrame) -> DataFrame:
 def start_current_amounts(reading_stream: DataFrame, positions: DataFrame, output_path: str,
                           checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Start the job; after each batch the changed positions, joined to their
-    registration, are appended to the change log at ``output_path``."""
-    registry = inv.first_registrations(positions)
+    registration, are appended to the change log at ``output_path``.  The
+    registry is static, so its one row per position is materialised once
+    instead of being recomputed in every batch."""
+    registry = cut_lineage(inv.first_registrations(positions))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(_placed(batch, registry), output_path, batch_id)
@@ -114,7 +117,8 @@ def start_stock_per_warehouse(reading_stream: DataFrame, positions: DataFrame, o
     no batch re-reads earlier output.  Totals are exact decimals, so
     replacing an amount moves the sum by exactly the difference.
     """
-    registry = inv.first_registrations(positions).select("position_id", "warehouse", "product")
+    registry = cut_lineage(inv.first_registrations(positions)
+                           .select("position_id", "warehouse", "product"))
     amount = F.col("amount")
     rd = reading_stream.where(F.col("position_id").isNotNull()).select(
         "position_id",

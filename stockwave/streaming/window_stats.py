@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockwave.operators.readings import positions_latest
+from stockwave.session import cut_lineage
 
 
 def hourly_stats(reading_stream: DataFrame, positions: DataFrame, lateness: str = "1 day"
                  ) -> DataFrame:
-    registry = positions_latest(positions).select("position_id", "warehouse")
+    # The registry is static: materialise its one row per position once
+    # rather than in every micro-batch of the stream-static join.
+    registry = cut_lineage(positions_latest(positions).select("position_id", "warehouse"))
     timed = reading_stream.where(F.col("event_time").isNotNull()) \
         .withColumn("ts", F.timestamp_seconds("event_time")).withWatermark("ts", lateness)
     placed = timed.join(registry, "position_id", "inner")

@@ -85,3 +85,14 @@ def test_stream_stock_moves_by_differences(spark, scratch):
         ca_stream.read_stock_per_warehouse(spark, f"{scratch}/out"))}
     assert got[("W", "x")] == (7.5, 2)
     assert got[("V", "y")][1] == 1 and got[("V", "y")][0] != got[("V", "y")][0]  # NaN
+
+
+def test_uncommitted_version_is_ignored(spark, scratch):
+    root = f"{scratch}/t"
+    df = spark.createDataFrame([(1, 1.0)], "position_id long, x double")
+    incremental.commit(spark, df, root, "position_id")
+    os.makedirs(f"{root}/v00001")  # a write that never committed
+    assert incremental.versions(spark, root) == [0]
+    assert incremental.latest_path(spark, root).endswith("v00000")
+    assert incremental.commit(spark, df, root, "position_id").endswith("v00002")
+    assert incremental.versions(spark, root) == [0, 2]
