@@ -1,9 +1,11 @@
 """Hourly reading statistics per warehouse from a stream of readings.
 
 Readings are bucketed into tumbling one-hour event-time windows.  A one-day
-watermark bounds the state: a window is emitted once the watermark passes its
-end, and readings arriving more than a day behind the newest event time seen
-are dropped.  Each reading is placed by its position's latest registration.
+watermark bounds the state: the watermark trails the newest event time seen
+by a day, a window is emitted once the watermark passes its end, and readings
+older than the watermark are dropped (Spark applies a batch's watermark to
+late rows from the following micro-batch on).  Each reading is placed by its
+position's latest registration.
 """
 
 from __future__ import annotations

@@ -96,3 +96,27 @@ def test_uncommitted_version_is_ignored(spark, scratch):
     assert incremental.latest_path(spark, root).endswith("v00000")
     assert incremental.commit(spark, df, root, "position_id").endswith("v00002")
     assert incremental.versions(spark, root) == [0, 2]
+
+
+def test_hourly_stats_drop_readings_more_than_a_day_late(spark, scratch):
+    from stockwave.streaming import window_stats
+    hour, day = 3600, 86400
+    positions = spark.createDataFrame([(1, "W", "x", 0), (2, "V", "y", 0)], POSITIONS)
+    src = f"{scratch}/src"
+    schema = spark.createDataFrame([], AMOUNTS).schema
+    _batches(spark, src, [
+        [(1, 1.0, 10), (1, 3.0, 20), (2, 5.0, hour + 1)],
+        [(1, 9.0, 3 * day)],                      # moves the watermark to 2 days
+        [(2, 6.0, 2 * day + 5)],                  # the watermark now applies to late rows
+        [(1, 7.0, 30)],                           # over a day late: dropped
+        [(1, 1.0, 6 * day)]], AMOUNTS)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", True).parquet(src)
+    window_stats.start_hourly_stats(stream, positions, f"{scratch}/out",
+                                    f"{scratch}/ckpt").awaitTermination()
+    got = {(r["warehouse"], int(r["window_start"].timestamp())): (r["reading_count"], r["avg_amount"])
+           for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got[("W", 0)] == (2, 2.0)
+    assert got[("V", hour)] == (1, 5.0)
+    assert got[("V", 2 * day)] == (1, 6.0)
+    assert got[("W", 3 * day)] == (1, 9.0)
