@@ -2,13 +2,12 @@
 ``message_texts`` tables of a folder.
 
 Each ``*_SQL`` constant states the same report in plain SQL over views named
-after the tables; it is the reference the report is tested against.
+after the tables; tests compare the report with it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockwave.operators import cascade as cas
 from stockwave.operators import graph, reach, sketches, social
@@ -132,7 +131,7 @@ def heavy_spreaders_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# Equivalent SQL
 # ---------------------------------------------------------------------------
 
 REPOST_COUNTS_SQL = """

@@ -1,7 +1,7 @@
 """Inventory reports over the ``amounts`` and ``positions`` tables of a folder.
 
 Each ``*_SQL`` constant states the same report in plain SQL over views named
-after the tables; it is the reference the report is tested against.
+after the tables; tests compare the report with it.
 """
 
 from __future__ import annotations
@@ -119,7 +119,7 @@ def distinct_positions_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL
+# Equivalent SQL
 # ---------------------------------------------------------------------------
 
 POSITION_HISTORY_SQL = """

@@ -32,16 +32,6 @@ def list_children(spark: SparkSession, folder: str) -> list[tuple[str, str, bool
     return sorted(out)
 
 
-def files_under(spark: SparkSession, folder: str) -> list[str]:
-    """All files below a folder, recursively, as full paths."""
-    p, fs = _path_and_fs(spark, folder)
-    it = fs.listFiles(p, True)
-    found = []
-    while it.hasNext():
-        found.append(it.next().getPath().toString())
-    return sorted(found)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of a path (scheme included)."""
     p, fs = _path_and_fs(spark, path)

@@ -1,4 +1,4 @@
-"""Every report that has reference SQL gives the same rows as that SQL run in
+"""Every report that has an equivalent SQL statement gives the same rows as that SQL run in
 DuckDB over the same tables."""
 
 import duckdb
