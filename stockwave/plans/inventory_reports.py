@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwave.operators import inventory as inv
 from stockwave.operators import readings as rdg
 from stockwave.operators import sketches
+from stockwave.plans import incremental
+from stockwave.session import scratch_path
 from stockwave.sources.tables import read_table, with_arrival_index
 
 # The moment stock_as_of reports: 2023-07-01 00:00:00 UTC.
@@ -97,12 +99,25 @@ def location_at_reading(spark: SparkSession, folder: str) -> DataFrame:
     return rdg.location_at_reading(*_tables(spark, folder))
 
 
-def positions_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return rdg.positions_latest(read_table(spark, folder, "positions"))
-
-
-def position_registrations_history(spark: SparkSession, folder: str) -> DataFrame:
-    return rdg.registration_history(read_table(spark, folder, "positions"))
+def positions_latest(spark: SparkSession, folder: str, table_root: str | None = None
+                     ) -> DataFrame:
+    """The registry merged into one row per position, kept as a table under
+    ``table_root`` (a fresh folder in the checkpoint area by default); the
+    registry rows are merged a second time, which must change nothing."""
+    root = table_root or scratch_path(spark, "positions-latest")
+    positions = read_table(spark, folder, "positions")
+    incremental.create_registry_table(spark, root, positions)
+    incremental.merge_registry_rows(spark, root, positions)
+    return incremental.read_latest(spark, root)
+
+
+def position_registrations_history(spark: SparkSession, folder: str,
+                                   table_root: str | None = None) -> DataFrame:
+    """Validity intervals of every position's registrations, kept as a table
+    under ``table_root`` (a fresh folder in the checkpoint area by default)."""
+    root = table_root or scratch_path(spark, "registration-history")
+    incremental.create_registration_history(spark, root, read_table(spark, folder, "positions"))
+    return incremental.read_latest(spark, root)
 
 
 def daily_stock_movement(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,3 +120,23 @@ def test_hourly_stats_drop_readings_more_than_a_day_late(spark, scratch):
     assert got[("V", hour)] == (1, 5.0)
     assert got[("V", 2 * day)] == (1, 6.0)
     assert got[("W", 3 * day)] == (1, 9.0)
+
+
+def test_registry_tables_merge(spark, scratch):
+    positions = spark.createDataFrame([(1, "A", "x", 10), (1, "A", "x", 10), (2, "B", "y", 5)],
+                                      POSITIONS)
+    root = f"{scratch}/latest"
+    incremental.create_registry_table(spark, root, positions)
+    incremental.merge_registry_rows(spark, root, positions)
+    assert bag(rows_of(incremental.read_latest(spark, root))) == bag(
+        [(1, "A", "x", 10), (2, "B", "y", 5)])
+    later = spark.createDataFrame([(1, "C", "z", 20)], POSITIONS)
+    incremental.merge_registry_rows(spark, root, later)
+    assert bag(rows_of(incremental.read_latest(spark, root))) == bag(
+        [(1, "C", "z", 20), (2, "B", "y", 5)])
+    hist = f"{scratch}/hist"
+    incremental.create_registration_history(spark, hist, positions)
+    incremental.merge_registration_rows(spark, hist, later)
+    assert bag(rows_of(incremental.read_latest(spark, hist))) == bag(
+        [(1, "A", "x", 10, 20, False), (1, "C", "z", 20, None, True),
+         (2, "B", "y", 5, None, True)])
