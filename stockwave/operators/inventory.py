@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from stockwave.functions.columns import utc_day
 from stockwave.operators.common import (amount_partials, combine_partials, exact_rounded_mean,
                                         exact_sum, top_per_key)
+from stockwave.operators.skew import skew_join
 
 HISTORY_COLUMNS = ["position_id", "amount", "recorded_at", "warehouse", "product", "created_at"]
 CURRENT_COLUMNS = ["position_id", "current_amount", "last_recorded_at", "warehouse", "product",
@@ -44,9 +45,10 @@ def position_history(amounts: DataFrame, positions: DataFrame) -> DataFrame:
 
     Inner equi-join on position_id: unregistered readings, null keys and
     positions without readings drop out; time is ignored; repeated rows on
-    either side multiply.
+    either side multiply.  A position holding a large share of the readings
+    is split across tasks (``skew_join``).
     """
-    return readings(amounts).join(registrations(positions), "position_id", "inner") \
+    return skew_join(readings(amounts), registrations(positions), ["position_id"]) \
         .select(*HISTORY_COLUMNS)
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwave.operators.skew import SALT, join_salted, prepare_hot_keys, salt_rows
 from stockwave.session import cut_lineage
 
 KEYS = ["message_id", "user_id"]
@@ -41,18 +42,24 @@ def first_depths(messages: DataFrame, reposts: DataFrame, max_rounds: int | None
     n = _partitions(messages)
     roots = (messages.where(F.col("user_id").isNotNull() & F.col("message_id").isNotNull())
              .select(*KEYS).distinct())
-    edges = cut_lineage(
-        reposts.where(F.col("user_id").isNotNull() & F.col("subscriber_id").isNotNull()
-                      & F.col("message_id").isNotNull())
-        .select("message_id", "user_id", "subscriber_id").distinct()
-        .repartition(n, *KEYS))
+    distinct_edges = (reposts.where(F.col("user_id").isNotNull()
+                                    & F.col("subscriber_id").isNotNull()
+                                    & F.col("message_id").isNotNull())
+                      .select("message_id", "user_id", "subscriber_id").distinct())
+    # A source with a huge fan-out is split over salts once; each round then
+    # replicates only the frontier rows of hot sources.
+    hot = prepare_hot_keys(distinct_edges, KEYS)
+    if hot is not None:
+        edges = cut_lineage(salt_rows(distinct_edges, hot, KEYS).repartition(n, *KEYS, SALT))
+    else:
+        edges = cut_lineage(distinct_edges.repartition(n, *KEYS))
     frontier = cut_lineage(roots.repartition(n, *KEYS))
     levels = [frontier]
     reached = frontier
     depth = 0
     while max_rounds is None or depth < max_rounds:
         depth += 1
-        candidates = frontier.join(edges, KEYS, "inner").select(
+        candidates = join_salted(edges, frontier, hot, KEYS).select(
             "message_id", F.col("subscriber_id").alias("user_id")).distinct()
         new = cut_lineage(candidates.join(reached, KEYS, "left_anti"))
         if new.isEmpty():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwave.operators.common import top_per_key
 from stockwave.operators.inventory import position_history, readings, registrations
+from stockwave.operators.skew import skew_join
 
 THIRTY_DAYS = 30 * 86400
 # Buckets that split one position's readings across tasks: by hour of the
@@ -21,8 +22,8 @@ def orphan_readings(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     A left anti join keeps null keys (they never match) and repeats.
     """
     known = positions.select("position_id").where(F.col("position_id").isNotNull()).distinct()
-    return amounts.join(known, "position_id", "left_anti") \
-        .select("position_id", "amount", "event_time")
+    return skew_join(amounts.select("position_id", "amount", "event_time"), known,
+                     ["position_id"], "left_anti")
 
 
 def repeated_readings(amounts: DataFrame) -> DataFrame:
@@ -156,8 +157,8 @@ def location_at_reading(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     rd = readings(amounts).where(F.col("recorded_at").isNotNull()) \
         .join(regs.select("position_id").distinct(), "position_id", "left_semi")
     moments = rd.select("position_id", "recorded_at").distinct()
-    candidates = moments.join(regs.where(F.col("created_at").isNotNull()), "position_id") \
-        .where(F.col("created_at") <= F.col("recorded_at"))
+    candidates = skew_join(moments, regs.where(F.col("created_at").isNotNull()),
+                           ["position_id"]).where(F.col("created_at") <= F.col("recorded_at"))
     in_effect = top_per_key(candidates, ["position_id", "recorded_at"],
                             [F.col("created_at").desc(), F.col("warehouse").asc_nulls_last(),
                              F.col("product").asc_nulls_last()])
