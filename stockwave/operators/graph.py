@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwave.operators.skew import SALT, join_salted, prepare_hot_keys, salt_rows, skew_join
 from stockwave.session import cut_lineage
 
 DAMPING = 0.85
@@ -47,8 +48,14 @@ def pagerank(reposts: DataFrame, iterations: int = 20, checkpoint_every: int = 5
              .groupBy(F.col("subscriber_id").alias("src"), F.col("user_id").alias("dst"))
              .agg(F.count(F.lit(1)).alias("w")))
     out_weight = links.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = cut_lineage(links.join(out_weight, "src").select(
-        "src", "dst", (F.col("w") / F.col("out_w")).alias("share")).repartition(n_parts, "src"))
+    shares = links.join(out_weight, "src").select(
+        "src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
+    # A user who reposted from very many others is a hot source: salt once.
+    hot = prepare_hot_keys(shares, ["src"])
+    if hot is not None:
+        norm = cut_lineage(salt_rows(shares, hot, ["src"]).repartition(n_parts, "src", SALT))
+    else:
+        norm = cut_lineage(shares.repartition(n_parts, "src"))
     graph = cut_lineage(
         nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("has_out")),
                    "node", "left")
@@ -62,7 +69,7 @@ def pagerank(reposts: DataFrame, iterations: int = 20, checkpoint_every: int = 5
     base = (1.0 - damping) / total
     previous = None
     for i in range(1, iterations + 1):
-        contrib = ranks.select(F.col("node").alias("src"), "rank").join(norm, "src") \
+        contrib = join_salted(norm, ranks.select(F.col("node").alias("src"), "rank"), hot, ["src"]) \
             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("share"))
                                                      .alias("c"))
         ranks_next = graph.join(contrib, "node", "left").select(
@@ -95,22 +102,29 @@ def connected_components(reposts: DataFrame) -> DataFrame:
     n_parts = _partitions(reposts)
     pairs = reposts.where(F.col("user_id").isNotNull() & F.col("subscriber_id").isNotNull()
                           & (F.col("user_id") != F.col("subscriber_id")))
-    adj = cut_lineage(
-        pairs.select(F.col("user_id").alias("node"), F.col("subscriber_id").alias("nbr"))
-        .unionByName(pairs.select(F.col("subscriber_id").alias("node"),
-                                  F.col("user_id").alias("nbr")))
-        .distinct().repartition(n_parts, "node"))
+    adj_all = (pairs.select(F.col("user_id").alias("node"), F.col("subscriber_id").alias("nbr"))
+               .unionByName(pairs.select(F.col("subscriber_id").alias("node"),
+                                         F.col("user_id").alias("nbr")))
+               .distinct())
+    # A user linked to very many others is a hot key of the adjacency: salt once.
+    hot = prepare_hot_keys(adj_all, ["node"])
+    if hot is not None:
+        adj = cut_lineage(salt_rows(adj_all, hot, ["node"]).repartition(n_parts, "node", SALT))
+    else:
+        adj = cut_lineage(adj_all.repartition(n_parts, "node"))
     labels = cut_lineage(_nodes(reposts).select("node", F.col("node").alias("label"))
                          .repartition(n_parts, "node"))
     rounds = 0
     while True:
         rounds += 1
-        pushed = labels.join(adj, "node").select(F.col("nbr").alias("node"), "label")
+        pushed = join_salted(adj, labels, hot, ["node"]).select(F.col("nbr").alias("node"),
+                                                                 "label")
         proposed = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
-        hop = proposed.select(F.col("label").alias("node"), F.col("label").alias("via")).distinct() \
+        # Each label's own label; a giant component makes one label hot.
+        hop = proposed.select(F.col("label").alias("node")).distinct() \
             .join(proposed.select("node", F.col("label").alias("label2")), "node") \
-            .select(F.col("via"), "label2")
-        jumped = proposed.join(hop, proposed.label == hop.via, "left").select(
+            .select(F.col("node").alias("label"), "label2")
+        jumped = skew_join(proposed, hop, ["label"], "left").select(
             "node", F.least("label", F.coalesce("label2", "label")).alias("label"))
         new_labels = cut_lineage(jumped.repartition(n_parts, "node"))
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node") \

@@ -51,3 +51,20 @@ def test_operators_give_the_same_rows_when_salted(spark, small_dir):
     finally:
         spark.conf.unset(skew.MIN_BYTES_CONF)
     assert salted == plain
+
+
+def test_graph_algorithms_give_the_same_rows_when_salted(spark, small_dir):
+    from stockwave.operators import graph
+    from stockwave.sources.tables import read_table
+    r = read_table(spark, small_dir, "reposts")
+    plain_c = bag(rows_of(graph.connected_components(r)))
+    plain_p = dict(rows_of(graph.pagerank(r, iterations=5)))
+    spark.conf.set(skew.MIN_BYTES_CONF, "0")
+    try:
+        salted_c = bag(rows_of(graph.connected_components(r)))
+        salted_p = dict(rows_of(graph.pagerank(r, iterations=5)))
+    finally:
+        spark.conf.unset(skew.MIN_BYTES_CONF)
+    assert salted_c == plain_c
+    assert salted_p.keys() == plain_p.keys()
+    assert max(abs(salted_p[u] - plain_p[u]) for u in plain_p) < 1e-12
