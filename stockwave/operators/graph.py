@@ -117,14 +117,21 @@ def connected_components(reposts: DataFrame) -> DataFrame:
     rounds = 0
     while True:
         rounds += 1
-        pushed = join_salted(adj, labels, hot, ["node"]).select(F.col("nbr").alias("node"),
-                                                                 "label")
+        if hot is None:
+            pushed = labels.join(adj, "node")
+        else:
+            pushed = join_salted(adj, labels, hot, ["node"])
+        pushed = pushed.select(F.col("nbr").alias("node"), "label")
         proposed = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
         # Each label's own label; a giant component makes one label hot.
         hop = proposed.select(F.col("label").alias("node")).distinct() \
             .join(proposed.select("node", F.col("label").alias("label2")), "node") \
             .select(F.col("node").alias("label"), "label2")
-        jumped = skew_join(proposed, hop, ["label"], "left").select(
+        if hot is None:
+            jumped = proposed.join(hop, "label", "left")
+        else:
+            jumped = skew_join(proposed, hop, ["label"], "left", min_bytes=0)
+        jumped = jumped.select(
             "node", F.least("label", F.coalesce("label2", "label")).alias("label"))
         new_labels = cut_lineage(jumped.repartition(n_parts, "node"))
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node") \

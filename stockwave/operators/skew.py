@@ -32,9 +32,9 @@ MIN_BYTES_CONF = "stockwave.skewJoin.minBytes"
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` (no job is run)."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
-        return 1 << 62
+        return 1 << 62  # no estimate: assume the input is large
 
 
 def _large(big: DataFrame, min_bytes: int | None) -> bool:
@@ -108,5 +108,8 @@ def join_salted(salted_big: DataFrame, small: DataFrame, hot: DataFrame | None,
     plain frame) to ``small``."""
     keys = list(keys)
     if hot is None:
-        return salted_big.join(small, keys, how)
+        # Small side first for inner joins: it measured faster on
+        # checkpointed, co-partitioned inputs.
+        return small.join(salted_big, keys, how) if how == "inner" else \
+            salted_big.join(small, keys, how)
     return salted_big.join(replicate_rows(small, hot, keys), keys + [SALT], how).drop(SALT)

@@ -68,3 +68,9 @@ def test_graph_algorithms_give_the_same_rows_when_salted(spark, small_dir):
     assert salted_c == plain_c
     assert salted_p.keys() == plain_p.keys()
     assert max(abs(salted_p[u] - plain_p[u]) for u in plain_p) < 1e-12
+
+
+def test_size_estimate_comes_from_the_plan(spark, small_dir):
+    from stockwave.sources.tables import read_table
+    size = skew.estimated_bytes(read_table(spark, small_dir, "amounts"))
+    assert 0 < size < 10 * 1024 * 1024
