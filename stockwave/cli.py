@@ -1,6 +1,6 @@
 """Command line: run a job or write any report.
 
-    spark-submit -m stockwave report current_amounts --tables /data/tables --out /out/current
+    python -m stockwave report current_amounts --tables /data/tables --out /out/current
     python -m stockwave inventory-job --amounts A --positions P --out DIR
     python -m stockwave cascade-job --avro-dir DIR --out /out/top
     python -m stockwave csv-to-avro --root /landing/social
