@@ -136,3 +136,23 @@ def test_reach_by_depth_counts_first_reached_users(spark, small_dir, social):
                                 read_table(spark, small_dir, "reposts"))
     got = {(m, d): n for m, d, n in rows_of(reach.reach_by_depth(depths))}
     assert got == dict(expected)
+
+
+from hypothesis import given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+_ids = st.integers(min_value=0, max_value=5)
+
+
+@settings(max_examples=6, deadline=None)
+@given(messages=st.lists(st.tuples(st.one_of(st.none(), _ids), st.sampled_from([1, 2])),
+                         max_size=4),
+       edges=st.lists(st.tuples(st.one_of(st.none(), _ids), st.one_of(st.none(), _ids),
+                                st.sampled_from([1, 2, None])), max_size=14))
+def test_first_depths_match_bfs_on_random_graphs(spark, messages, edges):
+    m = [{"user_id": u, "message_id": x} for u, x in messages]
+    r = [{"user_id": u, "subscriber_id": s, "message_id": x} for u, s, x in edges]
+    m_df = spark.createDataFrame(messages, "user_id long, message_id long")
+    r_df = spark.createDataFrame(edges, "user_id long, subscriber_id long, message_id long")
+    got = {(x, u): d for x, u, d in rows_of(reach.first_depths(m_df, r_df))}
+    assert got == bfs_depths(m, r)

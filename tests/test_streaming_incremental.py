@@ -140,3 +140,20 @@ def test_registry_tables_merge(spark, scratch):
     assert bag(rows_of(incremental.read_latest(spark, hist))) == bag(
         [(1, "A", "x", 10, 20, False), (1, "C", "z", 20, None, True),
          (2, "B", "y", 5, None, True)])
+
+
+def test_repost_counts_resume_after_restart(spark, scratch):
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    schema = spark.createDataFrame([], REPOSTS).schema
+    _batches(spark, src, [[(1, 2, 9), (1, 2, 9)], [(1, 3, 9)]], REPOSTS)
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+            .option("recursiveFileLookup", True).parquet(src)
+        rc_stream.start_repost_counts(stream, out, ckpt).awaitTermination()
+
+    run()
+    run()  # nothing new: counts must not change
+    spark.createDataFrame([(1, 4, 9), (5, 1, 9)], REPOSTS).coalesce(1).write.parquet(f"{src}/b009")
+    run()
+    assert bag(rows_of(rc_stream.read_repost_counts(spark, out))) == bag([(1, 9, 4), (5, 9, 1)])
