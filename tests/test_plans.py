@@ -41,3 +41,16 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     assert bag(rows_of(cas.cascade_waves(m, r, 3))) == bag(
         rows_of(cas.cascade_waves(m.repartition(5, F.rand(seed=1)),
                                   r.repartition(9, F.rand(seed=2)), 3)))
+
+
+def test_top_row_per_key_limits_before_the_shuffle(spark, small_dir):
+    from stockwave.operators.readings import positions_latest
+    plan = positions_latest(read_table(spark, small_dir, "positions")) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 2  # partial before the exchange, final after
+
+
+def test_current_amounts_reduce_readings_before_the_join(spark, small_dir):
+    a, p = read_table(spark, small_dir, "amounts"), read_table(spark, small_dir, "positions")
+    plan = inv.current_amounts(a, p)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan and "partial_min" in plan
