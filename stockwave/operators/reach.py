@@ -28,16 +28,18 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def first_depths(messages: DataFrame, reposts: DataFrame, max_rounds: int | None = None
-                 ) -> DataFrame:
+def first_depths(messages: DataFrame, reposts: DataFrame, max_rounds: int | None = None,
+                 compact_every: int = 4) -> DataFrame:
     """(message_id, user_id, first_depth) for every user each cascade reaches,
     roots included at depth 0.  ``max_rounds`` bounds the search depth; by
     default it runs until no new user is reached.
 
-    The reached set is kept as one checkpoint hash-partitioned on (message,
-    user), so removing already reached users is an anti join that shuffles
-    only the candidates; adding a level rewrites the set from the shuffle of
-    that round, which keeps every plan one round deep.
+    Every level is a checkpoint hash-partitioned on (message, user).  The
+    users reached so far are one compacted checkpoint plus the few levels
+    found since it was written; removing them from the candidates is a chain
+    of anti joins against those co-partitioned frames, so a round shuffles
+    only its candidates.  The compacted set is rewritten every
+    ``compact_every`` rounds, not every round.
     """
     n = _partitions(messages)
     roots = (messages.where(F.col("user_id").isNotNull() & F.col("message_id").isNotNull())
@@ -55,17 +57,24 @@ def first_depths(messages: DataFrame, reposts: DataFrame, max_rounds: int | None
         edges = cut_lineage(distinct_edges.repartition(n, *KEYS))
     frontier = cut_lineage(roots.repartition(n, *KEYS))
     levels = [frontier]
-    reached = frontier
+    compacted, recent = frontier, []
     depth = 0
     while max_rounds is None or depth < max_rounds:
         depth += 1
         candidates = join_salted(edges, frontier, hot, KEYS).select(
             "message_id", F.col("subscriber_id").alias("user_id")).distinct()
-        new = cut_lineage(candidates.join(reached, KEYS, "left_anti"))
+        for seen in [compacted] + recent:
+            candidates = candidates.join(seen.hint("shuffle_hash"), KEYS, "left_anti")
+        new = cut_lineage(candidates)
         if new.isEmpty():
             break
         levels.append(new)
-        reached = cut_lineage(reached.unionByName(new).repartition(n, *KEYS))
+        recent.append(new)
+        if len(recent) >= compact_every:
+            merged = compacted
+            for level in recent:
+                merged = merged.unionByName(level)
+            compacted, recent = cut_lineage(merged.repartition(n, *KEYS)), []
         frontier = new
     out = levels[0].withColumn("first_depth", F.lit(0))
     for d, level in enumerate(levels[1:], start=1):
