@@ -11,7 +11,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwave.operators.skew import SALT, join_salted, prepare_hot_keys, salt_rows, skew_join
+from stockwave.operators.skew import (SALT, is_large, join_salted, prepare_hot_keys, salt_rows,
+                                     skew_join)
 from stockwave.session import cut_lineage
 
 DAMPING = 0.85
@@ -114,9 +115,9 @@ def connected_components(reposts: DataFrame) -> DataFrame:
         adj = cut_lineage(adj_all.repartition(n_parts, "node"))
     labels = cut_lineage(_nodes(reposts).select("node", F.col("node").alias("label"))
                          .repartition(n_parts, "node"))
-    rounds = 0
+    # A giant component makes its label a hot key of every join on labels.
+    salt_labels = is_large(adj_all)
     while True:
-        rounds += 1
         if hot is None:
             pushed = labels.join(adj, "node")
         else:
@@ -127,10 +128,10 @@ def connected_components(reposts: DataFrame) -> DataFrame:
         hop = proposed.select(F.col("label").alias("node")).distinct() \
             .join(proposed.select("node", F.col("label").alias("label2")), "node") \
             .select(F.col("node").alias("label"), "label2")
-        if hot is None:
-            jumped = proposed.join(hop, "label", "left")
-        else:
+        if salt_labels:
             jumped = skew_join(proposed, hop, ["label"], "left", min_bytes=0)
+        else:
+            jumped = proposed.join(hop, "label", "left")
         jumped = jumped.select(
             "node", F.least("label", F.coalesce("label2", "label")).alias("label"))
         new_labels = cut_lineage(jumped.repartition(n_parts, "node"))
@@ -140,6 +141,8 @@ def connected_components(reposts: DataFrame) -> DataFrame:
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("user_id"),
+    sized = skew_join(labels, sizes, ["label"], min_bytes=0) if salt_labels \
+        else labels.join(sizes, "label")
+    return sized.select(F.col("node").alias("user_id"),
                                               F.col("label").alias("component_id"),
                                               "component_size")

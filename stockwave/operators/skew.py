@@ -37,6 +37,12 @@ def estimated_bytes(df: DataFrame) -> int:
         return 1 << 62  # no estimate: assume the input is large
 
 
+def is_large(big: DataFrame, min_bytes: int | None = None) -> bool:
+    """Whether ``big`` is large enough (by the planner's estimate) for hot keys
+    to matter; the threshold is ``min_bytes``, the session setting, or 1 GiB."""
+    return _large(big, min_bytes)
+
+
 def _large(big: DataFrame, min_bytes: int | None) -> bool:
     if min_bytes is None:
         configured = big.sparkSession.conf.get(MIN_BYTES_CONF, None)
