@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwave.operators.skew import SALT, join_salted, prepare_hot_keys, salt_rows
+from stockwave.operators.skew import SALT, join_salted, prepare_hot_keys, salt_rows, skew_join
 from stockwave.session import cut_lineage
 
 KEYS = ["message_id", "user_id"]
@@ -105,8 +105,8 @@ def cascade_summary(messages: DataFrame, reposts: DataFrame, depths: DataFrame)
 def unreachable_reposts(reposts: DataFrame, depths: DataFrame) -> DataFrame:
     """Edge rows whose source user is not reached for their message; null
     keys never match, so such rows are always reported."""
-    return reposts.join(depths.select(*KEYS), KEYS, "left_anti") \
-        .select("user_id", "subscriber_id", "message_id")
+    edges = reposts.select("user_id", "subscriber_id", "message_id")
+    return skew_join(edges, depths.select(*KEYS), KEYS, "left_anti")
 
 
 def cascade_back_edges(reposts: DataFrame, depths: DataFrame) -> DataFrame:
@@ -115,8 +115,9 @@ def cascade_back_edges(reposts: DataFrame, depths: DataFrame) -> DataFrame:
     src = depths.select("message_id", "user_id", F.col("first_depth").alias("user_depth"))
     dst = depths.select("message_id", F.col("user_id").alias("subscriber_id"),
                         F.col("first_depth").alias("subscriber_depth"))
-    e = reposts.where(F.col("subscriber_id").isNotNull())
-    return e.join(src, KEYS, "inner").join(dst, ["message_id", "subscriber_id"], "inner") \
+    e = reposts.where(F.col("subscriber_id").isNotNull()).select(
+        "user_id", "subscriber_id", "message_id")
+    return skew_join(e, src, KEYS).join(dst, ["message_id", "subscriber_id"], "inner") \
         .where(F.col("subscriber_depth") <= F.col("user_depth")) \
         .select("user_id", "subscriber_id", "message_id", "user_depth", "subscriber_depth")
 

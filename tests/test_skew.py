@@ -41,7 +41,9 @@ def test_operators_give_the_same_rows_when_salted(spark, small_dir):
     m, r = read_table(spark, small_dir, "messages"), read_table(spark, small_dir, "reposts")
     ops = [lambda: inv.position_history(a, p), lambda: rdg.orphan_readings(a, p),
            lambda: rdg.location_at_reading(a, p), lambda: cas.next_wave(m, r),
-           lambda: cas.cascade_waves(m, r, 3), lambda: reach.first_depths(m, r)]
+           lambda: cas.cascade_waves(m, r, 3), lambda: reach.first_depths(m, r),
+           lambda: reach.unreachable_reposts(r, reach.first_depths(m, r)),
+           lambda: reach.cascade_back_edges(r, reach.first_depths(m, r))]
     plain = [bag(rows_of(op())) for op in ops]
     spark.conf.set(skew.MIN_BYTES_CONF, "0")
     try:
