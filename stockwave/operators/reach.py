@@ -106,7 +106,8 @@ def unreachable_reposts(reposts: DataFrame, depths: DataFrame) -> DataFrame:
     """Edge rows whose source user is not reached for their message; null
     keys never match, so such rows are always reported."""
     edges = reposts.select("user_id", "subscriber_id", "message_id")
-    return skew_join(edges, depths.select(*KEYS), KEYS, "left_anti")
+    return skew_join(edges, depths.select(*KEYS), KEYS, "left_anti") \
+        .select("user_id", "subscriber_id", "message_id")
 
 
 def cascade_back_edges(reposts: DataFrame, depths: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def orphan_readings(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     """
     known = positions.select("position_id").where(F.col("position_id").isNotNull()).distinct()
     return skew_join(amounts.select("position_id", "amount", "event_time"), known,
-                     ["position_id"], "left_anti")
+                     ["position_id"], "left_anti").select("position_id", "amount", "event_time")
 
 
 def repeated_readings(amounts: DataFrame) -> DataFrame:
