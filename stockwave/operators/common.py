@@ -27,6 +27,13 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k:
     return ranked if rank_col else ranked.drop(name)
 
 
+# Names of the columns ``amount_partials`` returns, in order.
+PARTIAL_NAMES = ("n_rows", "n_amount", "n_finite", "n_nan", "n_pinf", "n_ninf", "dec_sum",
+                 "max_amount", "min_amount")
+ADDITIVE_PARTIAL_NAMES = PARTIAL_NAMES[:7]
+SUM_PARTIAL_NAMES = ("n_rows", "n_amount", "n_nan", "n_pinf", "n_ninf", "dec_sum")
+
+
 def finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
@@ -52,19 +59,13 @@ def amount_partials(amount: Column) -> list[Column]:
 def sum_partials(amount: Column) -> list[Column]:
     """The subset of ``amount_partials`` that ``exact_sum`` needs; all of them
     add up, so they can also be maintained as running differences."""
-    keep = ("n_rows", "n_amount", "n_nan", "n_pinf", "n_ninf", "dec_sum")
-    return [c for name, c in zip(PARTIAL_NAMES, amount_partials(amount)) if name in keep]
-
-
-PARTIAL_NAMES = ("n_rows", "n_amount", "n_finite", "n_nan", "n_pinf", "n_ninf", "dec_sum",
-                 "max_amount", "min_amount")
-SUM_PARTIAL_NAMES = ("n_rows", "n_amount", "n_nan", "n_pinf", "n_ninf", "dec_sum")
+    return [c for name, c in zip(PARTIAL_NAMES, amount_partials(amount))
+            if name in SUM_PARTIAL_NAMES]
 
 
 def combine_partials() -> list[Column]:
     """Aggregates that combine ``amount_partials`` rows into a group's totals."""
-    return [F.sum(c).alias(c) for c in
-            ("n_rows", "n_amount", "n_finite", "n_nan", "n_pinf", "n_ninf", "dec_sum")] + [
+    return [F.sum(c).alias(c) for c in ADDITIVE_PARTIAL_NAMES] + [
         F.max("max_amount").alias("max_amount"), F.min("min_amount").alias("min_amount")]
 
 
