@@ -78,6 +78,7 @@ def _rank(t, t_null, a, a_null, a_nan) -> tuple:
 def _track_current(key, batches, state):
     """Stateful step per position: fold the new readings into the stored
     current reading and emit (old, new) when the current amount changes."""
+    import numpy as np
     import pandas as pd
 
     old = tuple(state.get) if state.exists else None
@@ -85,9 +86,11 @@ def _track_current(key, batches, state):
     for pdf in batches:
         if pdf.empty:
             continue
-        top = pdf.sort_values(["k1", "t", "k3", "a_nan", "a"], kind="stable").iloc[-1]
-        row = (int(top["t"]), bool(top["t_null"]), float(top["a"]), bool(top["a_null"]),
-               bool(top["a_nan"]))
+        # lexsort orders by the last key first: the last row is the current one.
+        i = np.lexsort((pdf["a"].to_numpy(), pdf["a_nan"].to_numpy(), pdf["k3"].to_numpy(),
+                        pdf["t"].to_numpy(), pdf["k1"].to_numpy()))[-1]
+        row = (int(pdf["t"].iat[i]), bool(pdf["t_null"].iat[i]), float(pdf["a"].iat[i]),
+               bool(pdf["a_null"].iat[i]), bool(pdf["a_nan"].iat[i]))
         if best is None or _rank(*row) > _rank(*best):
             best = row
     if best is None or (old is not None and _rank(*best) <= _rank(*old)):
@@ -133,6 +136,9 @@ def start_stock_per_warehouse(reading_stream: DataFrame, positions: DataFrame, o
     group_log = f"{output_path.rstrip('/')}/groups"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # The changes feed two branches below: keep them so the stateful
+        # step runs once per batch.
+        batch = batch.persist()
         placed = batch.join(registry, "position_id", "inner")
         new = placed.select("warehouse", "product",
                             _amount("new_a").alias("current_amount"),
@@ -145,6 +151,7 @@ def start_stock_per_warehouse(reading_stream: DataFrame, positions: DataFrame, o
         deltas = parts.groupBy("warehouse", "product").agg(
             *[F.sum(F.col(p) * F.col("sign")).alias(p) for p in _PARTS])
         changelog.write_batch(deltas, group_log, batch_id)
+        batch.unpersist()
 
     writer = (changes.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path).foreachBatch(sink))
