@@ -15,3 +15,27 @@ def test_report_command_writes_output(spark, small_dir, scratch):
     from stockwave.plans.inventory_reports import warehouse_product_stats
     assert spark.read.parquet(f"{scratch}/stats").count() == \
         warehouse_product_stats(spark, small_dir).count()
+
+
+def test_job_commands(spark, scratch):
+    import os
+    from stockwave.sources.avro import write_avro
+    os.makedirs(f"{scratch}/in/a")
+    os.makedirs(f"{scratch}/in/p")
+    with open(f"{scratch}/in/a/a.csv", "w") as f:
+        f.write("positionId,amount,eventTime\n1,2.5,10\n1,3.5,20\n2,1.0,5\n")
+    with open(f"{scratch}/in/p/p.csv", "w") as f:
+        f.write('positionId,warehouse,product,eventTime\n1,W-1,"bolt, steel",1\n2,W-2,nut,1\n')
+    cli.main(["inventory-job", "--amounts", f"{scratch}/in/a", "--positions", f"{scratch}/in/p",
+              "--out", f"{scratch}/out", "--single-file"])
+    current = spark.read.options(header=True).csv(f"{scratch}/out/CurrentAmounts")
+    assert [tuple(r) for r in current.collect()] == [("1", "3.5", "20", "W-1", "bolt, steel", "1"),
+                                                     ("2", "1.0", "5", "W-2", "nut", "1")]
+    write_avro(spark.createDataFrame([(1, 10)], "user_id long, message_id long"),
+               f"{scratch}/av/MESSAGE.avro")
+    write_avro(spark.createDataFrame([(1, 2, 10), (1, 3, 10)],
+                                     "user_id long, subscriber_id long, message_id long"),
+               f"{scratch}/av/RETWEET.avro")
+    cli.main(["cascade-job", "--avro-dir", f"{scratch}/av", "--out", f"{scratch}/top"])
+    top = spark.read.options(header=True).csv(f"{scratch}/top")
+    assert [tuple(r) for r in top.collect()] == [("1", "10", "2", "0")]
