@@ -68,7 +68,7 @@ def pagerank(reposts: DataFrame, iterations: int = 20, checkpoint_every: int = 5
     ranks = graph.withColumn("rank", F.lit(1.0 / total))
     dangling_mass = _dangling_mass(ranks)
     base = (1.0 - damping) / total
-    previous = None
+    cached = []
     for i in range(1, iterations + 1):
         contrib = join_salted(norm, ranks.select(F.col("node").alias("src"), "rank"), hot, ["src"]) \
             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("share"))
@@ -84,9 +84,16 @@ def pagerank(reposts: DataFrame, iterations: int = 20, checkpoint_every: int = 5
         # One action per round: it materialises the ranks (cache or
         # checkpoint) and returns the dangling mass the next round needs.
         dangling_mass = _dangling_mass(ranks_next)
-        if previous is not None:
-            previous.unpersist()
-        previous = ranks_next if ranks_next.is_cached else None
+        if ranks_next.is_cached:
+            cached.append(ranks_next)
+        else:
+            # Lineage is cut: the cached rounds are no longer needed.  They
+            # are released only now, because releasing a cached round while
+            # a later cached round still depends on it makes Spark re-plan
+            # and drop the later one.
+            for frame in cached:
+                frame.unpersist()
+            cached = []
         ranks = ranks_next
     return ranks.select(F.col("node").alias("user_id"), "rank")
 
