@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from stockwave.plans import cascade_reports, inventory_reports, jobs, landing_reports
 from stockwave.session import build_session
+from stockwave.sources.avro import AVRO_FORMAT
 
 _REPORT_MODULES = (inventory_reports, cascade_reports, landing_reports)
 
@@ -35,6 +36,8 @@ def _write(df, path: str, fmt: str) -> None:
     writer = df.write.mode("overwrite")
     if fmt == "csv":
         writer.options(header=True, quote='"', escape='"').csv(path)
+    elif fmt == "avro":
+        writer.format(AVRO_FORMAT).save(path)
     else:
         writer.format(fmt).save(path)
 

@@ -39,3 +39,10 @@ def test_job_commands(spark, scratch):
     cli.main(["cascade-job", "--avro-dir", f"{scratch}/av", "--out", f"{scratch}/top"])
     top = spark.read.options(header=True).csv(f"{scratch}/top")
     assert [tuple(r) for r in top.collect()] == [("1", "10", "2", "0")]
+
+
+def test_report_as_avro(spark, small_dir, scratch):
+    from stockwave.sources.avro import read_avro
+    cli.main(["report", "top_messages", "--tables", small_dir, "--out", f"{scratch}/top",
+              "--format", "avro"])
+    assert read_avro(spark, f"{scratch}/top").count() == 20
