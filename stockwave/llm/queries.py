@@ -5,9 +5,10 @@ Every function takes a session and the folder that holds ``<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwave.llm import language, quality
 from stockwave.llm.near_dedup import near_duplicates
 from stockwave.llm.packing import pack
 from stockwave.llm.repeats import repeated_spans, without_spans
@@ -36,3 +37,26 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pack(read_table(spark, folder, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def _fold(folds: int) -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from four fifths of the labels."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    model = quality.train(docs.where(_fold(5) != 0).join(labels, "doc_id"))
+    return quality.score_quality(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from two thirds of those with a known one."""
+    docs = read_table(spark, folder, "documents")
+    model = language.train(docs.where(_fold(3) != 1))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
+        F.col("lang_rejected").alias("rejected"))

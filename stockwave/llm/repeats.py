@@ -31,7 +31,7 @@ from stockwave.llm.tables import saved
 
 PIECE_BYTES = 1_000_000
 GROUP_ROWS = 20_000
-ANCHOR = "id long, text_key long, anchor int, low int, high int, gram long, around long"
+ANCHOR = "doc_id long, text_key long, anchor int, low int, high int, gram long, around long"
 
 
 def _last_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -82,7 +82,6 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
 def _anchor_rows(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = batch.column("id").to_numpy(), batch.column("text_key").to_numpy()
             for lo, data, offsets in text_blocks(batch, "text", PIECE_BYTES):
                 pieces = [(0, data, offsets)] if len(offsets) > 2 else [
                     (at, part := data[at:at + PIECE_BYTES + width - 1], np.array([0, len(part)]))
@@ -92,9 +91,10 @@ def _anchor_rows(docs: DataFrame, width: int) -> DataFrame:
                     base = ends[rows] - at
                     places = [pa.array((x - base).astype(np.int32)) for x in (anchor, low, high)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[lo + rows]), pa.array(keys[lo + rows]), *places,
+                        [batch.column(c).take(pa.array(lo + rows)) for c in ("doc_id", "text_key")]
+                        + [*places,
                          pa.array(gram.view(np.int64)), pa.array(around.view(np.int64))],
-                        ["id", "text_key", "anchor", "low", "high", "gram", "around"])
+                        ["doc_id", "text_key", "anchor", "low", "high", "gram", "around"])
 
     return docs.mapInArrow(run, ANCHOR)
 
@@ -110,21 +110,26 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
     return starts[found]
 
 
+def _same_text(a: DataFrame, b: DataFrame) -> Column:
+    return a.doc_id.eqNullSafe(b.doc_id) & (a.text_key == b.text_key)
+
+
 def _compare(kinds: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """The repeated stretches around single anchors that share their gram with others."""
-    places = kinds.groupBy("id", "text_key").agg(F.collect_list(F.struct(
+    places = kinds.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(
         "gram", "parts", "anchor", "low", "high", "single")).alias("places"))
-    cut = (docs.join(places, ["id", "text_key"])
-           .select("id", "text_key", F.encode("text", "UTF-8").alias("data"), F.explode("places").alias("p"))
-           .select("id", "text_key", "p.gram", "p.anchor", "p.low", "p.single",
+    cut = (docs.join(places, _same_text(docs, places))
+           .select(docs.doc_id, docs.text_key, F.col("text").cast("binary").alias("data"),
+                   F.explode("places").alias("p"))
+           .select("doc_id", "text_key", "p.gram", "p.anchor", "p.low", "p.single",
                    F.explode(F.sequence(F.lit(0).cast("long"), F.col("p.parts") - 1)).alias("part"),
                    "p.parts", F.expr(f"substring(data, p.low + 1, p.high - p.low + {width})").alias("data")))
 
-    names = ["id", "text_key", "single", "low", "anchor", "parts", "part"]
+    names = ["single", "low", "anchor", "parts", "part"]
 
     def stretches(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(held).combine_chunks()
-        ids, keys, single, low, anchor, parts, part = (rows.column(c).to_numpy() for c in names)
+        single, low, anchor, parts, part = (rows.column(c).to_numpy() for c in names)
         texts = rows.column("data").to_pylist()
         data = np.frombuffer(b"".join(texts), np.uint8)
         offsets = np.append(0, np.cumsum([len(x) for x in texts]))
@@ -140,9 +145,10 @@ def _compare(kinds: DataFrame, docs: DataFrame, width: int) -> DataFrame:
         at = at[first]
         base = low[at] - offsets[at]
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids[at]), pa.array(keys[at]), pa.array((starts[first] + base).astype(np.int32)),
+            [rows.column("doc_id").combine_chunks().take(pa.array(at)),
+             rows.column("text_key").combine_chunks().take(pa.array(at)), pa.array((starts[first] + base).astype(np.int32)),
              pa.array((starts[last] + base + width).astype(np.int32))],
-            ["id", "text_key", "start", "end"])
+            ["doc_id", "text_key", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, group = [], 0, None
@@ -167,7 +173,7 @@ def _compare(kinds: DataFrame, docs: DataFrame, width: int) -> DataFrame:
             yield stretches(held)
 
     return (cut.repartition("gram", "part").sortWithinPartitions("gram", "part")
-            .mapInArrow(run, "id long, text_key long, start int, end int"))
+            .mapInArrow(run, "doc_id long, text_key long, start int, end int"))
 
 
 def repeated_spans(docs: DataFrame, width: int = 400) -> DataFrame:
@@ -179,22 +185,23 @@ def repeated_spans(docs: DataFrame, width: int = 400) -> DataFrame:
     bytes as an array of (start, end), empty where there are none; a null or
     short text has none.  Rows with the same ``doc_id`` are texts of their own.
     """
-    keyed = docs.withColumns({
-        "__id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)),
-        "__key": F.xxhash64("text")})
-    texts = keyed.select(F.col("__id").alias("id"), F.col("__key").alias("text_key"), "text")
-    anchors = saved(_anchor_rows(texts, width), "anchors")
-    place = F.struct("id", "text_key", "anchor", "low", "high")
-    kinds = saved(anchors.groupBy("gram", "around").agg(
-        F.count(F.lit(1)).alias("n"), F.min(place).alias("first")), "anchor-kinds")
+    texts = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text_key": F.xxhash64("text")})
+    rows = texts.select("doc_id", "text_key", "text")
+    anchors = saved(_anchor_rows(rows, width), "anchors")
+    common = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    anchors = saved(anchors.join(common, "gram"), "shared-anchors")
+    kinds = anchors.groupBy("gram", "around").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_key", "anchor", "low", "high"))
+        .alias("first"))
+    kinds = saved(kinds, "anchor-kinds")
     whole = anchors.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"]).select(
-        "id", "text_key", F.col("low").alias("start"), (F.col("high") + width).alias("end"))
-    shared = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select(
+        "doc_id", "text_key", F.col("low").alias("start"), (F.col("high") + width).alias("end"))
+    mixed = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select(
         "gram", F.least(F.ceil(F.col("kinds") / GROUP_ROWS), F.lit(width // 2)).alias("parts"))
-    mixed = kinds.join(shared, "gram").select(
+    mixed = kinds.join(mixed, "gram").select(
         "gram", "parts", (F.col("n") == 1).alias("single"), "first.*")
-    spans = whole.unionByName(_compare(mixed, texts.dropDuplicates(["id", "text_key"]), width))
-    merged = spans.groupBy("id", "text_key").agg(
+    spans = whole.unionByName(_compare(mixed, rows, width))
+    merged = spans.groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
     # Starts of different anchors lie apart, so the spans are in order of both ends.
     first = F.filter("spans", lambda x, i: (i == 0) | (x["start"] > F.get("spans", i - 1)["end"]))
@@ -202,11 +209,10 @@ def repeated_spans(docs: DataFrame, width: int = 400) -> DataFrame:
                     | (x["end"] < F.get("spans", i + 1)["start"]))
     runs = F.zip_with(first, last, lambda a, b: F.struct(a["start"].alias("start"),
                                                          b["end"].alias("end")))
-    return (keyed.join(merged.select(F.col("id").alias("__id"), F.col("text_key").alias("__key"),
-                                     runs.alias("removed")), ["__id", "__key"], "left")
-            .select(*[F.col(f"`{c}`") for c in docs.columns],
-                    F.coalesce("removed", F.expr("cast(array() as array<struct<start:int,end:int>>)"))
-                    .alias("removed")))
+    merged = merged.select("doc_id", "text_key", runs.alias("removed"))
+    none = F.expr("cast(array() as array<struct<start:int,end:int>>)")
+    return texts.join(merged, _same_text(texts, merged), "left").select(
+        *[texts[f"`{c}`"] for c in docs.columns], F.coalesce(merged.removed, none).alias("removed"))
 
 
 def without_spans(text: str, spans: str) -> Column:
