@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwave.llm import language, quality
+from stockwave.llm.decontamination import benchmark_matches
 from stockwave.llm.near_dedup import near_duplicates
 from stockwave.llm.packing import pack
 from stockwave.llm.repeats import repeated_spans, without_spans
@@ -60,3 +61,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
         F.col("lang_rejected").alias("rejected"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items found in documents, one row for each place."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = benchmark_matches(docs, read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
