@@ -223,13 +223,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Words
     are runs of anything but ASCII white space, A-Z lower-cased, and a text of
     fewer than ``width`` words is one shingle.  Null, empty and blank texts
-    have an empty set and stay alone.  The result has one row per row of
+    have an empty set and stay alone, as do rows without a ``doc_id``.  The result has one row per row of
     ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     ``doc_id`` reachable over links) and ``kept`` (whether that is itself).
     """
     sketches = saved(sketch(docs, width), "sketches")
     same = ["digest_a", "digest_b", "n_shingles"]
-    classes = (sketches.where("n_shingles > 0").groupBy(*same)
+    classes = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                .agg(F.min(F.struct("doc_id", "bands", "signature")).alias("first"))
                .select(*same, F.col("first.doc_id").alias("member"), "first.bands",
                        "first.signature"))
@@ -252,6 +252,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                                       "member"), percent)
     more = saved(_confirm(saved(strays, "strays"), docs, width, percent), "more-links")
     labelled = label(links.unionByName(more)).select(*same, "component")
-    found = F.coalesce("component", "doc_id")
+    found = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return sketches.drop("bands", "signature").join(labelled, same, "left").select(
-        "doc_id", "n_shingles", found.alias("component_id"), (found == F.col("doc_id")).alias("kept"))
+        "doc_id", "n_shingles", found.alias("component_id"), found.eqNullSafe(F.col("doc_id")).alias("kept"))

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 
 from stockwave.llm import language, quality
 from stockwave.llm.decontamination import benchmark_matches
+from stockwave.llm.html_text import extract_text
 from stockwave.llm.near_dedup import near_duplicates
+from stockwave.llm.neighbours import nearest_neighbours
 from stockwave.llm.packing import pack
 from stockwave.llm.repeats import repeated_spans, without_spans
+from stockwave.llm.sharding import shard_by_size
 from stockwave.sources.tables import read_table
 
+SHARD_BYTES = 128 << 20
+
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with 80 % or more of their word pairs in common."""
@@ -68,3 +73,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = benchmark_matches(docs, read_table(spark, folder, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def document_shards(spark: SparkSession, folder: str, limit: int = SHARD_BYTES) -> DataFrame:
+    """The shard of each document, by the size of its text."""
+    docs = read_table(spark, folder, "documents")
+    return shard_by_size(docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes")),
+                         "doc_id", "n_bytes", limit)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(read_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
