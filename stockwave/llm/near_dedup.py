@@ -112,13 +112,12 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
              "signature binary")
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (centre, member) whose full sets are similar enough.
 
     A centre's text is followed by those of its members, in groups of about a
     thousand, and a task holds one centre's set at a time.
     """
-    texts = docs.select(F.col("doc_id").alias("member"), "text")
     sizes = pairs.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / 1000).alias("groups"))
     members = (pairs.join(sizes, "centre").join(texts, "member")
                .select("centre", F.pmod(F.xxhash64("member"), "groups").alias("part"),
@@ -151,11 +150,11 @@ def _confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
             .mapInArrow(run, "centre long, member long"))
 
 
-def _stray_pairs(entries: DataFrame, percent: int) -> DataFrame:
+def _stray_pairs(entries: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """Pairs inside buckets that their stars left in several components.
 
     ``entries`` has a row for each member of a bucket: band, key, member,
-    component, signature.  Strays are the members outside the component of the
+    component.  Strays are the members outside the component of the
     bucket's smallest member.  They meet all members of their bucket in blocks,
     and leave the pairs in different components with enough equal bins, each
     from the first bucket that both share.
@@ -170,7 +169,7 @@ def _stray_pairs(entries: DataFrame, percent: int) -> DataFrame:
     counts = entries.join(main, bucket).groupBy(*bucket).agg(
         F.first("first.component").alias("main"), F.first("blocks").alias("blocks"),
         F.ceil(strays / STRAY_BLOCK).alias("stray_blocks"))
-    open_entries = entries.join(counts, bucket)
+    open_entries = entries.join(counts, bucket).join(signatures, "member")
     spread = F.xxhash64("member")
     all_blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     all_strays = F.explode(F.sequence(F.lit(0).cast("long"), F.col("stray_blocks") - 1))
@@ -238,19 +237,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     stars = (entries.groupBy("band", "key").agg(F.min("member").alias("centre"),
                                                 F.count(F.lit(1)).alias("n"))
              .where("n > 1").drop("n"))
-    pairs = saved(entries.join(stars, ["band", "key"]).where("member != centre")
-                  .select("centre", "member").distinct(), "stars")
-    links = saved(_confirm(pairs, docs, width, percent), "links")
+    shared = saved(entries.join(stars, ["band", "key"]), "buckets")
+    pairs = saved(shared.where("member != centre").select("centre", "member").distinct(), "stars")
+    # Only texts in buckets are needed from here on, however few or many they are.
+    members = shared.select("member").distinct().hint("merge")
+    texts = saved(docs.select(F.col("doc_id").cast("long").alias("member"), F.col("text").cast("string"))
+                  .join(members, "member"), "bucket-texts")
+    links = saved(_confirm(pairs, texts, width, percent), "links")
 
     def label(found: DataFrame) -> DataFrame:
         groups = components(found)
         return classes.join(groups, classes.member == groups.node, "left").select(
-            *same, "member", "signature", F.coalesce("component", "member").alias("component"))
+            *same, "member", F.coalesce("component", "member").alias("component"))
 
-    shared = entries.join(stars.select("band", "key"), ["band", "key"])
-    strays = _stray_pairs(shared.join(label(links).select("member", "component", "signature"),
-                                      "member"), percent)
-    more = saved(_confirm(saved(strays, "strays"), docs, width, percent), "more-links")
+    strays = saved(_stray_pairs(
+        shared.drop("centre").join(label(links).select("member", "component"), "member"),
+        classes.select("member", "signature"), percent), "strays")
+    more = saved(_confirm(strays, texts, width, percent), "more-links")
     labelled = label(links.unionByName(more)).select(*same, "component")
     found = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return sketches.drop("bands", "signature").join(labelled, same, "left").select(
