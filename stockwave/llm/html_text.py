@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockwave.llm.layouts import labelled_pages
 
@@ -168,11 +169,11 @@ def extract_text(pages: DataFrame, model: ChainModel | None = None) -> DataFrame
     """
     model = model or default_model()
     kept = [c for c in pages.columns if c != "text"]
-    source = pages.select(*[F.col(f"`{c}`") for c in kept], F.col("html").cast("string").alias("text"))
+    source = pages.select(*[F.col(f"`{c}`") for c in kept]).withColumn("html", F.col("html").cast("string"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page.as_py(), model) for page in batch.column(len(kept))]
-            yield batch.set_column(len(kept), "text", pa.array(texts, pa.string()))
+            texts = [main_text(page.as_py(), model) for page in batch.column("html")]
+            yield batch.append_column("text", pa.array(texts, pa.string()))
 
-    return source.mapInArrow(run, source.schema)
+    return source.mapInArrow(run, StructType(list(source.schema)).add("text", "string"))

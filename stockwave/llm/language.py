@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockwave.llm.hashing import U64
 from stockwave.llm.samples import balanced_sample
@@ -87,20 +88,23 @@ def length_class(size: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(np.maximum(size, 1)).astype(int), 15)
 
 
-def train(labelled: DataFrame, clusters: int = 4, rows_per_language: int = 500) -> CentroidModel | None:
+def train(labelled: DataFrame, clusters: int = 4, rows_per_language: int = 400) -> CentroidModel | None:
     """Fit centroids to about ``rows_per_language`` rows of each language.
 
     ``labelled`` has ``text`` and ``lang``.  Null without labelled letters.
     """
     rows = balanced_sample(labelled.select("text", "lang"), "lang", rows_per_language).collect()
-    counts = np.stack([gram_counts(r.text) for r in rows]) if rows else np.zeros((0, DIMENSIONS))
-    languages = np.array([r.lang for r in rows], object)
-    filled = counts.sum(axis=1) > 0
-    counts, languages = counts[filled], languages[filled]
-    if not len(counts):
+    vectors = np.zeros((len(rows), DIMENSIONS), np.float32)
+    for i, row in enumerate(rows):
+        vectors[i] = gram_counts(row.text)
+    sizes, languages = vectors.sum(axis=1), np.array([r.lang for r in rows], object)
+    vectors, languages, sizes = vectors[sizes > 0], languages[sizes > 0], sizes[sizes > 0]
+    if not len(vectors):
         return None
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    vectors = unit(np.log1p(counts) * weights)
+    weights = np.log((1 + len(vectors)) / (1 + np.count_nonzero(vectors, axis=0))).astype(np.float32) + 1
+    np.log1p(vectors, out=vectors)
+    vectors *= weights
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     centroids, names = [], []
     for name in sorted(set(languages)):
         own = vectors[languages == name]
@@ -115,10 +119,10 @@ def train(labelled: DataFrame, clusters: int = 4, rows_per_language: int = 500)
         centroids.append(centres)
         names += [name] * len(centres)
     centres = np.vstack(centroids)
-    best, group = (vectors @ centres.T).max(axis=1), length_class(counts.sum(axis=1))
+    best, group = (vectors @ centres.T).max(axis=1), length_class(sizes)
     near = np.array([[best[group == i].mean(), max(best[group == i].std(), 0.02)]
                      if (group == i).sum() >= 5 else [0.0, 0.0] for i in range(16)])
-    return CentroidModel(weights.astype(np.float32), centres.astype(np.float32),
+    return CentroidModel(weights, centres.astype(np.float32),
                          np.array(names, object), near)
 
 
@@ -132,13 +136,13 @@ def identify(docs: DataFrame, model: CentroidModel | None, tolerance: float = 6.
     """
     added = {"lang_pred": "string", "lang_score": "double", "lang_rejected": "boolean"}
     kept = [c for c in docs.columns if c not in added]
-    source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col("text").cast("string").alias("lang_pred"))
+    source = docs.select(*[F.col(f"`{c}`") for c in kept]).withColumn("text", F.col("text").cast("string"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for lo in range(0, len(whole), 256):
-                batch = whole.slice(lo, 256)
-                texts = batch.column(len(kept)).to_pylist()
+            for lo in range(0, len(whole), 128):
+                batch = whole.slice(lo, 128)
+                texts = batch.column("text").to_pylist()
                 found = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts])
                 names = np.full(len(texts), UNKNOWN, object)
                 score, rejected = np.zeros(len(texts)), ~found
@@ -148,10 +152,10 @@ def identify(docs: DataFrame, model: CentroidModel | None, tolerance: float = 6.
                 else:
                     rejected[:] = True
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:len(kept)], pa.array(names, pa.string()), pa.array(score),
+                    [*batch.columns, pa.array(names, pa.string()), pa.array(score),
                      pa.array(rejected)], [*kept, *added])
 
-    schema = source.drop("lang_pred").schema
+    schema = StructType(list(source.schema))
     for name, kind in added.items():
         schema = schema.add(name, kind)
     return source.mapInArrow(run, schema)

@@ -3,7 +3,7 @@
 Every string of ``width`` bytes that starts at more than one place is found
 exactly, without sorting the suffix at every byte.  Of each such string the
 anchor, the least of its shorter grams by hash, is the same wherever the string
-stands, so only suffixes at anchors are sampled: about one in 130 bytes.
+stands, so only suffixes at anchors are sampled: about one in 150 bytes.
 They are ordered by their leading gram, and anchors that share it are compared:
 
 1. Anchors whose whole surroundings recur are repeated as a whole, as inside
@@ -70,8 +70,8 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     if not len(starts):
         return (np.zeros(0, np.int64),) * 6
     hasher = SpanHasher(BYTE_VALUES[data])
-    grams = hasher.windows(width // 3)
-    anchor = _last_least(grams, width - width // 3 + 1)[starts]
+    grams = hasher.windows(width // 4)
+    anchor = _last_least(grams, width - width // 4 + 1)[starts]
     cut = np.flatnonzero((anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1))
     first, last = starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)]
     anchor = anchor[np.append(cut, len(starts) - 1)]
