@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 # Exact decimal type for sums of amounts: amounts carry at most a few decimals,
 # so summing them as decimals keeps totals and means free of rounding drift.
+# Groups with an amount that the type doesn't hold exactly are summed as doubles.
 EXACT_SUM_TYPE = "decimal(38,6)"
+EXACT_LIMIT = 1e20  # a trillion such amounts still fit the type
 _SCALE = 10 ** 6
 
 
@@ -29,15 +31,22 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k:
 
 # Names of the columns ``amount_partials`` returns, in order.
 PARTIAL_NAMES = ("n_rows", "n_amount", "n_finite", "n_nan", "n_pinf", "n_ninf", "dec_sum",
-                 "max_amount", "min_amount")
-ADDITIVE_PARTIAL_NAMES = PARTIAL_NAMES[:7]
-SUM_PARTIAL_NAMES = ("n_rows", "n_amount", "n_nan", "n_pinf", "n_ninf", "dec_sum")
+                 "n_inexact", "dbl_sum", "max_amount", "min_amount")
+ADDITIVE_PARTIAL_NAMES = PARTIAL_NAMES[:9]
+SUM_PARTIAL_NAMES = ("n_rows", "n_amount", "n_nan", "n_pinf", "n_ninf", "dec_sum", "n_inexact",
+                     "dbl_sum")
 
 
 def finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def exact_decimal(c: Column) -> Column:
+    """A finite amount as a decimal if that is exactly the same number, else null."""
+    decimal = F.when(F.abs(c) < EXACT_LIMIT, c.try_cast(EXACT_SUM_TYPE))
+    return F.when(decimal.cast("double") == c, decimal)
+
+
 def amount_partials(amount: Column) -> list[Column]:
     """Partial aggregates of an amount column that later combine by addition,
     maximum and minimum, so statistics can be pre-aggregated per position
@@ -50,7 +59,9 @@ def amount_partials(amount: Column) -> list[Column]:
         F.count(F.when(F.isnan(amount), True)).alias("n_nan"),
         F.count(F.when(amount == F.lit(float("inf")), True)).alias("n_pinf"),
         F.count(F.when(amount == F.lit(float("-inf")), True)).alias("n_ninf"),
-        F.sum(F.when(fin, amount.try_cast(EXACT_SUM_TYPE))).alias("dec_sum"),
+        F.sum(F.when(fin, exact_decimal(amount))).alias("dec_sum"),
+        F.count(F.when(fin & exact_decimal(amount).isNull(), True)).alias("n_inexact"),
+        F.sum(F.when(fin, amount)).alias("dbl_sum"),
         F.max(amount).alias("max_amount"),
         F.min(amount).alias("min_amount"),
     ]
@@ -81,9 +92,10 @@ def _non_finite_override(value: Column) -> Column:
 
 def exact_sum() -> Column:
     """Sum of the non-null amounts from combined partials: null if none, NaN
-    if any NaN, and otherwise the exact decimal total as a double."""
+    if any NaN, and otherwise the exact decimal total as a double, or the sum of
+    doubles if an amount is too large or too fine for the decimal type."""
     return _non_finite_override(
-        F.coalesce(F.col("dec_sum"), F.lit(0).cast(EXACT_SUM_TYPE)).cast("double"))
+        F.when(F.col("n_inexact") > 0, F.col("dbl_sum")).otherwise(F.coalesce(F.col("dec_sum"), F.lit(0).cast(EXACT_SUM_TYPE)).cast("double")))
 
 
 def exact_rounded_mean() -> Column:
@@ -92,7 +104,8 @@ def exact_rounded_mean() -> Column:
 
     The mean is the exact decimal total over the count, and the rounding is
     integer arithmetic: floor((2|S| + n) / 2n) with the sign of S, so a mean
-    of exactly .5 always rounds outwards whatever the summation order.
+    of exactly .5 always rounds outwards whatever the summation order.  Groups
+    with an amount that decimals don't hold round the mean of doubles alike.
     """
     scaled = (F.col("dec_sum") * F.lit(_SCALE)).cast("decimal(38,0)")
     m = (F.col("n_finite") * F.lit(_SCALE)).cast("decimal(38,0)")
@@ -100,4 +113,9 @@ def exact_rounded_mean() -> Column:
     b = m * F.lit(2)
     q = ((a - F.pmod(a, b)) / b).cast("double")
     signed = F.when(scaled < 0, -q).otherwise(q)
-    return _non_finite_override(F.when(F.col("n_finite") > 0, signed))
+    rough = F.col("dbl_sum") / F.col("n_finite")
+    rough = F.signum(rough) * F.floor(F.abs(rough) + 0.5).cast("double")
+    large = F.abs(F.col("dbl_sum") / F.col("n_finite")) >= 2.0 ** 52  # has no fraction
+    rough = F.when(large, F.col("dbl_sum") / F.col("n_finite")).otherwise(rough)
+    return _non_finite_override(F.when(
+        F.col("n_finite") > 0, F.when(F.col("n_inexact") > 0, rough).otherwise(signed)))

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwave.functions.columns import utc_day
-from stockwave.operators.common import (amount_partials, combine_partials, exact_rounded_mean,
-                                        exact_sum, top_per_key)
+from stockwave.operators.common import (EXACT_SUM_TYPE, amount_partials, combine_partials,
+                                        exact_decimal, exact_rounded_mean, exact_sum, finite,
+                                        top_per_key)
 from stockwave.operators.skew import skew_join
 
 HISTORY_COLUMNS = ["position_id", "amount", "recorded_at", "warehouse", "product", "created_at"]
@@ -156,6 +157,13 @@ def warehouse_stats_rollup(amounts: DataFrame, positions: DataFrame) -> DataFram
         F.grouping_id().alias("gid"), F.sum("n_rows").alias("reading_count"),
         F.sum("n_amount").alias("n_amount"), F.sum("dbl_sum").alias("dbl_sum"),
         F.max("max_amount").alias("max_amount"), F.min("min_amount").alias("min_amount"))
+    # The overall row comes from a global aggregate, which has one also without readings.
+    overall = rolled.where("gid = 0").agg(
+        F.lit(None).cast("string").alias("warehouse"), F.lit(None).cast("string").alias("product"),
+        F.lit(3).alias("gid"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("reading_count", "n_amount")],
+        F.sum("dbl_sum").alias("dbl_sum"), F.max("max_amount").alias("max_amount"),
+        F.min("min_amount").alias("min_amount"))
+    rolled = rolled.where("gid < 3").unionByName(overall)
     level = (F.when(F.col("gid") == 0, "warehouse_product")
              .when(F.col("gid") == 1, "warehouse").otherwise("all"))
     return rolled.select(level.alias("level"), "warehouse", "product", "reading_count",
@@ -245,7 +253,9 @@ def daily_closing_stock(amounts: DataFrame, positions: DataFrame) -> DataFrame:
         "c_nan": F.isnan(a).cast("int"),
         "c_pinf": (a == F.lit(float("inf"))).cast("int"),
         "c_ninf": (a == F.lit(float("-inf"))).cast("int"),
-        "c_sum": F.when(fin, a.try_cast("decimal(38,6)")).otherwise(F.lit(0).cast("decimal(38,6)")),
+        "c_sum": F.when(fin, exact_decimal(a)).otherwise(F.lit(0).cast(EXACT_SUM_TYPE)),
+        "c_inexact": (fin & exact_decimal(a).isNull()).cast("int"),
+        "c_double": F.when(fin, a).otherwise(F.lit(0.0)),
     }
     contrib = placed.select("position_id", "warehouse", "product", "day",
                             *[F.coalesce(v, F.lit(0)).alias(k) for k, v in parts.items()])
@@ -267,6 +277,7 @@ def daily_closing_stock(amounts: DataFrame, positions: DataFrame) -> DataFrame:
                       F.lit(float("nan")))
                .when(F.col("c_pinf") > 0, F.lit(float("inf")))
                .when(F.col("c_ninf") > 0, F.lit(float("-inf")))
+               .when(F.col("c_inexact") > 0, F.col("c_double"))
                .when(F.col("c_amount") > 0, F.col("c_sum").cast("double")))
     return expanded.select("day", "warehouse", "product", closing.alias("closing_stock"),
                            F.col("c_pos").cast("long").alias("position_count"))
@@ -284,19 +295,23 @@ def daily_stock_movement(changes: DataFrame, positions: DataFrame) -> DataFrame:
     registration.
     """
     c = F.col("change")
-    fin = c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-    per_position = changes.where(fin).withColumn("day", utc_day("event_time")) \
+    sides = {"inflow": F.when(c > 0, c), "outflow": F.when(c < 0, -c)}
+    totals = [f"{side}_{part}" for side in sides for part in ("exact", "inexact", "double")]
+    per_position = changes.where(finite(c)).withColumn("day", utc_day("event_time")) \
         .groupBy("position_id", "day").agg(
-            F.sum(F.when(c > 0, c.try_cast("decimal(38,6)"))).alias("inflow"),
-            F.sum(F.when(c < 0, (-c).try_cast("decimal(38,6)"))).alias("outflow"),
+            *[x for side, v in sides.items() for x in (
+                F.sum(exact_decimal(v)).alias(f"{side}_exact"),
+                F.count(F.when(v.isNotNull() & exact_decimal(v).isNull(), True)).alias(f"{side}_inexact"),
+                F.sum(v).alias(f"{side}_double"))],
             F.count(F.lit(1)).alias("moves"))
     placed = per_position.join(
         first_registrations(positions).select("position_id", "warehouse", "product"),
         "position_id", "inner")
     g = placed.groupBy("day", "warehouse", "product").agg(
-        F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow"),
-        F.sum("moves").alias("moves"))
-    zero = F.lit(0).cast("decimal(38,6)")
-    return g.select("day", "warehouse", "product",
-                    F.coalesce("inflow", zero).cast("double").alias("inflow"),
-                    F.coalesce("outflow", zero).cast("double").alias("outflow"), "moves")
+        *[F.sum(name).alias(name) for name in totals], F.sum("moves").alias("moves"))
+
+    def total(side: str) -> Column:
+        exact = F.coalesce(F.col(f"{side}_exact").cast("double"), F.lit(0.0))
+        return F.when(F.col(f"{side}_inexact") > 0, F.col(f"{side}_double")).otherwise(exact).alias(side)
+
+    return g.select("day", "warehouse", "product", total("inflow"), total("outflow"), "moves")

@@ -64,7 +64,7 @@ def first_depths(messages: DataFrame, reposts: DataFrame, max_rounds: int | None
         candidates = join_salted(edges, frontier, hot, KEYS).select(
             "message_id", F.col("subscriber_id").alias("user_id")).distinct()
         for seen in [compacted] + recent:
-            candidates = candidates.join(seen.hint("shuffle_hash"), KEYS, "left_anti")
+            candidates = candidates.join(seen.hint("merge"), KEYS, "left_anti")
         new = cut_lineage(candidates)
         if new.isEmpty():
             break

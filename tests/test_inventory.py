@@ -172,3 +172,21 @@ def test_daily_stock_movement_from_levels(spark):
     got = rows_of(inv.daily_stock_movement(rdg.amount_changes(a), p))
     assert sorted((str(r[0]), r[3], r[4], r[5]) for r in got) == [
         ("1970-01-01", 3.0, 0.0, 1), ("1970-01-02", 0.0, 5.0, 1)]
+
+
+def test_sums_keep_very_large_and_very_fine_amounts(spark):
+    """Amounts that a decimal can't hold still count, in sums and in means."""
+    positions = spark.createDataFrame(
+        [(1, "W", "P", 0), (2, "W", "P", 0), (3, "W", "Q", 0), (4, "W", "R", 0), (5, "W", "R", 0)], POSITIONS)
+    amounts = spark.createDataFrame(
+        [(1, 2e32, 5), (2, 5.0, 5), (3, 4e-7, 5), (4, 2.0, 5), (5, 3.0, 5)], AMOUNTS)
+    stock = inv.current_stock(inv.current_amounts(amounts, positions)).collect()
+    assert {r["product"]: r.current_stock for r in stock} == {"P": 2e32, "Q": 4e-7, "R": 5.0}
+    stats = inv.warehouse_product_stats(amounts, positions).collect()
+    assert {r["product"]: r.avg_amount for r in stats} == {"P": 1e32, "Q": 0.0, "R": 3.0}
+
+
+def test_rollup_has_an_overall_row_without_readings(spark):
+    rows = inv.warehouse_stats_rollup(spark.createDataFrame([], AMOUNTS),
+                                      spark.createDataFrame([], POSITIONS)).collect()
+    assert [tuple(r) for r in rows] == [("all", None, None, 0, 0, None, None, None)]
