@@ -126,7 +126,7 @@ def train(labelled: DataFrame, clusters: int = 4, rows_per_language: int = 400)
                          np.array(names, object), near)
 
 
-def identify(docs: DataFrame, model: CentroidModel | None, tolerance: float = 6.0) -> DataFrame:
+def identify(docs: DataFrame, model: CentroidModel | None, tolerance: float = 8.0) -> DataFrame:
     """Add ``lang_pred``, ``lang_score`` and ``lang_rejected`` to rows with a ``text``.
 
     A null text or one without a letter is ``und`` with score 0 and rejected,
