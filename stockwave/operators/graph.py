@@ -11,8 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwave.operators.skew import (SALT, is_large, join_salted, prepare_hot_keys, salt_rows,
-                                     skew_join)
+from stockwave.operators.skew import SALT, join_salted, prepare_hot_keys, salt_rows, salted_join
 from stockwave.session import cut_lineage
 
 DAMPING = 0.85
@@ -53,10 +52,7 @@ def pagerank(reposts: DataFrame, iterations: int = 20, checkpoint_every: int = 5
         "src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
     # A user who reposted from very many others is a hot source: salt once.
     hot = prepare_hot_keys(shares, ["src"])
-    if hot is not None:
-        norm = cut_lineage(salt_rows(shares, hot, ["src"]).repartition(n_parts, "src", SALT))
-    else:
-        norm = cut_lineage(shares.repartition(n_parts, "src"))
+    norm = cut_lineage(salt_rows(shares, hot, ["src"]).repartition(n_parts, "src", SALT))
     graph = cut_lineage(
         nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("has_out")),
                    "node", "left")
@@ -116,30 +112,17 @@ def connected_components(reposts: DataFrame) -> DataFrame:
                .distinct())
     # A user linked to very many others is a hot key of the adjacency: salt once.
     hot = prepare_hot_keys(adj_all, ["node"])
-    if hot is not None:
-        adj = cut_lineage(salt_rows(adj_all, hot, ["node"]).repartition(n_parts, "node", SALT))
-    else:
-        adj = cut_lineage(adj_all.repartition(n_parts, "node"))
+    adj = cut_lineage(salt_rows(adj_all, hot, ["node"]).repartition(n_parts, "node", SALT))
     labels = cut_lineage(_nodes(reposts).select("node", F.col("node").alias("label"))
                          .repartition(n_parts, "node"))
-    # A giant component makes its label a hot key of every join on labels.
-    salt_labels = is_large(adj_all)
     while True:
-        if hot is None:
-            pushed = labels.join(adj, "node")
-        else:
-            pushed = join_salted(adj, labels, hot, ["node"])
-        pushed = pushed.select(F.col("nbr").alias("node"), "label")
+        pushed = join_salted(adj, labels, hot, ["node"]).select(F.col("nbr").alias("node"), "label")
         proposed = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
         # Each label's own label; a giant component makes one label hot.
         hop = proposed.select(F.col("label").alias("node")).distinct() \
             .join(proposed.select("node", F.col("label").alias("label2")), "node") \
             .select(F.col("node").alias("label"), "label2")
-        if salt_labels:
-            jumped = skew_join(proposed, hop, ["label"], "left", min_bytes=0)
-        else:
-            jumped = proposed.join(hop, "label", "left")
-        jumped = jumped.select(
+        jumped = salted_join(proposed, hop, ["label"], "left").select(
             "node", F.least("label", F.coalesce("label2", "label")).alias("label"))
         new_labels = cut_lineage(jumped.repartition(n_parts, "node"))
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node") \
@@ -148,8 +131,5 @@ def connected_components(reposts: DataFrame) -> DataFrame:
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    sized = skew_join(labels, sizes, ["label"], min_bytes=0) if salt_labels \
-        else labels.join(sizes, "label")
-    return sized.select(F.col("node").alias("user_id"),
-                                              F.col("label").alias("component_id"),
-                                              "component_size")
+    return salted_join(labels, sizes, ["label"]).select(
+        F.col("node").alias("user_id"), F.col("label").alias("component_id"), "component_size")

@@ -22,7 +22,7 @@ from stockwave.functions.columns import utc_day
 from stockwave.operators.common import (EXACT_SUM_TYPE, amount_partials, combine_partials,
                                         exact_decimal, exact_rounded_mean, exact_sum, finite,
                                         top_per_key)
-from stockwave.operators.skew import skew_join
+from stockwave.session import cut_lineage
 
 HISTORY_COLUMNS = ["position_id", "amount", "recorded_at", "warehouse", "product", "created_at"]
 CURRENT_COLUMNS = ["position_id", "current_amount", "last_recorded_at", "warehouse", "product",
@@ -46,10 +46,10 @@ def position_history(amounts: DataFrame, positions: DataFrame) -> DataFrame:
 
     Inner equi-join on position_id: unregistered readings, null keys and
     positions without readings drop out; time is ignored; repeated rows on
-    either side multiply.  A position holding a large share of the readings
-    is split across tasks (``skew_join``).
+    either side multiply.  Adaptive execution splits a position that holds a
+    large share of the readings across tasks.
     """
-    return skew_join(readings(amounts), registrations(positions), ["position_id"]) \
+    return readings(amounts).join(registrations(positions), "position_id") \
         .select(*HISTORY_COLUMNS)
 
 
@@ -106,7 +106,11 @@ def current_amounts(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     latest reading combined with the first registration, so both sides are
     reduced to one row per position before the join.
     """
-    latest = latest_readings(readings(amounts))
+    return place_latest(latest_readings(readings(amounts)), positions)
+
+
+def place_latest(latest: DataFrame, positions: DataFrame) -> DataFrame:
+    """The rows of ``latest_readings`` with each position's first registration."""
     return latest.join(first_registrations(positions), "position_id", "inner").select(
         "position_id", F.col("amount").alias("current_amount"),
         F.col("recorded_at").alias("last_recorded_at"), "warehouse", "product", "created_at")
@@ -121,19 +125,26 @@ def negative_current_stock(current: DataFrame) -> DataFrame:
 # Statistics per warehouse and product
 # ---------------------------------------------------------------------------
 
-def _history_partials(amounts: DataFrame, positions: DataFrame, extra_keys: list[Column]
-                      ) -> DataFrame:
-    """Reading partials per position (and extra keys) joined to every registration."""
-    per_position = readings(amounts).groupBy("position_id", *extra_keys) \
-        .agg(*amount_partials(F.col("amount")))
-    return per_position.join(registrations(positions), "position_id", "inner")
+def reading_summary(amounts: DataFrame) -> DataFrame:
+    """One row per position with its latest reading (``latest``: amount and
+    recorded_at) and the partials that ``stats_per_group`` combines."""
+    rows = readings(amounts).groupBy("position_id").agg(
+        F.max(reading_rank_key()).alias("k"), *amount_partials(F.col("amount")))
+    latest = F.struct(F.col("k.amount").alias("amount"), F.col("k.time").alias("recorded_at"))
+    return rows.withColumn("latest", latest).drop("k")
 
 
 def warehouse_product_stats(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     """Average (rounded, halves away from zero), maximum and minimum reading per
     warehouse and product over the full position history."""
-    grouped = _history_partials(amounts, positions, []).groupBy("warehouse", "product") \
-        .agg(*combine_partials())
+    return stats_per_group(readings(amounts).groupBy("position_id").agg(*amount_partials(F.col("amount"))),
+                           positions)
+
+
+def stats_per_group(per_position: DataFrame, positions: DataFrame) -> DataFrame:
+    """``warehouse_product_stats`` from the partials of every position."""
+    grouped = per_position.join(registrations(positions), "position_id", "inner") \
+        .groupBy("warehouse", "product").agg(*combine_partials())
     return grouped.select("warehouse", "product", exact_rounded_mean().alias("avg_amount"),
                           "max_amount", "min_amount")
 
@@ -242,7 +253,6 @@ def daily_closing_stock(amounts: DataFrame, positions: DataFrame) -> DataFrame:
         .select("position_id", "day", F.col("k.amount").alias("amount"))
     placed = daily.join(first_registrations(positions).select("position_id", "warehouse", "product"),
                         "position_id", "inner")
-    last_day = placed.select(F.max("day")).scalar()
 
     # Contribution of a closing amount to the group's totals.
     a = F.col("amount")
@@ -265,6 +275,9 @@ def daily_closing_stock(amounts: DataFrame, positions: DataFrame) -> DataFrame:
         *[(F.col(k) - F.coalesce(F.lag(k).over(by_pos), F.lit(0))).alias(k) for k in parts])
     per_day = deltas.groupBy("warehouse", "product", "day").agg(
         *[F.sum(k).alias(k) for k in parts])
+    # One row per group and day, read twice: for the last day and for the totals.
+    per_day = cut_lineage(per_day)
+    last_day = per_day.select(F.max("day")).scalar()
     by_group = Window.partitionBy("warehouse", "product").orderBy("day")
     running = per_day.select(
         "warehouse", "product", "day",

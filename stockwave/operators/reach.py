@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwave.operators.skew import SALT, join_salted, prepare_hot_keys, salt_rows, skew_join
+from stockwave.operators.skew import SALT, join_salted, prepare_hot_keys, salt_rows, without_matches
 from stockwave.session import cut_lineage
 
 KEYS = ["message_id", "user_id"]
@@ -51,10 +51,7 @@ def first_depths(messages: DataFrame, reposts: DataFrame, max_rounds: int | None
     # A source with a huge fan-out is split over salts once; each round then
     # replicates only the frontier rows of hot sources.
     hot = prepare_hot_keys(distinct_edges, KEYS)
-    if hot is not None:
-        edges = cut_lineage(salt_rows(distinct_edges, hot, KEYS).repartition(n, *KEYS, SALT))
-    else:
-        edges = cut_lineage(distinct_edges.repartition(n, *KEYS))
+    edges = cut_lineage(salt_rows(distinct_edges, hot, KEYS).repartition(n, *KEYS, SALT))
     frontier = cut_lineage(roots.repartition(n, *KEYS))
     levels = [frontier]
     compacted, recent = frontier, []
@@ -106,7 +103,7 @@ def unreachable_reposts(reposts: DataFrame, depths: DataFrame) -> DataFrame:
     """Edge rows whose source user is not reached for their message; null
     keys never match, so such rows are always reported."""
     edges = reposts.select("user_id", "subscriber_id", "message_id")
-    return skew_join(edges, depths.select(*KEYS), KEYS, "left_anti") \
+    return without_matches(edges, depths.select(*KEYS), KEYS) \
         .select("user_id", "subscriber_id", "message_id")
 
 
@@ -118,7 +115,7 @@ def cascade_back_edges(reposts: DataFrame, depths: DataFrame) -> DataFrame:
                         F.col("first_depth").alias("subscriber_depth"))
     e = reposts.where(F.col("subscriber_id").isNotNull()).select(
         "user_id", "subscriber_id", "message_id")
-    return skew_join(e, src, KEYS).join(dst, ["message_id", "subscriber_id"], "inner") \
+    return e.join(src, KEYS).join(dst, ["message_id", "subscriber_id"], "inner") \
         .where(F.col("subscriber_depth") <= F.col("user_depth")) \
         .select("user_id", "subscriber_id", "message_id", "user_depth", "subscriber_depth")
 

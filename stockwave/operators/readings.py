@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwave.operators.common import top_per_key
 from stockwave.operators.inventory import position_history, readings, registrations
-from stockwave.operators.skew import skew_join
+from stockwave.operators.skew import without_matches
 
 THIRTY_DAYS = 30 * 86400
 # Buckets that split one position's readings across tasks: by hour of the
@@ -19,11 +19,12 @@ BUCKET_ROWS = 1 << 20
 def orphan_readings(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     """Readings whose position is null or not registered, values unchanged.
 
-    A left anti join keeps null keys (they never match) and repeats.
+    A left anti join keeps repeats.  Both sides are shuffled as they are, so that
+    adaptive execution can split a busy position.
     """
-    known = positions.select("position_id").where(F.col("position_id").isNotNull()).distinct()
-    return skew_join(amounts.select("position_id", "amount", "event_time"), known,
-                     ["position_id"], "left_anti").select("position_id", "amount", "event_time")
+    known = positions.select("position_id").where(F.col("position_id").isNotNull())
+    return without_matches(amounts.select("position_id", "amount", "event_time"), known, ["position_id"]) \
+        .select("position_id", "amount", "event_time")
 
 
 def repeated_readings(amounts: DataFrame) -> DataFrame:
@@ -155,10 +156,9 @@ def location_at_reading(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     """
     regs = registrations(positions)
     rd = readings(amounts).where(F.col("recorded_at").isNotNull()) \
-        .join(regs.select("position_id").distinct(), "position_id", "left_semi")
+        .join(regs.select("position_id"), "position_id", "left_semi")
     moments = rd.select("position_id", "recorded_at").distinct()
-    candidates = skew_join(moments, regs.where(F.col("created_at").isNotNull()),
-                           ["position_id"]).where(F.col("created_at") <= F.col("recorded_at"))
+    candidates = moments.join(regs.where(F.col("created_at").isNotNull()), "position_id").where(F.col("created_at") <= F.col("recorded_at"))
     in_effect = top_per_key(candidates, ["position_id", "recorded_at"],
                             [F.col("created_at").desc(), F.col("warehouse").asc_nulls_last(),
                              F.col("product").asc_nulls_last()])

@@ -1,17 +1,18 @@
-"""Joins that split hot keys across tasks.
-
-A key that holds a large share of one side's rows (one stock position, one
-viral message's author) would put all of those rows into one join task.
-Here such keys are found from a histogram of the big side's keys, their rows
-are spread over several salts by a deterministic hash of the row, and the
-small side's rows for those keys are replicated once per salt.  Joining on
-(keys, salt) then gives exactly the rows of the plain join.
+"""Joins in loops that split hot keys across tasks.
+
+A key that holds a large share of one side's rows (one viral message's author)
+would put all of those rows into one join task.  Where both sides of a join are
+shuffled for it, adaptive execution splits such a partition by itself, and the
+library joins plainly.  It can't do so for frames that are already partitioned,
+as checkpoints and aggregates in loops are.  There, hot keys are found from a
+histogram of the big side's keys, their rows are spread over several salts by a
+deterministic hash of the row, and the small side's rows for those keys are
+replicated once per salt.  Joining on (keys, salt) then gives exactly the rows
+of the plain join.
 
 At most ``P`` keys can each hold more than ``1/P`` of the rows, so the table
 of hot keys has at most ``P`` rows (``P`` = shuffle partitions): a broadcast
-with a proven bound.  Below a size threshold (the planner's estimate of the
-big side; 1 GiB unless the session sets ``stockwave.skewJoin.minBytes``)
-skew cannot hurt and the plain join is used.
+with a proven bound.
 """
 
 from __future__ import annotations
@@ -21,33 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwave.session import cut_lineage
+
 SALT = "__salt"
 SALTS = "__salts"
 COUNT = "__n"
-# Below this estimated size a plain join is used.
-SKEW_MIN_BYTES = 1 << 30
-MIN_BYTES_CONF = "stockwave.skewJoin.minBytes"
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (no job is run)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 1 << 62  # no estimate: assume the input is large
-
-
-def is_large(big: DataFrame, min_bytes: int | None = None) -> bool:
-    """Whether ``big`` is large enough (by the planner's estimate) for hot keys
-    to matter; the threshold is ``min_bytes``, the session setting, or 1 GiB."""
-    return _large(big, min_bytes)
-
-
-def _large(big: DataFrame, min_bytes: int | None) -> bool:
-    if min_bytes is None:
-        configured = big.sparkSession.conf.get(MIN_BYTES_CONF, None)
-        min_bytes = int(configured) if configured is not None else SKEW_MIN_BYTES
-    return estimated_bytes(big) >= min_bytes
 
 
 def key_histogram(big: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,16 +43,10 @@ def hot_keys(histogram: DataFrame, keys: Sequence[str], partitions: int) -> Data
         *keys, F.least(F.ceil(F.col(COUNT) / fair), F.lit(partitions)).cast("int").alias(SALTS))
 
 
-def prepare_hot_keys(big: DataFrame, keys: Sequence[str], histogram: DataFrame | None = None,
-                     min_bytes: int | None = None) -> DataFrame | None:
-    """The hot keys of ``big``, materialised once for use across several joins,
-    or None when ``big`` is too small for skew to matter."""
-    if not _large(big, min_bytes):
-        return None
-    from stockwave.session import cut_lineage
+def prepare_hot_keys(big: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot keys of ``big``, materialised once for use across several joins."""
     partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(hot_keys(histogram if histogram is not None
-                                else key_histogram(big, keys), keys, partitions))
+    return cut_lineage(hot_keys(key_histogram(big, keys), keys, partitions))
 
 
 def salt_rows(big: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,30 +65,25 @@ def replicate_rows(small: DataFrame, hot: DataFrame, keys: Sequence[str]) -> Dat
         SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(SALTS)
 
 
-def skew_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-              histogram: DataFrame | None = None, min_bytes: int | None = None
-              ) -> DataFrame:
+def join_salted(salted_big: DataFrame, small: DataFrame, hot: DataFrame, keys: Sequence[str],
+                how: str = "inner") -> DataFrame:
+    """Join a frame already salted by ``salt_rows`` to ``small``."""
+    keys = list(keys)
+    return salted_big.join(replicate_rows(small, hot, keys), keys + [SALT], how).drop(SALT)
+
+
+def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``big.join(small, keys, how)`` with hot keys of ``big`` split across
     tasks.  ``how`` is one that keeps big-side rows apart: inner, left,
-    left_semi or left_anti.  ``histogram`` may supply precomputed key counts
-    (key columns and ``__n``)."""
-    keys = list(keys)
-    if not _large(big, min_bytes):
-        return big.join(small, keys, how)
-    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(histogram if histogram is not None else key_histogram(big, keys), keys,
-                   partitions)
+    left_semi or left_anti."""
+    hot = prepare_hot_keys(big, keys)
     return join_salted(salt_rows(big, hot, keys), small, hot, keys, how)
 
 
-def join_salted(salted_big: DataFrame, small: DataFrame, hot: DataFrame | None,
-                keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a frame already salted by ``salt_rows`` (or, with ``hot`` None, a
-    plain frame) to ``small``."""
-    keys = list(keys)
-    if hot is None:
-        # Small side first for inner joins: it measured faster on
-        # checkpointed, co-partitioned inputs.
-        return small.join(salted_big, keys, how) if how == "inner" else \
-            salted_big.join(small, keys, how)
-    return salted_big.join(replicate_rows(small, hot, keys), keys + [SALT], how).drop(SALT)
+def without_matches(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``big`` without a partner in ``small``.  Rows with a null key
+    never have one and skip the join, where they would all meet in one task."""
+    keyed = F.lit(True)
+    for key in keys:
+        keyed = keyed & F.col(key).isNotNull()
+    return big.where(keyed).join(small, list(keys), "left_anti").unionByName(big.where(~keyed))

@@ -91,6 +91,10 @@ def reciprocal_reposts(spark: SparkSession, folder: str) -> DataFrame:
     return social.reciprocal_reposts(read_table(spark, folder, "reposts"))
 
 
+def spreader_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return social.spreader_retention(read_table(spark, folder, "repost_log"))
+
+
 def cascade_first_depth(spark: SparkSession, folder: str) -> DataFrame:
     return reach.first_depths(*_social(spark, folder))
 
@@ -265,3 +269,11 @@ WITH d AS (SELECT subscriber_id AS a, user_id AS b, count(*) AS n FROM reposts
 SELECT x.a AS user_a, x.b AS user_b, x.n AS a_from_b, y.n AS b_from_a
 FROM d x JOIN d y ON x.a = y.b AND x.b = y.a WHERE x.a < x.b
 """
+
+SPREADER_RETENTION_SQL = """
+SELECT user_id, count(*) AS messages, count(*) FILTER (WHERE times >= 2) AS messages_again,
+       count(*) FILTER (WHERE times >= 2) / count(*) AS retention
+FROM (SELECT subscriber_id AS user_id, message_id, count(DISTINCT event_time) AS times FROM repost_log
+      WHERE subscriber_id IS NOT NULL AND message_id IS NOT NULL GROUP BY 1, 2) t
+GROUP BY user_id
+"""

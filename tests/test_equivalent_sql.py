@@ -9,7 +9,8 @@ from stockwave.plans import inventory_reports as ir
 from stockwave.plans import landing_reports as lr
 from tests.helpers import bag, rows_of
 
-TABLES = ("positions", "amounts", "messages", "message_texts", "users", "reposts", "landing_lines")
+TABLES = ("positions", "amounts", "messages", "message_texts", "users", "reposts", "landing_lines",
+          "repost_log")
 
 
 def _pairs():

@@ -14,10 +14,10 @@ def _data(spark):
     return big, small
 
 
-def test_skew_join_equals_plain_join(spark):
+def test_salted_join_equals_plain_join(spark):
     big, small = _data(spark)
     for how in ("inner", "left", "left_semi", "left_anti"):
-        got = skew.skew_join(big, small, ["k"], how, min_bytes=0)
+        got = skew.salted_join(big, small, ["k"], how)
         assert bag(rows_of(got.select(*big.join(small, ["k"], how).columns))) == bag(
             rows_of(big.join(small, ["k"], how))), how
 
@@ -31,48 +31,32 @@ def test_hot_key_is_spread_over_salts(spark):
     assert salted.where("k <> 1").select(F.max(skew.SALT)).first()[0] == 0
 
 
-def test_operators_give_the_same_rows_when_salted(spark, small_dir):
-    from stockwave.operators import cascade as cas
-    from stockwave.operators import inventory as inv
-    from stockwave.operators import reach
-    from stockwave.operators import readings as rdg
-    from stockwave.sources.tables import read_table
-    a, p = read_table(spark, small_dir, "amounts"), read_table(spark, small_dir, "positions")
-    m, r = read_table(spark, small_dir, "messages"), read_table(spark, small_dir, "reposts")
-    ops = [lambda: inv.position_history(a, p), lambda: rdg.orphan_readings(a, p),
-           lambda: rdg.location_at_reading(a, p), lambda: cas.next_wave(m, r),
-           lambda: cas.cascade_waves(m, r, 3), lambda: reach.first_depths(m, r),
-           lambda: reach.unreachable_reposts(r, reach.first_depths(m, r)),
-           lambda: reach.cascade_back_edges(r, reach.first_depths(m, r))]
-    plain = [bag(rows_of(op())) for op in ops]
-    spark.conf.set(skew.MIN_BYTES_CONF, "0")
-    try:
-        salted = [bag(rows_of(op())) for op in ops]
-        plan = inv.position_history(a, p)._jdf.queryExecution().optimizedPlan().toString()
-        assert skew.SALT in plan
-    finally:
-        spark.conf.unset(skew.MIN_BYTES_CONF)
-    assert salted == plain
+def test_rows_without_matches_keep_null_keys(spark):
+    big, small = _data(spark)
+    got = rows_of(skew.without_matches(big, small, ["k"]))
+    assert bag(got) == bag(rows_of(big.join(small, ["k"], "left_anti"))) and (None, 1) in got
 
 
-def test_graph_algorithms_give_the_same_rows_when_salted(spark, small_dir):
-    from stockwave.operators import graph
+def test_loops_give_the_same_rows_with_and_without_hot_keys(spark, small_dir):
+    from stockwave.operators import cascade as cas
+    from stockwave.operators import graph, reach
     from stockwave.sources.tables import read_table
-    r = read_table(spark, small_dir, "reposts")
-    plain_c = bag(rows_of(graph.connected_components(r)))
-    plain_p = dict(rows_of(graph.pagerank(r, iterations=5)))
-    spark.conf.set(skew.MIN_BYTES_CONF, "0")
+    m, r = read_table(spark, small_dir, "messages"), read_table(spark, small_dir, "reposts")
+    author = m.where("user_id is not null and message_id is not null").orderBy("message_id").first()
+    fans = spark.range(10 ** 9, 10 ** 9 + 1000).withColumnRenamed("id", "subscriber_id")  # made up: a hot author
+    r = r.unionByName(fans.select(F.lit(author.user_id).alias("user_id"), "subscriber_id",
+                                  F.lit(author.message_id).alias("message_id")))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
     try:
-        salted_c = bag(rows_of(graph.connected_components(r)))
-        salted_p = dict(rows_of(graph.pagerank(r, iterations=5)))
+        for n in ("1", "16"):  # no key holds more than all rows, but some hold a sixteenth
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            assert skew.prepare_hot_keys(r, cas.KEYS).isEmpty() == (n == "1")
+            found.append(([bag(rows_of(x)) for x in (
+                cas.cascade_waves(m, r, 3), reach.first_depths(m, r), graph.connected_components(r))],
+                dict(rows_of(graph.pagerank(r, iterations=5)))))
     finally:
-        spark.conf.unset(skew.MIN_BYTES_CONF)
-    assert salted_c == plain_c
-    assert salted_p.keys() == plain_p.keys()
-    assert max(abs(salted_p[u] - plain_p[u]) for u in plain_p) < 1e-12
-
-
-def test_size_estimate_comes_from_the_plan(spark, small_dir):
-    from stockwave.sources.tables import read_table
-    size = skew.estimated_bytes(read_table(spark, small_dir, "amounts"))
-    assert 0 < size < 10 * 1024 * 1024
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    (rows, ranks), (other_rows, other_ranks) = found
+    assert rows == other_rows and ranks.keys() == other_ranks.keys()
+    assert max(abs(ranks[u] - other_ranks[u]) for u in ranks) < 1e-12
