@@ -3,7 +3,9 @@
 A text is a vector of hashed letter n-grams, weighted by TF-IDF and of length
 one.  Every language has a few centroids, found by k-means on the sphere, and a
 text gets the language of the centroid with the largest cosine.  Texts that lie
-much farther from all centroids than training texts of their length are rejected.
+farther from all centroids than nearly all known texts of their length are
+rejected.  The limits come from pieces of training texts, cut to every length and
+compared with centroids that were fitted without them.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from stockwave.llm.samples import balanced_sample
 DIMENSIONS = 8192
 PIECE_CHARS = 500_000
 UNKNOWN = "und"
+# A limit is this part of the cosine that all but LOW_SHARE of known pieces reach.
+LOW_SHARE, SLACK = 0.005, 0.8
+PIECES_PER_LIMIT = 200
 
 
 def _letters() -> np.ndarray:
@@ -59,15 +64,15 @@ def gram_counts(text: str | None) -> np.ndarray:
 
 @dataclass
 class CentroidModel:
-    """Centroids as rows, with their languages.  ``near`` holds, for texts of up to
-    2, 4, 8, ... grams, the mean and deviation of training texts' best cosines."""
+    """Centroids as rows, with their languages.  ``limits`` holds, for texts of up to
+    2, 4, 8, ... grams, the cosine below which they are rejected."""
 
     weights: np.ndarray
     centroids: np.ndarray
     languages: np.ndarray
-    near: np.ndarray
+    limits: np.ndarray
 
-    def predict(self, counts: np.ndarray, tolerance: float) -> tuple[np.ndarray, ...]:
+    def predict(self, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Language, score from 0 to 1, cosine, and whether the text is rejected."""
         size = counts.sum(axis=1)
         cosine = unit(np.log1p(counts) * self.weights) @ self.centroids.T
@@ -75,8 +80,7 @@ class CentroidModel:
         best = np.stack([cosine[:, self.languages == x].max(axis=1) for x in names], axis=1)
         odds = np.exp(20 * (best - best.max(axis=1, keepdims=True)))
         top, at = best.max(axis=1), best.argmax(axis=1)
-        mean, deviation = self.near[length_class(size)].T
-        rejected = (size == 0) | (top < mean - tolerance * deviation)
+        rejected = (size == 0) | (top < self.limits[length_class(size)])
         return names[at], odds.max(axis=1) / odds.sum(axis=1), top, rejected
 
 
@@ -88,6 +92,65 @@ def length_class(size: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(np.maximum(size, 1)).astype(int), 15)
 
 
+def _centroids(vectors: np.ndarray, languages: np.ndarray, clusters: int) -> tuple[np.ndarray, list[str]]:
+    centroids, names = [], []
+    for name in sorted(set(languages)):
+        own = vectors[languages == name]
+        # The first centre is the mean; each next one the text farthest from all before.
+        centres = unit(own.mean(axis=0, keepdims=True))
+        while len(centres) < min(clusters, len(own)):
+            centres = np.vstack([centres, own[(own @ centres.T).max(axis=1).argmin()]])
+        for _ in range(10):
+            nearest = (own @ centres.T).argmax(axis=1)
+            centres = unit(np.stack([own[nearest == i].sum(axis=0) if (nearest == i).any() else c
+                                     for i, c in enumerate(centres)]))
+        centroids.append(centres)
+        names += [name] * len(centres)
+    return np.vstack(centroids).astype(np.float32), names
+
+
+def _pieces(text: str, turn: int) -> Iterator[str]:
+    """The text, and a piece of 1, 2, 4, ... characters from its start or its middle."""
+    yield text
+    start = len(text) // 2 * (turn % 2)
+    length = 1
+    while start + length < len(text):
+        yield text[start:start + length]
+        length *= 2
+
+
+def _limits(texts: list[str], vectors: np.ndarray, languages: np.ndarray, weights: np.ndarray,
+            clusters: int) -> np.ndarray:
+    """Per length class, the cosine below which a text is like no known language.
+
+    Each half of a language's texts is compared with centroids of the other half.
+    Classes with few pieces take in those of their neighbours.
+    """
+    half = np.zeros(len(texts), int)
+    for name in set(languages):
+        half[languages == name] = np.arange((languages == name).sum()) % 2
+    cosines, classes = [np.zeros(0)], [np.zeros(0, int)]
+    for held_out in (0, 1):
+        fitted = half != held_out
+        if not fitted.any():
+            continue
+        centres, names = _centroids(vectors[fitted], languages[fitted], clusters)
+        pieces = [p for i in np.flatnonzero(~fitted & np.isin(languages.astype(str), names))
+                  for p in _pieces(texts[i], i // 2)]
+        for lo in range(0, len(pieces), 128):
+            counts = np.stack([gram_counts(p) for p in pieces[lo:lo + 128]])
+            counts = counts[counts.any(axis=1)]
+            cosines.append((unit(np.log1p(counts) * weights) @ centres.T).max(axis=1))
+            classes.append(length_class(counts.sum(axis=1)))
+    cosine, group = np.concatenate(cosines), np.concatenate(classes)
+    limits = np.zeros(16)
+    for i in range(16 if len(cosine) else 0):
+        distance = np.abs(group - i)
+        reach = np.sort(distance)[min(PIECES_PER_LIMIT, len(distance)) - 1]
+        limits[i] = SLACK * np.quantile(cosine[distance <= reach], LOW_SHARE)
+    return limits
+
+
 def train(labelled: DataFrame, clusters: int = 4, rows_per_language: int = 400) -> CentroidModel | None:
     """Fit centroids to about ``rows_per_language`` rows of each language.
 
@@ -97,42 +160,27 @@ def train(labelled: DataFrame, clusters: int = 4, rows_per_language: int = 400)
     vectors = np.zeros((len(rows), DIMENSIONS), np.float32)
     for i, row in enumerate(rows):
         vectors[i] = gram_counts(row.text)
-    sizes, languages = vectors.sum(axis=1), np.array([r.lang for r in rows], object)
-    vectors, languages, sizes = vectors[sizes > 0], languages[sizes > 0], sizes[sizes > 0]
+    found = vectors.any(axis=1)
+    texts = [r.text for r, f in zip(rows, found) if f]
+    vectors, languages = vectors[found], np.array([r.lang for r in rows], object)[found]
     if not len(vectors):
         return None
     weights = np.log((1 + len(vectors)) / (1 + np.count_nonzero(vectors, axis=0))).astype(np.float32) + 1
     np.log1p(vectors, out=vectors)
     vectors *= weights
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    centroids, names = [], []
-    for name in sorted(set(languages)):
-        own = vectors[languages == name]
-        # The first centre is the mean; each next one the text farthest from all before.
-        centres = unit(own.mean(axis=0, keepdims=True))
-        while len(centres) < min(clusters, len(own)):
-            centres = np.vstack([centres, own[(own @ centres.T).max(axis=1).argmin()]])
-        for _ in range(10):
-            nearest = (own @ centres.T).argmax(axis=1)
-            centres = unit(np.stack([own[nearest == i].sum(axis=0) if (nearest == i).any() else c
-                                     for i, c in enumerate(centres)]))
-        centroids.append(centres)
-        names += [name] * len(centres)
-    centres = np.vstack(centroids)
-    best, group = (vectors @ centres.T).max(axis=1), length_class(sizes)
-    near = np.array([[best[group == i].mean(), max(best[group == i].std(), 0.02)]
-                     if (group == i).sum() >= 5 else [0.0, 0.0] for i in range(16)])
-    return CentroidModel(weights, centres.astype(np.float32),
-                         np.array(names, object), near)
+    centres, names = _centroids(vectors, languages, clusters)
+    return CentroidModel(weights, centres, np.array(names, object),
+                         _limits(texts, vectors, languages, weights, clusters))
 
 
-def identify(docs: DataFrame, model: CentroidModel | None, tolerance: float = 8.0) -> DataFrame:
+def identify(docs: DataFrame, model: CentroidModel | None) -> DataFrame:
     """Add ``lang_pred``, ``lang_score`` and ``lang_rejected`` to rows with a ``text``.
 
     A null text or one without a letter is ``und`` with score 0 and rejected,
     and so is every text if there is no model.  Other texts are rejected when
-    their cosine lies ``tolerance`` deviations below that of training texts of
-    their length; they keep their nearest language.
+    their cosine lies below the model's limit for their length; they keep their
+    nearest language.
     """
     added = {"lang_pred": "string", "lang_score": "double", "lang_rejected": "boolean"}
     kept = [c for c in docs.columns if c not in added]
@@ -148,7 +196,7 @@ def identify(docs: DataFrame, model: CentroidModel | None, tolerance: float = 8.
                 score, rejected = np.zeros(len(texts)), ~found
                 if model is not None and found.any():
                     counts = np.stack([gram_counts(t) for t, f in zip(texts, found) if f])
-                    names[found], score[found], _, rejected[found] = model.predict(counts, tolerance)
+                    names[found], score[found], _, rejected[found] = model.predict(counts)
                 else:
                     rejected[:] = True
                 yield pa.RecordBatch.from_arrays(

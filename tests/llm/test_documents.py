@@ -143,6 +143,25 @@ def test_language_and_quality_learn_from_labels(spark):
     assert len(scores) == 200 and all(0 <= r.score <= 1 for r in scores)
 
 
+def test_short_texts_in_unknown_scripts_are_rejected(spark):
+    # All texts are made up: random syllables for two known languages and two unknown scripts.
+    pick = random.Random(6)
+    known = {"xx": "the an of ing ter ou sh ck ly", "yy": "que ão lh nh es ar ção ido um"}
+    unknown = ["ка ро ст ни ть ло ве", "κα το σι μη ρα νε λο"]
+
+    def text(syllables, n):
+        return " ".join("".join(pick.choices(syllables.split(), k=pick.randint(1, 4))) for _ in range(n))
+
+    rows = [(i, text(known[lang], pick.choice([2, 10, 40, 200, 900])), lang) for i in range(300) for lang in known]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    odd = spark.createDataFrame([(1000 + n, text(x, n), None) for x in unknown for n in (5, 10, 40, 150, 600)],
+                                docs.schema)
+    model = language.train(docs.where("doc_id < 200"))
+    found = language.identify(docs.where("doc_id >= 200").unionByName(odd), model).collect()
+    assert all(r.lang_rejected for r in found if r.lang is None)
+    assert not any(r.lang_rejected for r in found if r.lang)
+
+
 def test_empty_tables(none, spark):
     assert near_duplicates(none).count() == 0
     assert repeated_spans(none).count() == 0
