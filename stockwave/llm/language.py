@@ -154,9 +154,10 @@ def _limits(texts: list[str], vectors: np.ndarray, languages: np.ndarray, weight
 def train(labelled: DataFrame, clusters: int = 4, rows_per_language: int = 400) -> CentroidModel | None:
     """Fit centroids to about ``rows_per_language`` rows of each language.
 
-    ``labelled`` has ``text`` and ``lang``.  Null without labelled letters.
+    ``labelled`` has ``text`` and ``lang``, and ``doc_id`` if rows have one.  Null
+    without labelled letters.
     """
-    rows = balanced_sample(labelled.select("text", "lang"), "lang", rows_per_language).collect()
+    rows = balanced_sample(labelled, "lang", rows_per_language).select("text", "lang").collect()
     vectors = np.zeros((len(rows), DIMENSIONS), np.float32)
     for i, row in enumerate(rows):
         vectors[i] = gram_counts(row.text)

@@ -94,11 +94,14 @@ def fit(x: np.ndarray, y: np.ndarray, rank: int = 8, passes: int = 30, rate: flo
 def train(labelled: DataFrame, rows_per_label: int = 2500) -> FactorisationMachine | None:
     """Fit a machine to about ``rows_per_label`` rows of each ``quality``.
 
-    ``labelled`` has ``text``, ``n_chars`` and ``quality`` (0 or 1).  The bias is
-    shifted so that scores follow the labels' shares in all rows, not in the
-    sample.  Null if either label is missing.
+    ``labelled`` has ``text``, ``n_chars`` and ``quality`` (0 or 1), and ``doc_id``
+    if rows have one.  A null text counts as an empty one.  The bias is shifted so
+    that scores follow the labels' shares in all rows, not in the sample.  Null if
+    either label is missing.
     """
-    labelled = labelled.select("text", F.col("n_chars").cast("double"), "quality")
+    labelled = labelled.select(*[c for c in labelled.columns if c == "doc_id"],
+                               F.coalesce("text", F.lit("")).alias("text"),
+                               F.col("n_chars").cast("double"), "quality")
     shares = dict(labelled.where("quality is not null").groupBy("quality").count().collect())
     rows = balanced_sample(labelled, "quality", rows_per_label).toArrow().combine_chunks()
     y = np.array(rows.column("quality").to_pylist(), np.float32)

@@ -12,6 +12,7 @@ from stockwave.llm.decontamination import benchmark_matches
 from stockwave.llm.near_dedup import near_duplicates
 from stockwave.llm.packing import pack
 from stockwave.llm.repeats import repeated_spans, without_spans
+from stockwave.llm.samples import balanced_sample
 from stockwave.llm.sharding import shard_by_size
 
 DOCS = "doc_id long, text string, source string, n_chars long, component long"
@@ -162,6 +163,13 @@ def test_short_texts_in_unknown_scripts_are_rejected(spark):
     assert not any(r.lang_rejected for r in found if r.lang)
 
 
+def test_samples_are_bounded_with_null_texts_and_copies(spark):
+    docs = spark.range(20000).selectExpr("id doc_id", "if(id % 2 = 0, null, 'one text') text", "'xx' lang")
+    for table in (docs, docs.drop("doc_id")):
+        chosen = balanced_sample(table, "lang", 400).collect()
+        assert 300 < len(chosen) < 500 and all(r.text for r in chosen)
+
+
 def test_empty_tables(none, spark):
     assert near_duplicates(none).count() == 0
     assert repeated_spans(none).count() == 0
