@@ -30,9 +30,9 @@ from stockwave.llm.tables import saved
 
 BINS = 512
 BANDS, BAND_BINS = 32, 4  # at a similarity of 0.8, one pair in 20 million shares no band
-# The share of equal bins has a standard deviation of 0.018 at a similarity of
-# 0.8; pairs that lie 3.5 of them below the wanted similarity are not confirmed.
-MARGIN = 0.062
+# The share of equal bins has a standard deviation of up to 0.023 at a similarity of
+# 0.8; pairs that lie six of them below the wanted similarity are not confirmed.
+MARGIN = 0.14
 STRAY_BLOCK, MEMBER_BLOCK = 500, 5000
 SET_BITS = 48  # of a shingle's hash; the rest of a sort key holds the row
 VALUE_BITS = U64(SET_BITS - 9)  # 512 bins take nine bits
@@ -154,7 +154,7 @@ def _stray_pairs(entries: DataFrame, signatures: DataFrame, percent: int) -> Dat
     """Pairs inside buckets that their stars left in several components.
 
     ``entries`` has a row for each member of a bucket: band, key, member,
-    component.  Strays are the members outside the component of the
+    component; ``signatures`` has each member's band keys and signature.  Strays are the members outside the component of the
     bucket's smallest member.  They meet all members of their bucket in blocks,
     and leave the pairs in different components with enough equal bins, each
     from the first bucket that both share.
@@ -175,11 +175,11 @@ def _stray_pairs(entries: DataFrame, signatures: DataFrame, percent: int) -> Dat
     all_strays = F.explode(F.sequence(F.lit(0).cast("long"), F.col("stray_blocks") - 1))
     members = open_entries.select(
         *bucket, F.pmod(spread, "blocks").alias("block"), all_strays.alias("stray_block"),
-        F.lit(1).alias("role"), "member", "component", "signature",
+        F.lit(1).alias("role"), "member", "component", "bands", "signature",
         (F.col("component") != F.col("main")).alias("stray"))
     sought = open_entries.where("component != main").select(
         *bucket, all_blocks.alias("block"), F.pmod(spread, "stray_blocks").alias("stray_block"),
-        F.lit(0).alias("role"), "member", "component", "signature", F.lit(True).alias("stray"))
+        F.lit(0).alias("role"), "member", "component", "bands", "signature", F.lit(True).alias("stray"))
     least = (percent / 100 - MARGIN) * BINS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,19 +191,19 @@ def _stray_pairs(entries: DataFrame, signatures: DataFrame, percent: int) -> Dat
             stray = batch.column("stray").to_numpy(zero_copy_only=False)
             signs = np.frombuffer(b"".join(batch.column("signature").to_pylist()),
                                   np.uint8).reshape(-1, BINS)
+            keys = batch.column("bands").flatten().to_numpy().reshape(-1, BANDS)
             cuts = np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1
             left, right = [], []
             for lo, hi in zip(np.append(0, cuts), np.append(cuts, len(ids))):
                 if held_cell is None or (cells[lo] != held_cell).any():
                     held_cell, held = cells[lo], []
                 middle = lo + int(np.searchsorted(roles[lo:hi], 1))
-                held += [(ids[i], groups[i], signs[i]) for i in range(lo, middle)]
-                for own, group, sign in held:
-                    equal = signs[middle:hi] == sign
-                    near = ((equal.sum(axis=1) >= least) & (groups[middle:hi] != group)
+                held += [(ids[i], groups[i], signs[i], keys[i]) for i in range(lo, middle)]
+                for own, group, sign, key in held:
+                    near = (((signs[middle:hi] == sign).sum(axis=1) >= least) & (groups[middle:hi] != group)
                             & (~stray[middle:hi] | (ids[middle:hi] > own)))
-                    bands = equal[near, :BANDS * BAND_BINS].reshape(-1, BANDS, BAND_BINS).all(axis=2)
-                    found = ids[middle:hi][near][bands.argmax(axis=1) == cells[lo, 0]]
+                    first = (keys[middle:hi][near] == key).argmax(axis=1)
+                    found = ids[middle:hi][near][first == cells[lo, 0]]
                     left.append(np.full(len(found), own))
                     right.append(found)
             if left:
@@ -252,7 +252,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     strays = saved(_stray_pairs(
         shared.drop("centre").join(label(links).select("member", "component"), "member"),
-        classes.select("member", "signature"), percent), "strays")
+        classes.select("member", "bands", "signature"), percent), "strays")
     more = saved(_confirm(strays, texts, width, percent), "more-links")
     labelled = label(links.unionByName(more)).select(*same, "component")
     found = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

@@ -5,11 +5,13 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from stockwave.llm import language, quality
 from stockwave.llm.decontamination import benchmark_matches
-from stockwave.llm.near_dedup import near_duplicates
+from stockwave.llm.near_dedup import (
+    BANDS, BINS, MARGIN, SET_BITS, _stray_pairs, near_duplicates, signatures)
 from stockwave.llm.packing import pack
 from stockwave.llm.repeats import repeated_spans, without_spans
 from stockwave.llm.samples import balanced_sample
@@ -170,6 +172,26 @@ def test_samples_are_bounded_with_null_texts_and_copies(spark):
         assert 300 < len(chosen) < 500 and all(r.text for r in chosen)
 
 
+def test_stray_pairs_survive_a_band_that_agrees_in_low_bytes_only(spark):
+    # Members 2 and 3 share band 1; their bins of band 0 differ only above the lowest byte.
+    keys = {i: [100 * i + b for b in range(BANDS)] for i in (1, 2, 3)}
+    for i in keys:
+        keys[i][1] = 7
+    entries = spark.createDataFrame([(1, 7, i, i) for i in keys], "band int, key long, member long, component long")
+    signs = {1: bytes(BINS), 2: bytes([5] * BINS), 3: bytes([5] * BINS)}
+    sketches = spark.createDataFrame([(i, keys[i], bytearray(signs[i])) for i in keys],
+                                     "member long, bands array<long>, signature binary")
+    assert [tuple(r) for r in _stray_pairs(entries, sketches, 80).collect()] == [(2, 3)]
+
+
+def test_similar_sets_stay_within_the_margin():
+    pick, size, pairs = np.random.default_rng(8), 10, 2000
+    unions = pick.integers(0, 1 << SET_BITS, (pairs, size), dtype=np.uint64)
+    sets = np.sort(np.stack([unions[:, 1:], unions[:, :-1]], axis=1), axis=2)
+    found = signatures(np.repeat(np.arange(2 * pairs), size - 1), sets.ravel(), 2 * pairs).astype(np.uint8)
+    assert (found[::2] == found[1::2]).mean(axis=1).min() >= 0.8 - MARGIN
+
+
 def test_empty_tables(none, spark):
     assert near_duplicates(none).count() == 0
     assert repeated_spans(none).count() == 0
