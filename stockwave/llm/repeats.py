@@ -1,16 +1,15 @@
 """Byte strings that repeat anywhere in a corpus.
 
-Every string of ``width`` bytes that starts at more than one place is found
-exactly, without sorting the suffix at every byte.  Of each such string the
-anchor, the least of its shorter grams by hash, is the same wherever the string
-stands, so only suffixes at anchors are sampled: about one in 150 bytes.
-They are ordered by their leading gram, and anchors that share it are compared:
+Every string of ``width`` bytes that starts at more than one place is found by
+comparing 64-bit hashes; no suffixes are sorted.  The anchor of a string, the
+least of its shorter grams by hash, is the same wherever the string stands, so
+only places with the same gram at their anchor need to be compared:
 
 1. Anchors whose whole surroundings recur are repeated as a whole, as inside
    copies; a grouping finds them.
 2. The others lie near the ends of repeated passages.  One anchor of each kind
-   of surroundings is ordered by its gram, and the strings around those with
-   the same gram are sorted and compared with their neighbours.
+   of surroundings is grouped by its gram, and the strings around those with
+   the same gram are compared by their hashes.
 
 A text of any length is read in pieces that overlap, and a gram with very many
 surroundings is dealt to several groups, each with some of the strings' starts.
