@@ -15,7 +15,9 @@ from stockwave.llm.near_dedup import near_duplicates
 from stockwave.llm.neighbours import nearest_neighbours
 from stockwave.llm.packing import pack
 from stockwave.llm.repeats import repeated_spans, without_spans
+from stockwave.llm.secret_ledger import RULES, scan_versions
 from stockwave.llm.sharding import shard_by_size
+from stockwave.session import scratch_path
 from stockwave.sources.tables import read_table
 
 SHARD_BYTES = 128 << 20
@@ -91,3 +93,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(read_table(spark, folder, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in the text of each document, from a ledger that starts empty."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = scan_versions(docs, ["doc_id"], scratch_path(spark, "secret-ledger"))
+    base = [r.kind for r in RULES[:3]]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    return found.select(
+        "doc_id", *[F.size(F.filter("findings", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in base],
+        F.sha2(listed(F.filter("findings", lambda x: x["kind"].isin(base))), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"))
