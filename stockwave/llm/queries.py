@@ -101,11 +101,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = scan_versions(docs, ["doc_id"], scratch_path(spark, "secret-ledger"))
     base = [r.kind for r in RULES[:3]]
 
+    def of(*kinds: str) -> Column:
+        return F.filter("findings", lambda x: x["kind"].isin(*kinds))
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
-    return found.select(
-        "doc_id", *[F.size(F.filter("findings", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
-                    for kind in base],
-        F.sha2(listed(F.filter("findings", lambda x: x["kind"].isin(base))), 256).alias("base_sha256"),
-        listed(F.col("findings")).alias("spans"))
+    return found.select("doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+                        F.sha2(listed(of(*base)), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))

@@ -1,8 +1,10 @@
 """The secret scan and its ledger.  All credentials here are made up for the tests."""
 
+import hashlib
 import re
 from dataclasses import replace
 
+from stockwave.llm.queries import document_secrets
 from stockwave.llm.secret_ledger import RULES, scan_versions
 
 SCHEMA = "path string, version int, text string, findings int"
@@ -55,3 +57,21 @@ def test_matches_are_leftmost_and_whole(spark, scratch):
         wanted += [("hex", *m.span()) for m in re.finditer("[0-9a-f]{24,}", text)]
         assert found[i] == sorted(wanted, key=lambda x: (x[1], ["assign", "access", "hex"].index(x[0])))
     assert found[3] == []
+
+
+def test_secrets_of_a_folder_of_documents(spark, scratch):
+    docs = [(i, text) for i, (_, _, text, _) in enumerate(FIRST * 2)] + [(20, f"{KEY}\ntoken: {'0a' * 20}")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in document_secrets(spark, scratch).collect()}
+    assert len(found) == len(docs)
+    total = 0
+    for doc_id, text in docs:
+        spans = []
+        for place, rule in enumerate(RULES[:3]):
+            hits = [m for m in re.finditer(rule.pattern, text or "", re.A) if len(m[rule.group]) >= rule.least]
+            spans += [(m.start(), place, f"{rule.kind}:{m.start()}:{m.end()}") for m in hits]
+            assert found[doc_id][f"n_{rule.kind}"] == len(hits)
+        total += len(spans)
+        listed = ",".join(s for _, _, s in sorted(spans))
+        assert found[doc_id].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+    assert total > 0
