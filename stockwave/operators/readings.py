@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwave.operators.common import top_per_key
+from stockwave.operators.common import finite, top_per_key
 from stockwave.operators.inventory import position_history, readings, registrations
+from stockwave.operators.running import exact_medians
 from stockwave.operators.skew import without_matches
+from stockwave.session import stored
 
 THIRTY_DAYS = 30 * 86400
 # Buckets that split one position's readings across tasks: by hour of the
@@ -225,3 +227,23 @@ def merge_registration_history(history: DataFrame, new_registrations: DataFrame)
         "position_id", "warehouse", "product", F.col("valid_from").alias("event_time"))
     rebuilt = registration_history(old_rows.unionByName(new))
     return kept.unionByName(rebuilt)
+
+
+def suspect_readings(amounts: DataFrame, limit: float = 3.5) -> DataFrame:
+    """Readings far from what their position usually holds.
+
+    ``usual_amount`` is the median of the position's amounts and ``spread`` the median
+    distance from it.  A reading is suspect if 0.6745 times its distance is more than
+    ``limit`` spreads: 0.6745 makes the spread comparable to a standard deviation.
+    Both medians are exact.  Readings without a position or a finite amount take no part.
+    """
+    sound = amounts.where(F.col("position_id").isNotNull() & finite(F.col("amount"))).select(
+        "position_id", "event_time", "amount")
+    counted = stored(sound.groupBy("position_id", "amount").agg(F.count(F.lit(1)).alias("n")), "amount-counts")
+    usual = stored(exact_medians(counted, "position_id", "amount", "usual_amount"), "usual-amounts")
+    distance = F.abs(F.col("amount") - F.col("usual_amount"))
+    distances = counted.join(usual, "position_id").groupBy("position_id", distance.alias("distance")).agg(
+        F.sum("n").alias("n"))
+    spreads = exact_medians(distances, "position_id", "distance", "spread")
+    return sound.join(usual.join(spreads, "position_id"), "position_id").where(
+        0.6745 * distance > limit * F.col("spread")).select("position_id", "event_time", "amount", "usual_amount", "spread")

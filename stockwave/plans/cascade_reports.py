@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwave.operators import cascade as cas
-from stockwave.operators import graph, reach, sketches, social
+from stockwave.operators import coverage, graph, reach, sketches, social
+from stockwave.plans import jobs
+from stockwave.session import scratch_path
 from stockwave.sources.tables import read_table
 
 WAVE_DEPTH = 3          # depth the wave reports trace to
 COMPACT_DEPTH = 6       # depth of the compact (walk-counted) waves
 SPREADER_DEPTH = 2      # deepest wave a spreader ranking looks at
 TOP_K = 40              # rows in the spreader and influence rankings
+SEEDS = 40              # users chosen for a campaign
 
 
 def _social(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -134,6 +137,22 @@ def heavy_spreaders_approx(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_spreaders(read_table(spark, folder, "reposts"))
 
 
+def follow_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return social.follow_suggestions(read_table(spark, folder, "reposts"))
+
+
+def campaign_seeds_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The users who together reach the most people, in the order to pick them."""
+    return coverage.campaign_seeds(read_table(spark, folder, "reposts"), SEEDS)
+
+
+def cascade_speed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each message spreads; the arrivals are written to the scratch folder."""
+    return jobs.cascade_speed_job(read_table(spark, folder, "messages"), read_table(spark, folder, "repost_log"),
+                                  scratch_path(spark, "arrivals"))
+
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL
 # ---------------------------------------------------------------------------
@@ -277,3 +296,14 @@ FROM (SELECT subscriber_id AS user_id, message_id, count(DISTINCT event_time) AS
       WHERE subscriber_id IS NOT NULL AND message_id IS NOT NULL GROUP BY 1, 2) t
 GROUP BY user_id
 """
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH f AS (SELECT DISTINCT subscriber_id AS a, user_id AS b FROM reposts
+           WHERE user_id IS NOT NULL AND subscriber_id IS NOT NULL AND user_id <> subscriber_id),
+c AS (SELECT x.a AS user_id, y.b AS suggested_id, count(*) AS common FROM f x JOIN f y ON x.b = y.a
+      WHERE x.a <> y.b AND NOT EXISTS (SELECT 1 FROM f z WHERE z.a = x.a AND z.b = y.b) GROUP BY 1, 2),
+n AS (SELECT b, count(*) AS followers FROM f GROUP BY b)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY common DESC, followers DESC, suggested_id) AS rank,
+       suggested_id, common, followers
+FROM c JOIN n ON n.b = c.suggested_id QUALIFY rank <= 10
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwave.operators import inventory as inv
 from stockwave.operators import readings as rdg
-from stockwave.operators import sketches
+from stockwave.operators import sketches, turnover
 from stockwave.plans import incremental
 from stockwave.session import scratch_path
 from stockwave.sources.tables import read_table, with_arrival_index
@@ -133,6 +133,19 @@ def distinct_positions_approx(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.distinct_positions_approx(*_tables(spark, folder))
 
 
+def suspect_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return rdg.suspect_readings(read_table(spark, folder, "amounts"))
+
+
+def stock_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    return turnover.stock_turnover(*_tables(spark, folder))
+
+
+def abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return turnover.abc_classes(stock_turnover(spark, folder))
+
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL
 # ---------------------------------------------------------------------------
@@ -356,3 +369,49 @@ FROM c JOIN r ON c.position_id = r.position_id
 WHERE change IS NOT NULL AND NOT isnan(change) AND NOT isinf(change)
 GROUP BY 1, 2, 3
 """
+
+SUSPECT_READINGS_SQL = """
+WITH a AS (SELECT position_id, event_time, amount FROM amounts
+           WHERE position_id IS NOT NULL AND amount IS NOT NULL AND isfinite(amount)),
+u AS (SELECT position_id, median(amount) AS usual_amount FROM a GROUP BY position_id),
+s AS (SELECT position_id, usual_amount, median(abs(amount - usual_amount)) AS spread
+      FROM a JOIN u USING (position_id) GROUP BY ALL)
+SELECT position_id, event_time, amount, usual_amount, spread FROM a JOIN s USING (position_id)
+WHERE 0.6745 * abs(amount - usual_amount) > 3.5 * spread
+"""
+
+STOCK_TURNOVER_SQL = """
+WITH place AS (SELECT position_id, warehouse, product FROM positions WHERE position_id IS NOT NULL
+               QUALIFY row_number() OVER (PARTITION BY position_id ORDER BY warehouse NULLS LAST, product NULLS LAST) = 1),
+r AS (SELECT position_id, warehouse, product, amount, event_time,
+             CAST(to_timestamp(event_time) AT TIME ZONE 'UTC' AS DATE) AS day,
+             lag(amount) OVER (PARTITION BY position_id ORDER BY event_time, amount) AS previous
+      FROM amounts JOIN place USING (position_id) WHERE event_time IS NOT NULL AND amount IS NOT NULL AND isfinite(amount)),
+closing AS (SELECT warehouse, product, position_id, day, amount FROM r
+            QUALIFY row_number() OVER (PARTITION BY position_id, day ORDER BY event_time DESC, amount DESC) = 1),
+latest AS (SELECT CAST(date_trunc('month', max(day)) + INTERVAL 1 MONTH AS DATE) AS ends FROM r),
+days AS (SELECT warehouse, product, CAST(amount AS DECIMAL(18, 2)) AS amount,
+                unnest(generate_series(day, coalesce(next_day, ends) - 1, INTERVAL 1 DAY)) AS day
+         FROM (SELECT *, lead(day) OVER (PARTITION BY position_id ORDER BY day) AS next_day FROM closing) c, latest),
+stock AS (SELECT warehouse, product, CAST(date_trunc('month', day) AS DATE) AS month, CAST(sum(amount) AS DOUBLE) AS total
+          FROM days GROUP BY ALL),
+moved AS (SELECT warehouse, product, CAST(date_trunc('month', day) AS DATE) AS month, sum(abs(amount - previous)) AS volume
+          FROM r WHERE previous IS NOT NULL GROUP BY ALL),
+joined AS (SELECT s.warehouse, s.product, s.month, coalesce(volume, 0) AS movement_volume,
+                  total / day(last_day(s.month)) AS average_stock
+           FROM stock s LEFT JOIN moved m ON s.warehouse IS NOT DISTINCT FROM m.warehouse
+                AND s.product IS NOT DISTINCT FROM m.product AND s.month = m.month)
+SELECT *, CASE WHEN average_stock > 0 THEN movement_volume / average_stock END AS turnover FROM joined
+"""
+
+ABC_CLASSES_SQL = f"""
+WITH turnover AS ({STOCK_TURNOVER_SQL}),
+v AS (SELECT warehouse, product, CAST(sum(movement_volume) AS DECIMAL(18, 2)) AS volume FROM turnover GROUP BY ALL),
+t AS (SELECT *, sum(volume) OVER (PARTITION BY warehouse) AS total,
+             sum(volume) OVER (PARTITION BY warehouse ORDER BY volume DESC, product NULLS LAST
+                               ROWS UNBOUNDED PRECEDING) - volume AS before FROM v)
+SELECT warehouse, product, CAST(volume AS DOUBLE) AS movement_volume,
+       CASE WHEN total > 0 THEN CAST(volume AS DOUBLE) / CAST(total AS DOUBLE) END AS share,
+       CASE WHEN total > 0 AND before < 0.8 * total THEN 'A' WHEN total > 0 AND before < 0.95 * total THEN 'B'
+            ELSE 'C' END AS abc_class FROM t
+"""

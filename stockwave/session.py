@@ -84,3 +84,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it again.
+
+    Unlike ``cut_lineage`` this runs the plan once, and later steps know the
+    table's size and its columns' ranges.  Values that depend on how rows were
+    dealt to tasks are fixed from here on.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
