@@ -75,6 +75,14 @@ def parser() -> argparse.ArgumentParser:
     f.add_argument("--quarantine", required=True)
     f.add_argument("--out", required=True)
 
+    m = sub.add_parser("message-catalogue", help="delivered social CSV to typed tables and a list of messages")
+    m.add_argument("--root", required=True)
+    m.add_argument("--tables-dir", required=True)
+    m.add_argument("--quarantine", required=True)
+    m.add_argument("--out", required=True)
+    for command in (f, m):
+        command.add_argument("--deliveries", action="store_true", help="the root holds one folder for each delivery")
+
     g = sub.add_parser("ingest-readings", help="load landed reading files, quarantine bad lines")
     g.add_argument("--landing-root", required=True)
     g.add_argument("--table", required=True)
@@ -96,6 +104,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "csv-to-avro":
         jobs.csv_to_avro_job(spark, args.root)
     elif args.command == "cascade-from-csv":
-        _write(jobs.cascade_from_csv_job(spark, args.root, args.quarantine), args.out, "csv")
+        folders = jobs.delivery_folders(spark, args.root) if args.deliveries else args.root
+        _write(jobs.cascade_from_csv_job(spark, folders, args.quarantine), args.out, "csv")
+    elif args.command == "message-catalogue":
+        folders = jobs.delivery_folders(spark, args.root) if args.deliveries else args.root
+        _write(jobs.message_catalogue_job(spark, folders, args.tables_dir, args.quarantine), args.out, "parquet")
     elif args.command == "ingest-readings":
         jobs.landing_ingest_job(spark, args.landing_root, args.table, args.quarantine)
