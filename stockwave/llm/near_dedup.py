@@ -6,10 +6,10 @@ smallest value, and empty bins borrow from others by optimal densification.
 Signatures are cut into bands; documents that share a band's values fall into
 one bucket, and every bucket proposes a star, its members paired with one
 centre, so that the pairs stay in proportion to the documents.  Members that
-their star leaves outside the centre's component are then compared, by
-signature, with the rest of their bucket, so that no link is lost because
-neither document was a centre.  Every proposed pair is confirmed on the full
-sets.
+their star leaves outside the centre's component are then compared with the rest
+of their bucket, so that no link is lost because neither document was a centre;
+only links that join components leave the bucket.  Every link is confirmed on
+the full sets.
 
 Documents with equal sets are one class throughout, so copies cost nothing
 beyond the first pass.
@@ -34,6 +34,7 @@ BANDS, BAND_BINS = 32, 4  # at a similarity of 0.8, one pair in 20 million share
 # 0.8; pairs that lie six of them below the wanted similarity are not confirmed.
 MARGIN = 0.14
 STRAY_BLOCK, MEMBER_BLOCK = 500, 5000
+STRAY_SHINGLES = 2_000_000  # of the strays that a task holds at a time
 SET_BITS = 48  # of a shingle's hash; the rest of a sort key holds the row
 VALUE_BITS = U64(SET_BITS - 9)  # 512 bins take nine bits
 
@@ -150,70 +151,121 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
             .mapInArrow(run, "centre long, member long"))
 
 
-def _stray_pairs(entries: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """Pairs inside buckets that their stars left in several components.
+def _shingles(texts: DataFrame, width: int) -> DataFrame:
+    """The sorted shingle hashes of every text, as 64-bit numbers in one binary value."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, data, offsets in text_blocks(batch, "text"):
+                rows, hashes = shingle_sets(data, offsets, width)
+                ends = np.searchsorted(rows, np.arange(len(offsets)))
+                sets = [hashes[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("member").slice(lo, len(sets)), pa.array(sets, pa.binary())], ["member", "shingles"])
+
+    return texts.mapInArrow(run, "member long, shingles binary")
+
+
+class _Joined:
+    """Which components the links found in one cell have joined."""
+
+    def __init__(self):
+        self.into = {}
+
+    def root(self, component: int) -> int:
+        while component in self.into:
+            component = self.into[component]
+        return component
+
+    def roots(self, components: np.ndarray) -> np.ndarray:
+        own, at = np.unique(components, return_inverse=True)
+        return np.array([self.root(c) for c in own.tolist()], np.int64)[at]
+
+    def join(self, a: int, b: int) -> None:
+        a, b = self.root(a), self.root(b)
+        if a != b:
+            self.into[max(a, b)] = min(a, b)
+
+
+def _stray_links(entries: DataFrame, sketches: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links inside buckets that their stars left in several components.
 
     ``entries`` has a row for each member of a bucket: band, key, member,
-    component; ``signatures`` has each member's band keys and signature.  Strays are the members outside the component of the
-    bucket's smallest member.  They meet all members of their bucket in blocks,
-    and leave the pairs in different components with enough equal bins, each
-    from the first bucket that both share.
+    component; ``sketches`` has each member's size, band keys and signature.  Strays are the members outside
+    the component of the bucket's smallest member.  They meet all members of their bucket in
+    cells, with their full sets.  A pair with enough equal bins is confirmed there, in the first
+    bucket that both share, and leaves the cell only if it joins two components
+    that no earlier link of the cell joined: a cell sends out fewer links than it has members.
     """
     bucket = ["band", "key"]
     main = (entries.groupBy(*bucket)
             .agg(F.min(F.struct("member", "component")).alias("first"),
                  F.min("component").alias("least"), F.max("component").alias("most"),
                  F.ceil(F.count(F.lit(1)) / MEMBER_BLOCK).alias("blocks"))
-            .where("least != most"))
-    strays = F.sum((F.col("component") != F.col("first.component")).cast("long"))
-    counts = entries.join(main, bucket).groupBy(*bucket).agg(
-        F.first("first.component").alias("main"), F.first("blocks").alias("blocks"),
-        F.ceil(strays / STRAY_BLOCK).alias("stray_blocks"))
-    open_entries = entries.join(counts, bucket).join(signatures, "member")
+            .where("least != most").select(*bucket, F.col("first.component").alias("main"), "blocks"))
+    opened = entries.join(main, bucket)
+    members = opened.select("member").distinct().hint("merge")
+    sets = saved(_shingles(texts.join(members, "member"), width).join(sketches, "member"), "stray-sets")
+    stray = F.col("component") != F.col("main")
+    counts = opened.where(stray).join(sketches.select("member", "n_shingles"), "member").groupBy(*bucket).agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / STRAY_BLOCK), F.ceil(F.sum("n_shingles") / STRAY_SHINGLES))
+        .alias("stray_blocks"))
+    opened = opened.join(counts, bucket).withColumn("stray", stray)
     spread = F.xxhash64("member")
     all_blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     all_strays = F.explode(F.sequence(F.lit(0).cast("long"), F.col("stray_blocks") - 1))
-    members = open_entries.select(
-        *bucket, F.pmod(spread, "blocks").alias("block"), all_strays.alias("stray_block"),
-        F.lit(1).alias("role"), "member", "component", "bands", "signature",
-        (F.col("component") != F.col("main")).alias("stray"))
-    sought = open_entries.where("component != main").select(
+    met = opened.select(*bucket, F.pmod(spread, "blocks").alias("block"), all_strays.alias("stray_block"),
+                        F.lit(1).alias("role"), "member", "component", "stray")
+    sought = opened.where("stray").select(
         *bucket, all_blocks.alias("block"), F.pmod(spread, "stray_blocks").alias("stray_block"),
-        F.lit(0).alias("role"), "member", "component", "bands", "signature", F.lit(True).alias("stray"))
+        F.lit(0).alias("role"), "member", "component", "stray")
     least = (percent / 100 - MARGIN) * BINS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_cell, held = None, []
+        held_cell, held, joined = None, [], _Joined()
         for batch in batches:
             cells = np.stack([batch.column(c).to_numpy() for c in cell], axis=1)
-            ids, groups = batch.column("member").to_numpy(), batch.column("component").to_numpy()
+            ids, components = batch.column("member").to_numpy(), batch.column("component").to_numpy()
             roles = batch.column("role").to_numpy()
-            stray = batch.column("stray").to_numpy(zero_copy_only=False)
-            signs = np.frombuffer(b"".join(batch.column("signature").to_pylist()),
-                                  np.uint8).reshape(-1, BINS)
+            strays = batch.column("stray").to_numpy(zero_copy_only=False)
+            signs = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, BINS)
             keys = batch.column("bands").flatten().to_numpy().reshape(-1, BANDS)
+            full = [np.frombuffer(x, U64) for x in batch.column("shingles").to_pylist()]
             cuts = np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1
-            left, right = [], []
+            links = []
             for lo, hi in zip(np.append(0, cuts), np.append(cuts, len(ids))):
                 if held_cell is None or (cells[lo] != held_cell).any():
-                    held_cell, held = cells[lo], []
+                    held_cell, held, joined = cells[lo], [], _Joined()
                 middle = lo + int(np.searchsorted(roles[lo:hi], 1))
-                held += [(ids[i], groups[i], signs[i], keys[i]) for i in range(lo, middle)]
-                for own, group, sign, key in held:
-                    near = (((signs[middle:hi] == sign).sum(axis=1) >= least) & (groups[middle:hi] != group)
-                            & (~stray[middle:hi] | (ids[middle:hi] > own)))
-                    first = (keys[middle:hi][near] == key).argmax(axis=1)
-                    found = ids[middle:hi][near][first == cells[lo, 0]]
-                    left.append(np.full(len(found), own))
-                    right.append(found)
-            if left:
-                a, b = np.concatenate(left), np.concatenate(right)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["centre", "member"])
+                held += [(int(ids[i]), int(components[i]), signs[i], keys[i], full[i]) for i in range(lo, middle)]
+                for own, component, sign, key, shingles in held:
+                    near = np.flatnonzero(((signs[middle:hi] == sign).sum(axis=1) >= least)
+                                          & (~strays[middle:hi] | (ids[middle:hi] > own))) + middle
+                    near = near[(keys[near] == key).argmax(axis=1) == cells[lo, 0]]
+                    near = near[joined.roots(components[near]) != joined.root(component)] if len(near) else near
+                    for start in range(0, len(near), 64):
+                        part = near[start:start + 64]
+                        part = part[joined.roots(components[part]) != joined.root(component)]
+                        for i in part[_similar(shingles, [full[i] for i in part], percent)].tolist():
+                            if joined.root(int(components[i])) != joined.root(component):
+                                joined.join(int(components[i]), component)
+                                links.append((min(own, int(ids[i])), max(own, int(ids[i]))))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["centre", "member"])
 
     cell = [*bucket, "block", "stray_block"]
-    return (members.unionByName(sought).repartition(*cell).sortWithinPartitions(*cell, "role")
-            .mapInArrow(run, "centre long, member long").distinct())
+    return (met.unionByName(sought).join(sets, "member").repartition(*cell).sortWithinPartitions(*cell, "role")
+            .mapInArrow(run, "centre long, member long"))
+
+
+def _similar(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the sorted sets ``others`` are similar enough to ``own``."""
+    if not others:
+        return np.zeros(0, bool)
+    sizes = np.array([len(x) for x in others])
+    every = np.concatenate(others)
+    hits = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+    shared = np.add.reduceat(hits, np.append(0, np.cumsum(sizes)[:-1]), dtype=np.int64)
+    return 100 * shared >= percent * (sizes + len(own) - shared)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -250,10 +302,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return classes.join(groups, classes.member == groups.node, "left").select(
             *same, "member", F.coalesce("component", "member").alias("component"))
 
-    strays = saved(_stray_pairs(
+    more = saved(_stray_links(
         shared.drop("centre").join(label(links).select("member", "component"), "member"),
-        classes.select("member", "bands", "signature"), percent), "strays")
-    more = saved(_confirm(strays, texts, width, percent), "more-links")
+        classes.select("member", "n_shingles", "bands", "signature"), texts, width, percent), "more-links")
     labelled = label(links.unionByName(more)).select(*same, "component")
     found = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return sketches.drop("bands", "signature").join(labelled, same, "left").select(

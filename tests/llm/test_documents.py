@@ -8,10 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stockwave.llm import language, quality
+from stockwave.llm import language, near_dedup, quality
 from stockwave.llm.decontamination import benchmark_matches
 from stockwave.llm.near_dedup import (
-    BANDS, BINS, MARGIN, SET_BITS, _stray_pairs, near_duplicates, signatures)
+    BANDS, BINS, MARGIN, SET_BITS, _stray_links, near_duplicates, signatures)
 from stockwave.llm.packing import pack
 from stockwave.llm.repeats import repeated_spans, without_spans
 from stockwave.llm.samples import balanced_sample
@@ -172,16 +172,67 @@ def test_samples_are_bounded_with_null_texts_and_copies(spark):
         assert 300 < len(chosen) < 500 and all(r.text for r in chosen)
 
 
-def test_stray_pairs_survive_a_band_that_agrees_in_low_bytes_only(spark):
+def test_stray_links_survive_a_band_that_agrees_in_low_bytes_only(spark):
     # Members 2 and 3 share band 1; their bins of band 0 differ only above the lowest byte.
     keys = {i: [100 * i + b for b in range(BANDS)] for i in (1, 2, 3)}
     for i in keys:
         keys[i][1] = 7
     entries = spark.createDataFrame([(1, 7, i, i) for i in keys], "band int, key long, member long, component long")
     signs = {1: bytes(BINS), 2: bytes([5] * BINS), 3: bytes([5] * BINS)}
-    sketches = spark.createDataFrame([(i, keys[i], bytearray(signs[i])) for i in keys],
-                                     "member long, bands array<long>, signature binary")
-    assert [tuple(r) for r in _stray_pairs(entries, sketches, 80).collect()] == [(2, 3)]
+    sketches = spark.createDataFrame([(i, 3, keys[i], bytearray(signs[i])) for i in keys],
+                                     "member long, n_shingles long, bands array<long>, signature binary")
+    texts = spark.createDataFrame([(1, "x y z"), (2, "a b c"), (3, "C b a")], "member long, text string")
+    assert [tuple(r) for r in _stray_links(entries, sketches, texts, 1, 80).collect()] == [(2, 3)]
+
+
+def test_group_in_which_only_some_pairs_are_links(spark, monkeypatch):
+    """Changed copies of one text: most pairs lie just below the limit, and chains join some of them."""
+    pick = random.Random(6)
+    base = [f"w{i}" for i in range(100)]
+    rows = []
+    for i in range(240):
+        own = base[:]
+        for at in pick.sample(range(100), pick.choice([4, 7, 9, 11])):
+            own[at] = f"n{pick.randrange(400)}"
+        rows.append((i, " ".join(own), None, None, None))
+    monkeypatch.setattr(near_dedup, "STRAY_BLOCK", 20)
+    monkeypatch.setattr(near_dedup, "MEMBER_BLOCK", 90)
+    sets = {i: set(text.split()) for i, text, *_ in rows}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {k: new if v == old else v for k, v in group.items()}
+    assert 2 < len(set(group.values())) < 200
+    found = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, DOCS), 1).collect()}
+    assert found == group
+
+
+def test_repeats_keep_the_columns_of_the_caller(spark):
+    rows = spark.createDataFrame([("a", "x" * 50, 7, 1), ("b", "y" + "x" * 45, 8, 1), ("c", None, 9, 1)],
+                                 "doc_id string, text string, text_key int, removed int")
+    found = repeated_spans(rows, 40)
+    assert found.columns == ["doc_id", "text", "text_key", "removed"]
+    assert sorted((r.doc_id, r.text_key, [tuple(x) for x in r.removed]) for r in found.collect()) == [
+        ("a", 7, [(0, 50)]), ("b", 8, [(1, 46)]), ("c", 9, [])]
+
+
+def test_rare_sources_and_special_tokens_are_packed_whole(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rare = "two words"
+    rows = [(i, "word " * 3000, "common", 0, 0) for i in range(60)] + [(100 + i, rare, "rare", 0, 0) for i in range(5)]
+    rows += [(200, "a<|endoftext|>b <|endoftext|>", "common", 0, 0)]
+    pieces = pack(spark.createDataFrame(rows, DOCS), length=64, window=64).collect()
+    assert min(r.length for r in pieces) > 0
+    assert len([r for r in pieces if 100 <= r.doc_id < 200]) <= 6
+    own = sorted((r.start, bytes(r.ids)) for r in pieces if r.doc_id == 200)
+    ids = np.frombuffer(b"".join(x for _, x in own), "<u4").tolist()
+    assert ids == [*tokenizer.encode(rows[-1][1], add_special_tokens=False).ids, 1]
+    places = sorted((r.sequence_id * 64 + r.offset, r.length) for r in pieces)
+    assert all(a + n == b for (a, n), (b, _) in zip(places, places[1:]))
 
 
 def test_similar_sets_stay_within_the_margin():
