@@ -2,8 +2,10 @@
 
 Every source is a queue of tokens.  Queues are served in rounds: in each, a
 queue gets its target share of a window of tokens, and what a round's whole
-tokens leave over is its deficit, carried into the next.  A queue that runs out
-is skipped.  The served tokens, laid end to end, are cut into sequences.
+tokens leave over is its deficit, carried into the next.  A queue whose share is
+small saves it up for several rounds, so that rare sources aren't cut into crumbs.
+A queue that runs out is skipped.  The served tokens, laid end to end, are cut into
+sequences.
 
 As a queue's service up to any round follows from its share alone, the place of
 every document follows from the tokens ahead of it in its queue.  Tasks keep
@@ -29,6 +31,7 @@ from stockwave.llm.tables import saved
 
 END_OF_DOCUMENT = 1
 WEIGHT_SCALE = 1 << 16
+LEAST_SERVED = 256  # a queue gets at least one in so many of a window's tokens at a time
 CACHED_WORDS = 400_000
 
 
@@ -45,10 +48,12 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        split = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
+        settings = json.loads(self.tokenizer.to_str())
+        # Special tokens written out in a text keep their ids; they hold no white space.
+        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in settings["added_tokens"]) or "$^").search
+        split = settings["pre_tokenizer"]["pretokenizers"][0]
         self.parts = regex.compile(split["pattern"]["Regex"]).findall
         # Byte-level models write unprintable bytes as characters from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -69,7 +74,7 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if not word:
             return b""
-        if max(word) >= "̀" or not word.isprintable():
+        if max(word) >= "̀" or not word.isprintable() or self.special(word):
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             return np.array(ids, self.type).tobytes()
         low = word.lower()
@@ -123,24 +128,27 @@ def tokenized(docs: DataFrame, tokenizer: str, queues: dict[str | None, int]) ->
 class Rounds:
     """Where the rounds of service put the tokens of each queue.
 
-    Up to round r a queue is served min(total, r * weight // WEIGHT_SCALE) tokens.
+    A queue is served every ``periods`` rounds; its first n helpings hold
+    min(total, n * periods * weight // WEIGHT_SCALE) tokens.
     """
 
-    def __init__(self, totals: np.ndarray, weights: np.ndarray):
-        self.totals, self.weights = totals, weights
+    def __init__(self, totals: np.ndarray, weights: np.ndarray, least: int):
+        self.totals, self.periods = totals, -(-max(least, 1) * WEIGHT_SCALE // weights)
+        self.helpings = self.periods * weights
 
-    def served(self, rounds: np.ndarray, queues: np.ndarray) -> np.ndarray:
-        return np.minimum(self.totals[queues], rounds * self.weights[queues] // WEIGHT_SCALE)
+    def served(self, helpings: np.ndarray, queues: np.ndarray) -> np.ndarray:
+        return np.minimum(self.totals[queues], helpings * self.helpings[queues] // WEIGHT_SCALE)
 
-    def round_of(self, position: np.ndarray, queues: np.ndarray) -> np.ndarray:
-        """The round in which the token at ``position`` of a queue is served."""
-        return -(-(position + 1) * WEIGHT_SCALE // self.weights[queues]) - 1
+    def helping_of(self, position: np.ndarray, queues: np.ndarray) -> np.ndarray:
+        """The helping that holds the token at ``position`` of a queue."""
+        return -(-(position + 1) * WEIGHT_SCALE // self.helpings[queues]) - 1
 
-    def start(self, rounds: np.ndarray, queues: np.ndarray) -> np.ndarray:
-        """The place, among all served tokens, where a round serves a queue."""
-        out = np.zeros(len(rounds), np.int64)
-        for q in range(len(self.totals)):
-            out += self.served(rounds + (q < queues), np.full(len(rounds), q))
+    def start(self, helpings: np.ndarray, queues: np.ndarray) -> np.ndarray:
+        """The place, among all served tokens, where a helping of a queue starts."""
+        out = np.zeros(len(helpings), np.int64)
+        rounds = (helpings + 1) * self.periods[queues] - 1
+        for q, period in enumerate(self.periods):
+            out += self.served((rounds + (q < queues)) // period, np.full(len(helpings), q))
         return out
 
 
@@ -154,7 +162,7 @@ def _spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def place(queue: np.ndarray, start: np.ndarray, n: np.ndarray, rounds: Rounds,
           length: int) -> tuple[np.ndarray, ...]:
     """Cut documents into pieces: document index, start in it, length, sequence, offset there."""
-    doc, r = _spread(rounds.round_of(start, queue), rounds.round_of(start + n - 1, queue))
+    doc, r = _spread(rounds.helping_of(start, queue), rounds.helping_of(start + n - 1, queue))
     own = queue[doc]
     low = np.maximum(start[doc], rounds.served(r, own))
     high = np.minimum((start + n)[doc], rounds.served(r + 1, own))
@@ -198,7 +206,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = 2048,
         if source in queues:
             parts[queues[source]] = share
     weights = np.maximum(parts / max(parts.sum(), 1e-9) * length * window * WEIGHT_SCALE, 1)
-    rounds = Rounds(totals, weights.astype(np.int64))
+    rounds = Rounds(totals, weights.astype(np.int64), length * window // LEAST_SERVED)
     before = Window.partitionBy("queue").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select("block", "queue", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
 
