@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwave.session import cut_lineage
 
 CALL = "array<struct<id:string,name:string,arguments:map<string,variant>>>"
 ID = ["conv_id", "call_id"]
+CALL_KEY = [*ID, "nth"]  # of several calls with one id
 
 
 def _kind(value: Column) -> Column:
@@ -24,20 +25,20 @@ def _ordered(calls: DataFrame) -> DataFrame:
 
     A call that is ready takes the latest place of the calls it uses, and a
     level above theirs.  Calls in or behind a cycle, or that use an unknown
-    call, stay where they are with a null level.
+    call, stay where they are with a null level.  Of calls with one id, others use the first.
     """
-    needs = cut_lineage(calls.select(*ID, F.explode(F.array_distinct("uses")).alias("used")))
-    waiting = cut_lineage(calls.select(*ID, "turn", F.size(F.array_distinct("uses")).alias("n")))
-    ready = waiting.where("n = 0").select(*ID, F.col("turn").alias("place"), F.lit(0).alias("level"))
+    needs = cut_lineage(calls.select(*CALL_KEY, F.explode(F.array_distinct("uses")).alias("used")))
+    waiting = cut_lineage(calls.select(*CALL_KEY, "turn", F.size(F.array_distinct("uses")).alias("n")))
+    ready = waiting.where("n = 0").select(*CALL_KEY, F.col("turn").alias("place"), F.lit(0).alias("level"))
     ready = cut_lineage(ready)
     while True:
-        known = ready.select("conv_id", F.col("call_id").alias("used"), "place", "level")
-        met = needs.join(known, ["conv_id", "used"]).groupBy(*ID).agg(
+        known = ready.where("nth = 1").select("conv_id", F.col("call_id").alias("used"), "place", "level")
+        met = needs.join(known, ["conv_id", "used"]).groupBy(*CALL_KEY).agg(
             F.count_distinct("used").alias("n"), F.max("place").alias("after"), F.max("level").alias("above"))
-        new = cut_lineage(waiting.join(met, [*ID, "n"]).join(ready, ID, "left_anti").select(
-            *ID, F.greatest("turn", "after").alias("place"), (F.col("above") + 1).alias("level")))
+        new = cut_lineage(waiting.join(met, [*CALL_KEY, "n"]).join(ready, CALL_KEY, "left_anti").select(
+            *CALL_KEY, F.greatest("turn", "after").alias("place"), (F.col("above") + 1).alias("level")))
         if new.isEmpty():
-            return calls.join(ready, ID, "left").withColumn("place", F.coalesce("place", "turn"))
+            return calls.join(ready, CALL_KEY, "left").withColumn("place", F.coalesce("place", "turn"))
         ready = cut_lineage(ready.unionByName(new))
 
 
@@ -49,14 +50,18 @@ def format_tool_chats(turns: DataFrame, schemas: DataFrame) -> DataFrame:
     ``tool`` is ``{"tool_call_id", "content"}``.  An argument ``"$id"`` stands for the
     result of call ``id`` of the same conversation.  ``schemas`` has a row for each
     parameter: ``name`` of the tool, ``parameter``, ``type`` (string, integer, number,
-    boolean, array or object) and ``required``.
+    boolean, array or object) and ``required``; a tool without parameters has one row
+    with a null ``parameter``.
 
     The result has ``conv_id``, ``place``, ``level``, ``turn``, ``index`` (sorting by
     these gives the messages' order, results known before they are used),
     ``call_id``, ``problems`` and ``message``.  Problems are unknown tools, missing,
-    unknown or mistyped arguments, calls without a result, with several, or in a
-    cycle, and results without a call.  Identical repeated turns count once; null
-    texts are empty messages.  JSON keys are in order and without spaces.
+    unknown or mistyped arguments, calls without a result or in a cycle, and results
+    without a call.  Where a conversation uses an id for several calls, their results
+    follow in the same order; further results are messages of their own.  ``content``
+    beside ``tool_calls`` is a message before the calls, also where their list is empty.
+    Identical repeated turns count once; null texts are empty messages.  JSON keys are
+    in order and without spaces.
     """
     turns = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
     # Calls and results refer to their conversation, so a null id keeps its plain turns only.
@@ -69,6 +74,7 @@ def format_tool_chats(turns: DataFrame, schemas: DataFrame) -> DataFrame:
         F.coalesce("call.arguments", F.expr(f"from_json('{{}}', 'map<string,variant>')")).alias("arguments"))
     named = F.transform(F.map_values("arguments"), lambda v: F.to_json(v))
     calls = calls.withColumns({
+        "nth": F.row_number().over(Window.partitionBy(*ID).orderBy("turn", "index")),
         "uses": F.transform(F.filter(named, lambda v: v.startswith('"$')),
                             lambda v: F.substring(v, F.lit(3), F.length(v) - 3)),
         "kinds": F.map_from_entries(F.transform(F.map_entries("arguments"), lambda e: F.struct(
@@ -76,13 +82,14 @@ def format_tool_chats(turns: DataFrame, schemas: DataFrame) -> DataFrame:
             .otherwise(_kind(e["value"])))))})
     is_result = (F.col("role") == "tool") & F.get_json_object("text", "$.tool_call_id").isNotNull() \
         & F.col("conv_id").isNotNull()
-    results = turns.where(is_result).groupBy(
-        "conv_id", F.get_json_object("text", "$.tool_call_id").alias("call_id")).agg(
-        F.min_by(F.get_json_object("text", "$.content"), "turn").alias("result"),
-        F.min("turn").alias("result_turn"), F.count(F.lit(1)).alias("results"))
-    known = schemas.groupBy("name").agg(F.collect_list(F.struct("parameter", "type", "required")).alias("known"))
-    linked = _ordered(calls.drop("arguments", "kinds")).select(*ID, "turn", "index", "place", "level")
-    linked = (calls.join(linked, [*ID, "turn", "index"]).join(results, ID, "full")
+    results = turns.where(is_result).select(
+        "conv_id", F.get_json_object("text", "$.tool_call_id").alias("call_id"),
+        F.get_json_object("text", "$.content").alias("result"), F.col("turn").alias("result_turn"))
+    results = results.withColumn("nth", F.row_number().over(Window.partitionBy(*ID).orderBy("result_turn", "result")))
+    known = schemas.groupBy("name").agg(F.collect_list(F.when(
+        F.col("parameter").isNotNull(), F.struct("parameter", "type", "required"))).alias("known"))
+    linked = _ordered(calls.drop("arguments", "kinds")).select(*CALL_KEY, "place", "level")
+    linked = (calls.join(linked, CALL_KEY).join(results, CALL_KEY, "full")
               .join(known, "name", "left"))
 
     def fits(p: Column) -> Column:
@@ -98,8 +105,7 @@ def format_tool_chats(turns: DataFrame, schemas: DataFrame) -> DataFrame:
             F.transform(F.filter("known", lambda p: ~fits(p)),
                         lambda p: F.concat(F.lit("wrong type of "), p["parameter"])),
             F.transform(F.array_except(F.map_keys("kinds"), names), lambda k: F.concat(F.lit("unknown "), k)))),
-        F.when(F.col("results").isNull(), F.array(F.lit("no result")))
-        .when(F.col("results") > 1, F.array(F.lit("several results"))).otherwise(none),
+        F.when(F.col("result_turn").isNull(), F.array(F.lit("no result"))).otherwise(none),
         F.when(F.col("level").isNull(), F.array(F.lit("uses a cycle or an unknown call"))).otherwise(none)))
     arguments = F.concat(F.lit("{"), F.array_join(F.transform(
         F.array_sort(F.map_keys("arguments")), lambda k: F.concat(
@@ -110,8 +116,12 @@ def format_tool_chats(turns: DataFrame, schemas: DataFrame) -> DataFrame:
         "conv_id", F.coalesce("place", "result_turn").alias("place"), F.coalesce("level", F.lit(0)).alias("level"),
         F.coalesce("turn", "result_turn").alias("turn"), F.coalesce("index", F.lit(0)).alias("index"),
         "call_id", F.array_sort(problems).alias("problems"), call.alias("message"))
-    plain = with_calls.where(F.col("calls").isNull() & ~F.coalesce(is_result, F.lit(False))).select(
-        "conv_id", F.col("turn").alias("place"), F.lit(0).alias("level"), "turn", F.lit(0).alias("index"),
+    beside = F.when(F.col("calls").isNotNull(), F.get_json_object("text", "$.content"))
+    told = with_calls.where(~F.coalesce(is_result, F.lit(False))).withColumn("beside", beside).where(
+        "calls is null or size(calls) = 0 or beside is not null").withColumn(
+        "text", F.when(F.col("calls").isNull(), F.col("text")).otherwise(F.coalesce("beside", F.lit(""))))
+    plain = told.select(
+        "conv_id", F.col("turn").alias("place"), F.lit(0).alias("level"), "turn", F.lit(-1).alias("index"),
         F.lit(None).cast("string").alias("call_id"), none.alias("problems"),
         F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("message"))
     return tool_rows.unionByName(plain)

@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pytest
 
 from stockwave.llm.html_text import extract_text
 from stockwave.llm.neighbours import nearest_neighbours
@@ -26,7 +27,23 @@ def test_neighbours_match_brute_force(spark):
         best = [i for i in np.lexsort((np.arange(1500), -score)) if i != q][:5]
         hits += len(set(best) & set(got.values()))
     assert hits >= 0.9 * 5 * len(found)
-    assert list(found[100].values()) and nearest_neighbours(table.limit(0), "true").count() == 0
+    assert nearest_neighbours(table.limit(0), "true").count() == 0
+
+
+@pytest.mark.parametrize("rows", [3, 19, 1300])
+def test_exact_search_and_small_tables_miss_nothing(spark, rows):
+    random = np.random.default_rng(rows)
+    x = random.normal(size=(rows, 5))
+    x[rows // 2:] = x[0]  # ties
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    expected = {}
+    for q in range(0, rows, 90):
+        score = (x * x[q]).sum(axis=1)
+        expected[q] = [i for i in np.lexsort((np.arange(rows), -score)).tolist() if i != q][:20]
+    found = {}
+    for r in nearest_neighbours(table, "vec_id % 90 = 0", exact=rows > 1000).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == expected
 
 
 def test_main_text_of_pages(spark):
@@ -58,3 +75,19 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     problems = {r.call_id: r.problems for r in rows if r.conv_id == 2}
     assert problems == {"c": ["no result", "wrong type of x"], "d": ["no result", "unknown tool"],
                         "e": ["no result", "uses a cycle or an unknown call"], "z": ["result without a call"]}
+
+
+def test_tool_calls_lose_and_repeat_nothing(spark):
+    def said(turn, role, **content):
+        return 1, turn, role, json.dumps(content)
+
+    call = {"id": "a", "name": "now", "arguments": {}}
+    turns = [said(0, "assistant", tool_calls=[call, call], content="Let me look."), said(1, "tool", tool_call_id="a", content="1"),
+             said(2, "tool", tool_call_id="a", content="2"), said(3, "tool", tool_call_id="a", content="3"),
+             said(4, "assistant", tool_calls=[], content="Done."), said(5, "assistant", tool_calls=[])]
+    chats = format_tool_chats(
+        spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"),
+        spark.createDataFrame([("now", None, None, None)], "name string, parameter string, type string, required boolean"))
+    rows = sorted(chats.collect(), key=lambda r: (r.place, r.level, r.turn, r["index"]))
+    found = [(json.loads(r.message).get("content", json.loads(r.message).get("result")), r.problems) for r in rows]
+    assert found == [("Let me look.", []), ("1", []), ("2", []), ("3", ["result without a call"]), ("Done.", []), ("", [])]
