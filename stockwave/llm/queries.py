@@ -14,7 +14,7 @@ from stockwave.llm.html_text import extract_text
 from stockwave.llm.near_dedup import near_duplicates
 from stockwave.llm.neighbours import nearest_neighbours
 from stockwave.llm.packing import pack
-from stockwave.llm.repeats import repeated_spans, without_spans
+from stockwave.llm.repeats import remaining_text, repeated_spans, without_spans
 from stockwave.llm.secret_ledger import RULES, scan_versions
 from stockwave.llm.sharding import shard_by_size
 from stockwave.session import scratch_path
@@ -33,7 +33,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_spans(read_table(spark, folder, "documents").select("doc_id", "text"), 400)
     text = F.coalesce("text", F.lit(""))
     return found.withColumn("text", text).select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+        "doc_id", remaining_text("text", "removed").alias("text"), F.octet_length("text").cast("long").alias("n_bytes"),
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
         .alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),

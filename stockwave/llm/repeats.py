@@ -30,6 +30,7 @@ from stockwave.llm.tables import saved
 
 PIECE_BYTES = 1_000_000
 GROUP_ROWS = 20_000
+DOC_KEY, TEXT_KEY = "__doc_key", "__text_key"
 ANCHOR = "doc_id long, text_key long, anchor int, low int, high int, gram long, around long"
 
 
@@ -109,17 +110,13 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
     return starts[found]
 
 
-def _same_text(a: DataFrame, b: DataFrame) -> Column:
-    return a.doc_id.eqNullSafe(b.doc_id) & (a.text_key == b.text_key)
-
-
 def _compare(kinds: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """The repeated stretches around single anchors that share their gram with others."""
     places = kinds.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(
         "gram", "parts", "anchor", "low", "high", "single")).alias("places"))
-    cut = (docs.join(places, _same_text(docs, places))
-           .select(docs.doc_id, docs.text_key, F.col("text").cast("binary").alias("data"),
-                   F.explode("places").alias("p"))
+    # Saved first, so that the texts are shuffled only if the places are too many to broadcast.
+    cut = (docs.join(saved(places, "anchor-places"), ["doc_id", "text_key"])
+           .select("doc_id", "text_key", F.col("text").cast("binary").alias("data"), F.explode("places").alias("p"))
            .select("doc_id", "text_key", "p.gram", "p.anchor", "p.low", "p.single",
                    F.explode(F.sequence(F.lit(0).cast("long"), F.col("p.parts") - 1)).alias("part"),
                    "p.parts", F.expr(f"substring(data, p.low + 1, p.high - p.low + {width})").alias("data")))
@@ -178,14 +175,16 @@ def _compare(kinds: DataFrame, docs: DataFrame, width: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, width: int = 400) -> DataFrame:
     """The bytes of every text that belong to a string of ``width`` bytes found elsewhere.
 
-    ``docs`` needs ``doc_id`` and ``text``.  Strings are compared as UTF-8 and
-    lie inside one text; the other place may be in the same text and may
+    ``docs`` needs ``doc_id`` (of any type) and ``text``.  Strings are compared as
+    UTF-8 and lie inside one text; the other place may be in the same text and may
     overlap.  The result is ``docs`` with ``removed``, the maximal runs of such
     bytes as an array of (start, end), empty where there are none; a null or
-    short text has none.  Rows with the same ``doc_id`` are texts of their own.
+    short text has none.  A column of that name in ``docs`` is replaced; all others
+    stay as they are.  Rows with the same ``doc_id`` are texts of their own.
     """
-    texts = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text_key": F.xxhash64("text")})
-    rows = texts.select("doc_id", "text_key", "text")
+    docs = docs.drop("removed")
+    texts = docs.withColumns({DOC_KEY: F.xxhash64(F.col("doc_id").cast("string")), TEXT_KEY: F.xxhash64("text")})
+    rows = texts.select(F.col(DOC_KEY).alias("doc_id"), F.col(TEXT_KEY).alias("text_key"), "text")
     anchors = saved(_anchor_rows(rows, width), "anchors")
     common = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     anchors = saved(anchors.join(common, "gram"), "shared-anchors")
@@ -208,10 +207,11 @@ def repeated_spans(docs: DataFrame, width: int = 400) -> DataFrame:
                     | (x["end"] < F.get("spans", i + 1)["start"]))
     runs = F.zip_with(first, last, lambda a, b: F.struct(a["start"].alias("start"),
                                                          b["end"].alias("end")))
-    merged = merged.select("doc_id", "text_key", runs.alias("removed"))
+    merged = saved(merged.select(F.col("doc_id").alias(DOC_KEY), F.col("text_key").alias(TEXT_KEY),
+                                 runs.alias("removed")), "repeated-runs")
     none = F.expr("cast(array() as array<struct<start:int,end:int>>)")
-    return texts.join(merged, _same_text(texts, merged), "left").select(
-        *[texts[f"`{c}`"] for c in docs.columns], F.coalesce(merged.removed, none).alias("removed"))
+    return texts.join(merged, [DOC_KEY, TEXT_KEY], "left").select(
+        *[F.col(f"`{c}`") for c in docs.columns], F.coalesce("removed", none).alias("removed"))
 
 
 def without_spans(text: str, spans: str) -> Column:
@@ -225,3 +225,9 @@ def without_spans(text: str, spans: str) -> Column:
 
     kept = F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), between), "")
     return F.when(F.size(spans) == 0, data).otherwise(F.encode(kept, "ISO-8859-1"))
+
+
+def remaining_text(text: str, spans: str) -> Column:
+    """The text outside the ``spans``, without characters that a cut leaves incomplete."""
+    left = F.replace(F.make_valid_utf8(without_spans(text, spans).cast("string")), F.lit("\ufffd"), F.lit(""))
+    return F.when(F.size(spans) == 0, F.col(text)).otherwise(left)
