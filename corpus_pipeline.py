@@ -15,7 +15,7 @@ from stockwave.llm import language
 from stockwave.llm.decontamination import benchmark_matches
 from stockwave.llm.near_dedup import near_duplicates
 from stockwave.llm.packing import pack
-from stockwave.llm.repeats import repeated_spans, without_spans
+from stockwave.llm.repeats import remaining_text, repeated_spans
 from stockwave.llm.tables import saved
 from stockwave.sources.tables import read_table
 
@@ -38,11 +38,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand elsewhere in the corpus out of the texts.
 
-    Characters that a cut leaves incomplete go too.
+    Null texts stay null, and a text that is all repeated becomes empty.
     """
-    left = F.replace(F.make_valid_utf8(without_spans("text", "removed").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(left)
-    return repeated_spans(docs, REPEATED_BYTES).withColumn("text", text).withColumn(
+    return repeated_spans(docs, REPEATED_BYTES).withColumn("text", remaining_text("text", "removed")).withColumn(
         "n_chars", F.when(F.size("removed") == 0, F.col("n_chars")).otherwise(F.length("text").cast("long"))
     ).select(*docs.columns)
 
