@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwave.operators import inventory as inv
 from stockwave.operators import readings as rdg
-from stockwave.operators import sketches, turnover
+from stockwave.operators import forecast, sketches, turnover
 from stockwave.plans import incremental
 from stockwave.session import scratch_path
 from stockwave.sources.tables import read_table, with_arrival_index
 
 # The moment stock_as_of reports: 2023-07-01 00:00:00 UTC.
 AS_OF_SECONDS = 1688169600
+# The start of the month that amount_forecast_job predicts: 2023-12-01 00:00:00 UTC.
+FORECAST_SECONDS = 1701388800
 
 
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -137,6 +139,11 @@ def suspect_readings(spark: SparkSession, folder: str) -> DataFrame:
     return rdg.suspect_readings(read_table(spark, folder, "amounts"))
 
 
+def amount_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each position will hold in the coming month, beside what was read then."""
+    return forecast.forecast_amounts(read_table(spark, folder, "amounts"), FORECAST_SECONDS)
+
+
 def stock_turnover(spark: SparkSession, folder: str) -> DataFrame:
     return turnover.stock_turnover(*_tables(spark, folder))
 
