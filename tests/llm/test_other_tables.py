@@ -5,12 +5,14 @@ import json
 import numpy as np
 import pytest
 
+from stockwave.llm import neighbours
 from stockwave.llm.html_text import extract_text
 from stockwave.llm.neighbours import nearest_neighbours
 from stockwave.llm.tool_calls import format_tool_chats
 
 
-def test_neighbours_match_brute_force(spark):
+def test_neighbours_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SMALL", 0)  # so that candidates are abandoned early here too
     random = np.random.default_rng(2)
     x = random.normal(size=(1500, 12)).astype(np.float32).astype(float)
     x[100:140] = x[100]  # ties
@@ -30,7 +32,7 @@ def test_neighbours_match_brute_force(spark):
     assert nearest_neighbours(table.limit(0), "true").count() == 0
 
 
-@pytest.mark.parametrize("rows", [3, 19, 1300])
+@pytest.mark.parametrize("rows", [3, 19, 1300, 2500])
 def test_exact_search_and_small_tables_miss_nothing(spark, rows):
     random = np.random.default_rng(rows)
     x = random.normal(size=(rows, 5))
@@ -41,7 +43,7 @@ def test_exact_search_and_small_tables_miss_nothing(spark, rows):
         score = (x * x[q]).sum(axis=1)
         expected[q] = [i for i in np.lexsort((np.arange(rows), -score)).tolist() if i != q][:20]
     found = {}
-    for r in nearest_neighbours(table, "vec_id % 90 = 0", exact=rows > 1000).orderBy("query_id", "rank").collect():
+    for r in nearest_neighbours(table, "vec_id % 90 = 0", exact=rows > 2000).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append(r.vec_id)
     assert found == expected
 
