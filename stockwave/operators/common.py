@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 # Exact decimal type for sums of amounts: amounts carry at most a few decimals,
 # so summing them as decimals keeps totals and means free of rounding drift.
-# Groups with an amount that the type doesn't hold exactly are summed as doubles.
 EXACT_SUM_TYPE = "decimal(38,6)"
 EXACT_LIMIT = 1e20  # a trillion such amounts still fit the type
 _SCALE = 10 ** 6
+_HIGH_UNIT = "100000000000000000000BD"  # EXACT_LIMIT as a decimal
 
 
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int = 1,
@@ -30,11 +30,9 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k:
 
 
 # Names of the columns ``amount_partials`` returns, in order.
-PARTIAL_NAMES = ("n_rows", "n_amount", "n_finite", "n_nan", "n_pinf", "n_ninf", "dec_sum",
+PARTIAL_NAMES = ("n_rows", "n_amount", "n_nan", "n_pinf", "n_ninf", "dec_sum", "fine_sum", "high_sum",
                  "n_inexact", "dbl_sum", "max_amount", "min_amount")
-ADDITIVE_PARTIAL_NAMES = PARTIAL_NAMES[:9]
-SUM_PARTIAL_NAMES = ("n_rows", "n_amount", "n_nan", "n_pinf", "n_ninf", "dec_sum", "n_inexact",
-                     "dbl_sum")
+SUM_PARTIAL_NAMES = PARTIAL_NAMES[:10]
 
 
 def finite(c: Column) -> Column:
@@ -47,36 +45,51 @@ def exact_decimal(c: Column) -> Column:
     return F.when(decimal.cast("double") == c, decimal)
 
 
-def amount_partials(amount: Column) -> list[Column]:
-    """Partial aggregates of an amount column that later combine by addition,
-    maximum and minimum, so statistics can be pre-aggregated per position
-    before a join and finished per group after it."""
-    fin = finite(amount)
-    return [
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(amount).alias("n_amount"),
-        F.count(F.when(fin, True)).alias("n_finite"),
-        F.count(F.when(F.isnan(amount), True)).alias("n_nan"),
-        F.count(F.when(amount == F.lit(float("inf")), True)).alias("n_pinf"),
-        F.count(F.when(amount == F.lit(float("-inf")), True)).alias("n_ninf"),
-        F.sum(F.when(fin, exact_decimal(amount))).alias("dec_sum"),
-        F.count(F.when(fin & exact_decimal(amount).isNull(), True)).alias("n_inexact"),
-        F.sum(F.when(fin, amount)).alias("dbl_sum"),
-        F.max(amount).alias("max_amount"),
-        F.min(amount).alias("min_amount"),
-    ]
+def sum_parts(amount: Column) -> dict[str, Column]:
+    """What one amount adds to each column of ``SUM_PARTIAL_NAMES``; null adds nothing.
+
+    An amount from 1e-7 up to 1e38 is the exact sum of three decimals: multiples of
+    1e20 (``high_sum``, in that unit), six decimals (``dec_sum``), and what is finer
+    (``fine_sum``).  Adding and taking away amounts therefore leaves no rounding
+    behind.  Only amounts outside that range are added as doubles (``dbl_sum``).
+    """
+    size = F.abs(amount)
+    near = F.when(size < EXACT_LIMIT, amount.try_cast(EXACT_SUM_TYPE))
+    is_near = near.cast("double") == amount
+    fine = F.when(size < 1e13, amount.try_cast("decimal(37,24)"))  # larger amounts have no finer digits
+    is_fine = fine.cast("double") == amount
+    wide = F.when((size >= EXACT_LIMIT) & (size < 1e38), amount.try_cast("decimal(38,0)"))
+    high = F.expr(_HIGH_UNIT)
+    loose = finite(amount) & ~F.coalesce(is_near | is_fine, F.lit(False)) & wide.isNull()
+    return {
+        "n_rows": F.lit(1),
+        "n_amount": F.when(amount.isNotNull(), 1),
+        "n_nan": F.when(F.isnan(amount), 1),
+        "n_pinf": F.when(amount == F.lit(float("inf")), 1),
+        "n_ninf": F.when(amount == F.lit(float("-inf")), 1),
+        "dec_sum": F.when(is_near | is_fine, near).otherwise((wide % high).cast(EXACT_SUM_TYPE)),
+        "fine_sum": F.when(~is_near & is_fine, (fine - near.cast("decimal(37,24)")).cast("decimal(28,24)")),
+        "high_sum": ((wide - wide % high) / high).cast("decimal(28,0)"),
+        "n_inexact": F.when(loose, 1),
+        "dbl_sum": F.when(loose, amount),
+    }
 
 
 def sum_partials(amount: Column) -> list[Column]:
-    """The subset of ``amount_partials`` that ``exact_sum`` needs; all of them
+    """Partial aggregates of an amount column that ``exact_sum`` needs; all of them
     add up, so they can also be maintained as running differences."""
-    return [c for name, c in zip(PARTIAL_NAMES, amount_partials(amount))
-            if name in SUM_PARTIAL_NAMES]
+    return [F.coalesce(F.sum(part), F.lit(0)).alias(name) for name, part in sum_parts(amount).items()]
+
+
+def amount_partials(amount: Column) -> list[Column]:
+    """``sum_partials`` with the maximum and minimum, so statistics can be
+    pre-aggregated per position before a join and finished per group after it."""
+    return [*sum_partials(amount), F.max(amount).alias("max_amount"), F.min(amount).alias("min_amount")]
 
 
 def combine_partials() -> list[Column]:
     """Aggregates that combine ``amount_partials`` rows into a group's totals."""
-    return [F.sum(c).alias(c) for c in ADDITIVE_PARTIAL_NAMES] + [
+    return [F.sum(c).alias(c) for c in SUM_PARTIAL_NAMES] + [
         F.max("max_amount").alias("max_amount"), F.min("min_amount").alias("min_amount")]
 
 
@@ -90,12 +103,24 @@ def _non_finite_override(value: Column) -> Column:
             .otherwise(value))
 
 
+def _exact_total() -> Column:
+    """The decimal total without its finest digits; null if it is 1e31 or more."""
+    high = F.when(F.abs("high_sum") < 10 ** 11, (F.col("high_sum") * F.expr(_HIGH_UNIT)).cast(EXACT_SUM_TYPE))
+    return F.when(F.col("high_sum") == 0, F.col("dec_sum")).otherwise(high + F.col("dec_sum"))
+
+
+def _double_total() -> Column:
+    """The total as a double."""
+    rough = F.col("high_sum").cast("double") * EXACT_LIMIT + F.col("dec_sum").cast("double")
+    total = F.coalesce(_exact_total().cast("double"), rough) + F.col("fine_sum").cast("double")
+    return F.when(F.col("n_inexact") > 0, total + F.col("dbl_sum")).otherwise(total)
+
+
 def exact_sum() -> Column:
     """Sum of the non-null amounts from combined partials: null if none, NaN
-    if any NaN, and otherwise the exact decimal total as a double, or the sum of
-    doubles if an amount is too large or too fine for the decimal type."""
-    return _non_finite_override(
-        F.when(F.col("n_inexact") > 0, F.col("dbl_sum")).otherwise(F.coalesce(F.col("dec_sum"), F.lit(0).cast(EXACT_SUM_TYPE)).cast("double")))
+    if any NaN, and otherwise the exact total as a double.  Amounts outside the
+    range of ``sum_parts`` are added to it as doubles."""
+    return _non_finite_override(_double_total())
 
 
 def exact_rounded_mean() -> Column:
@@ -104,18 +129,23 @@ def exact_rounded_mean() -> Column:
 
     The mean is the exact decimal total over the count, and the rounding is
     integer arithmetic: floor((2|S| + n) / 2n) with the sign of S, so a mean
-    of exactly .5 always rounds outwards whatever the summation order.  Groups
-    with an amount that decimals don't hold round the mean of doubles alike.
+    of exactly .5 always rounds outwards whatever the summation order.  S counts
+    whole millionths: what is finer can't lift |S| over a half.  Totals of 1e30
+    or more, or with amounts that decimals don't hold, round the mean of doubles.
     """
-    scaled = (F.col("dec_sum") * F.lit(_SCALE)).cast("decimal(38,0)")
-    m = (F.col("n_finite") * F.lit(_SCALE)).cast("decimal(38,0)")
-    a = F.abs(scaled) * F.lit(2) + m
+    # Carry the finest digits over, so that a rest from 0 up to a millionth remains.
+    carried = F.floor("fine_sum", F.lit(6))
+    total = _exact_total() + carried
+    scaled = (total * F.lit(_SCALE)).cast("decimal(38,0)")
+    below = scaled < 0
+    size = F.when(below & (F.col("fine_sum") > carried), -scaled - F.lit(1)).otherwise(F.abs(scaled))
+    m = (F.col("n_amount") * F.lit(_SCALE)).cast("decimal(38,0)")
+    a = size * F.lit(2) + m
     b = m * F.lit(2)
     q = ((a - F.pmod(a, b)) / b).cast("double")
-    signed = F.when(scaled < 0, -q).otherwise(q)
-    rough = F.col("dbl_sum") / F.col("n_finite")
-    rough = F.signum(rough) * F.floor(F.abs(rough) + 0.5).cast("double")
-    large = F.abs(F.col("dbl_sum") / F.col("n_finite")) >= 2.0 ** 52  # has no fraction
-    rough = F.when(large, F.col("dbl_sum") / F.col("n_finite")).otherwise(rough)
-    return _non_finite_override(F.when(
-        F.col("n_finite") > 0, F.when(F.col("n_inexact") > 0, rough).otherwise(signed)))
+    signed = F.when(below, -q).otherwise(q)
+    mean = _double_total() / F.col("n_amount")
+    rough = F.when(F.abs(mean) >= 2.0 ** 52, mean) \
+        .otherwise(F.signum(mean) * F.floor(F.abs(mean) + 0.5).cast("double"))  # larger ones have no fraction
+    small = (F.col("n_inexact") == 0) & (F.abs(total).cast("double") < 1e30)
+    return _non_finite_override(F.when(small, signed).otherwise(rough))

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwave.functions.columns import utc_day
-from stockwave.operators.common import (EXACT_SUM_TYPE, amount_partials, combine_partials,
+from stockwave.operators.common import (SUM_PARTIAL_NAMES, amount_partials, combine_partials,
                                         exact_decimal, exact_rounded_mean, exact_sum, finite,
-                                        top_per_key)
+                                        sum_parts, top_per_key)
 from stockwave.session import cut_lineage
 
 HISTORY_COLUMNS = ["position_id", "amount", "recorded_at", "warehouse", "product", "created_at"]
@@ -254,27 +254,16 @@ def daily_closing_stock(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     placed = daily.join(first_registrations(positions).select("position_id", "warehouse", "product"),
                         "position_id", "inner")
 
-    # Contribution of a closing amount to the group's totals.
-    a = F.col("amount")
-    fin = a.isNotNull() & ~F.isnan(a) & (F.abs(a) != F.lit(float("inf")))
-    parts = {
-        "c_pos": F.lit(1),
-        "c_amount": a.isNotNull().cast("int"),
-        "c_nan": F.isnan(a).cast("int"),
-        "c_pinf": (a == F.lit(float("inf"))).cast("int"),
-        "c_ninf": (a == F.lit(float("-inf"))).cast("int"),
-        "c_sum": F.when(fin, exact_decimal(a)).otherwise(F.lit(0).cast(EXACT_SUM_TYPE)),
-        "c_inexact": (fin & exact_decimal(a).isNull()).cast("int"),
-        "c_double": F.when(fin, a).otherwise(F.lit(0.0)),
-    }
+    # What a closing amount adds to the group's totals; differences of these are exact.
     contrib = placed.select("position_id", "warehouse", "product", "day",
-                            *[F.coalesce(v, F.lit(0)).alias(k) for k, v in parts.items()])
+                            *[F.coalesce(part, F.lit(0)).alias(name)
+                              for name, part in sum_parts(F.col("amount")).items()])
     by_pos = Window.partitionBy("position_id").orderBy("day")
     deltas = contrib.select(
         "warehouse", "product", "day",
-        *[(F.col(k) - F.coalesce(F.lag(k).over(by_pos), F.lit(0))).alias(k) for k in parts])
+        *[(F.col(c) - F.coalesce(F.lag(c).over(by_pos), F.lit(0))).alias(c) for c in SUM_PARTIAL_NAMES])
     per_day = deltas.groupBy("warehouse", "product", "day").agg(
-        *[F.sum(k).alias(k) for k in parts])
+        *[F.sum(c).alias(c) for c in SUM_PARTIAL_NAMES])
     # One row per group and day, read twice: for the last day and for the totals.
     per_day = cut_lineage(per_day)
     last_day = per_day.select(F.max("day")).scalar()
@@ -282,19 +271,13 @@ def daily_closing_stock(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     running = per_day.select(
         "warehouse", "product", "day",
         F.coalesce(F.lead("day").over(by_group), F.date_add(F.lit(last_day), 1)).alias("next_day"),
-        *[F.sum(k).over(by_group.rowsBetween(Window.unboundedPreceding, 0)).alias(k)
-          for k in parts])
-    expanded = running.withColumn(
-        "day", F.explode(F.sequence(F.col("day"), F.date_sub(F.col("next_day"), 1))))
-    closing = (F.when((F.col("c_nan") > 0) | ((F.col("c_pinf") > 0) & (F.col("c_ninf") > 0)),
-                      F.lit(float("nan")))
-               .when(F.col("c_pinf") > 0, F.lit(float("inf")))
-               .when(F.col("c_ninf") > 0, F.lit(float("-inf")))
-               .when(F.col("c_inexact") > 0, F.col("c_double"))
-               .when(F.col("c_amount") > 0, F.col("c_sum").cast("double")))
-    return expanded.select("day", "warehouse", "product", closing.alias("closing_stock"),
-                           F.col("c_pos").cast("long").alias("position_count"))
-
+        *[F.sum(c).over(by_group.rowsBetween(Window.unboundedPreceding, 0)).alias(c)
+          for c in SUM_PARTIAL_NAMES])
+    closing = running.select("warehouse", "product", "day", "next_day", exact_sum().alias("closing_stock"),
+                             F.col("n_rows").cast("long").alias("position_count"))
+    return closing.select(
+        F.explode(F.sequence(F.col("day"), F.date_sub(F.col("next_day"), 1))).alias("day"),
+        "warehouse", "product", "closing_stock", "position_count")
 
 
 def daily_stock_movement(changes: DataFrame, positions: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def start_stock_per_warehouse(reading_stream: DataFrame, positions: DataFrame, o
         parts = new.unionByName(old).groupBy("warehouse", "product", "sign").agg(
             *sum_partials(F.col("current_amount")))
         deltas = parts.groupBy("warehouse", "product").agg(
-            *[F.sum(F.col(p) * F.col("sign")).alias(p) for p in _PARTS])
+            *[F.sum(F.when(F.col("sign") < 0, -F.col(p)).otherwise(F.col(p))).alias(p) for p in _PARTS])
         changelog.write_batch(deltas, group_log, batch_id)
         batch.unpersist()
 
