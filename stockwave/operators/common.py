@@ -54,21 +54,24 @@ def sum_parts(amount: Column) -> dict[str, Column]:
     behind.  Only amounts outside that range are added as doubles (``dbl_sum``).
     """
     size = F.abs(amount)
-    near = F.when(size < EXACT_LIMIT, amount.try_cast(EXACT_SUM_TYPE))
-    is_near = near.cast("double") == amount
-    fine = F.when(size < 1e13, amount.try_cast("decimal(37,24)"))  # larger amounts have no finer digits
-    is_fine = fine.cast("double") == amount
+    # Nearly all amounts have few digits.  Doubles tell so exactly, and spare the slow conversion.
+    millionths = F.rint(amount * F.lit(float(_SCALE)))
+    usual = (size < 1e9) & (millionths / F.lit(float(_SCALE)) == amount)
+    quick = (millionths.cast("long").cast("decimal(16,0)") * F.expr("0.000001BD")).cast(EXACT_SUM_TYPE)
+    near, high = amount.try_cast(EXACT_SUM_TYPE), F.expr(_HIGH_UNIT)
     wide = F.when((size >= EXACT_LIMIT) & (size < 1e38), amount.try_cast("decimal(38,0)"))
-    high = F.expr(_HIGH_UNIT)
-    loose = finite(amount) & ~F.coalesce(is_near | is_fine, F.lit(False)) & wide.isNull()
+    finer = amount.try_cast("decimal(37,24)") - near.cast("decimal(37,24)")
+    loose = ((size > 0) & (size < 1e-7)) | ((size >= 1e38) & (size < float("inf")))
     return {
         "n_rows": F.lit(1),
         "n_amount": F.when(amount.isNotNull(), 1),
         "n_nan": F.when(F.isnan(amount), 1),
         "n_pinf": F.when(amount == F.lit(float("inf")), 1),
         "n_ninf": F.when(amount == F.lit(float("-inf")), 1),
-        "dec_sum": F.when(is_near | is_fine, near).otherwise((wide % high).cast(EXACT_SUM_TYPE)),
-        "fine_sum": F.when(~is_near & is_fine, (fine - near.cast("decimal(37,24)")).cast("decimal(28,24)")),
+        "dec_sum": F.when(usual, quick).when((size >= 1e-7) & (size < EXACT_LIMIT), near)
+                    .otherwise((wide % high).cast(EXACT_SUM_TYPE)),
+        # Doubles from 1e13 on have no digits after the sixth decimal.
+        "fine_sum": F.when(~usual & (size >= 1e-7) & (size < 1e13), finer.cast("decimal(28,24)")),
         "high_sum": ((wide - wide % high) / high).cast("decimal(28,0)"),
         "n_inexact": F.when(loose, 1),
         "dbl_sum": F.when(loose, amount),
@@ -130,13 +133,14 @@ def exact_rounded_mean() -> Column:
     The mean is the exact decimal total over the count, and the rounding is
     integer arithmetic: floor((2|S| + n) / 2n) with the sign of S, so a mean
     of exactly .5 always rounds outwards whatever the summation order.  S counts
-    whole millionths: what is finer can't lift |S| over a half.  Totals of 1e30
+    whole millionths: what is finer can't lift |S| over a half.  Totals of 1e25
     or more, or with amounts that decimals don't hold, round the mean of doubles.
     """
     # Carry the finest digits over, so that a rest from 0 up to a millionth remains.
     carried = F.floor("fine_sum", F.lit(6))
     total = _exact_total() + carried
-    scaled = (total * F.lit(_SCALE)).cast("decimal(38,0)")
+    small = (F.col("n_inexact") == 0) & (F.abs(total).cast("double") < 1e25)
+    scaled = (F.when(small, total) * F.lit(_SCALE)).cast("decimal(38,0)")
     below = scaled < 0
     size = F.when(below & (F.col("fine_sum") > carried), -scaled - F.lit(1)).otherwise(F.abs(scaled))
     m = (F.col("n_amount") * F.lit(_SCALE)).cast("decimal(38,0)")
@@ -147,5 +151,4 @@ def exact_rounded_mean() -> Column:
     mean = _double_total() / F.col("n_amount")
     rough = F.when(F.abs(mean) >= 2.0 ** 52, mean) \
         .otherwise(F.signum(mean) * F.floor(F.abs(mean) + 0.5).cast("double"))  # larger ones have no fraction
-    small = (F.col("n_inexact") == 0) & (F.abs(total).cast("double") < 1e30)
     return _non_finite_override(F.when(small, signed).otherwise(rough))

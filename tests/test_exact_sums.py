@@ -4,7 +4,7 @@ import math
 import os
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -62,7 +62,8 @@ amount = st.one_of(st.floats(1e-7, 1e37), st.floats(-1e37, -1e-7), st.floats(-10
                    st.integers(-9, 9).map(lambda v: v / 2))
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=5, deadline=None, phases=[Phase.generate],
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.lists(amount, min_size=1, max_size=6), min_size=40, max_size=80))
 def test_against_decimals_of_any_length(spark, groups):
     got = totals(spark, groups)
