@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +22,12 @@ from pyspark.sql.types import StructType
 
 from stockwave.llm.layouts import labelled_pages
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
+# A tag runs to its ">", past quoted ones; a quote that is never closed is an ordinary character.
+# Nothing here gives back what it has matched, so a page is read in one go however broken it is.
+TOKEN = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+                       |<(/?)([a-zA-Z][^\s/>]*+)((?:[^'">]++|"(?:[^"]*+")?+|'(?:[^']*+')?+)*+)(?:>|\Z)
+                       |<[!?][^>]*+(?:>|\Z)""", re.S | re.X)
+LONG_REFERENCE = re.compile(r"&#([0-9]{9,});?")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 WORD = re.compile(r"[a-z]+")
 HIDDEN = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "select", "object"}
@@ -33,21 +39,63 @@ CLOSES_ITSELF = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
 MAIN_MARK = "data-main"
 
 
-def blocks(page: str) -> list[tuple[str, list[str], bool]]:
+class OpenElements:
+    """The elements around a place of a page, with the names that describe them."""
+
+    def __init__(self, known: Container[str] | None):
+        self.known = known
+        self.stack: list[tuple[str, list[str], bool]] = []
+        self.tags: Counter[str] = Counter()
+        self.names: Counter[str] = Counter()
+        self.marked = 0
+
+    def open(self, tag: str, attributes: str) -> None:
+        words = [w for m in NAMES.finditer(attributes) for w in WORD.findall((m[1] or m[2] or m[3] or "").lower())]
+        names = [n for n in (f"<{tag}>", *words) if self.known is None or n in self.known]
+        self.stack.append((tag, names, MAIN_MARK in attributes))
+        self.tags[tag] += 1
+        self.names.update(names)
+        self.marked += self.stack[-1][2]
+
+    def close(self, tag: str) -> None:
+        """Leave the innermost element of this tag and all within it."""
+        while self.tags[tag]:
+            last, names, marked = self.stack.pop()
+            self.tags[last] -= 1
+            self.marked -= marked
+            for name in names:
+                self.names[name] -= 1
+                if not self.names[name]:
+                    del self.names[name]
+            if last == tag:
+                break
+
+
+def decode_references(text: str) -> str:
+    """Replace character references; numbers too long to be a character give U+FFFD."""
+    def shorten(found: re.Match[str]) -> str:
+        digits = found[1].lstrip("0")
+        return f"&#{digits or 0};" if len(digits) < 8 else "\ufffd"
+
+    return html.unescape(LONG_REFERENCE.sub(shorten, text))
+
+
+def blocks(page: str, known: Container[str] | None = None) -> list[tuple[str, list[str], bool]]:
     """Text, features and annotation of each block of a page, in order.
 
     A block is a run of text without a block-level tag.  Features name the
-    elements around it with the words of their class, id and role.
+    elements around it with the words of their class, id and role; with
+    ``known``, only the names in it.
     """
-    out, stack, text, linked = [], [], [], 0
+    out, text, linked = [], [], 0
+    around = OpenElements(known)
     at = 0
 
     def flush() -> None:
         nonlocal linked
-        joined = " ".join(html.unescape("".join(text)).split())
+        joined = " ".join(decode_references("".join(text)).split())
         if joined:
-            around = {name for element in stack for name in element[1]}
-            out.append((joined, [*around, *text_features(joined, linked)], any(e[2] for e in stack)))
+            out.append((joined, [*around.names, *text_features(joined, linked)], around.marked > 0))
         text.clear()
         linked = 0
 
@@ -55,7 +103,7 @@ def blocks(page: str) -> list[tuple[str, list[str], bool]]:
         found = TOKEN.search(page, at)
         part = page[at:found.start() if found else len(page)]
         text.append(part)
-        if any(e[0] == "a" for e in stack[-3:]):
+        if any(e[0] == "a" for e in around.stack[-3:]):
             linked += len(part)
         if not found:
             break
@@ -68,17 +116,14 @@ def blocks(page: str) -> list[tuple[str, list[str], bool]]:
         elif name == "br":
             text.append(" ")
         if found[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+            around.close(name)
         elif name in HIDDEN:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            end = re.compile(rf"</{name}(?=[\s/>])[^>]*+(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID:
-            if name in CLOSES_ITSELF and stack and stack[-1][0] == name:
-                stack.pop()
-            words = [w for m in NAMES.finditer(found[3]) for w in WORD.findall((m[1] or m[2] or m[3] or "").lower())]
-            stack.append((name, (f"<{name}>", *words), MAIN_MARK in found[3]))
+            if name in CLOSES_ITSELF and around.stack and around.stack[-1][0] == name:
+                around.close(name)
+            around.open(name, found[3])
     flush()
     return out
 
@@ -156,7 +201,7 @@ def default_model() -> ChainModel:
 
 
 def main_text(page: str | None, model: ChainModel) -> str:
-    found = blocks(page or "")
+    found = blocks(page or "", model.weights)
     return "\n\n".join(b[0] for b, main in zip(found, model.decode([b[1] for b in found])) if main)
 
 
