@@ -3,7 +3,9 @@
 A passage of m characters that a document holds with at most e edits shares at
 least m - q + 1 - e q of its q-grams with it, on diagonals that lie at most e
 apart.  Shared q-grams are therefore counted in overlapping bands of diagonals,
-and only bands that reach the bound are aligned.
+and only bands that reach the bound are aligned.  Grams that very many places of
+the passages share are left out of the count where the bound allows it: each one
+left out lowers the bound by one, so that no passage is missed.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from stockwave.llm.hashing import BYTE_VALUES, IS_SPACE, LOWER, U64, SpanHasher,
 Q = 8
 FILTER_BITS = 22
 BLOCK_BYTES = 8_000_000
+COMMON = 64  # places that share a gram before it counts as common
+HITS = 2_000_000  # shared grams held at a time
+NO_TEXT = 255  # no byte of UTF-8
 FOLD = np.where(IS_SPACE, 32, LOWER).astype(np.uint8)  # A-Z lower-cased, white space as spaces
 
 
@@ -37,51 +42,88 @@ class Passages:
         item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams])
         hashes = np.concatenate(grams)
+        kept = self._without_common(hashes, item)
+        hashes, item, place = hashes[kept], item[kept], place[kept]
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.item, self.place = hashes[order], item[order], place[order]
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[(hashes >> U64(64 - FILTER_BITS)).astype(np.int64)] = True
+        self.size, self.longest = size, int(size.max())
+
+    def _without_common(self, hashes: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Leave out each item's commonest grams, up to half its bound, and lower the bound."""
+        _, gram, places = np.unique(hashes, return_inverse=True, return_counts=True)
+        shared = places[gram]
+        order = np.lexsort((-shared, item))
+        first = np.searchsorted(item, np.arange(len(self.ids)))
+        rank = np.arange(len(item)) - first[item]  # `item` ascends, so it is its own sorted order
+        dropped = order[(rank < self.needed[item] // 2) & (shared[order] > COMMON)]
+        self.needed = self.needed - np.bincount(item[dropped], minlength=len(self.ids))
+        kept = np.ones(len(item), bool)
+        kept[dropped] = False
+        return kept
 
     def bands(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Row, item and first diagonal of the bands of a block with enough shared grams."""
+        """Row, item and first diagonal of the bands of a block with enough shared grams.
+
+        Shared grams are taken in the order of the text, ``HITS`` at a time.  Of
+        earlier ones only the counts of bands that may still grow are kept.
+        """
         grams = SpanHasher(BYTE_VALUES[data]).windows(Q)
         at = np.flatnonzero(self.seen[(grams >> U64(64 - FILTER_BITS)).astype(np.int64)])
+        at = at[at + Q <= offsets[np.searchsorted(offsets, at, "right")]]
         low = np.searchsorted(self.hashes, grams[at], "left")
         n = np.searchsorted(self.hashes, grams[at], "right") - low
+        at, low, n = at[n > 0], low[n > 0], n[n > 0]
+        turn = np.cumsum(n) // HITS
+        edges = [0, *(np.flatnonzero(np.diff(turn)) + 1).tolist(), len(at)]
+        span = len(data) + self.longest + 2
+        code, count = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for lo, hi in zip(edges, edges[1:]):
+            new = self._band_codes(at[lo:hi], low[lo:hi], n[lo:hi], offsets, span)
+            code, inverse = np.unique(np.concatenate([code, new]), return_inverse=True)
+            count = np.bincount(inverse, np.concatenate([count, np.ones(len(new), np.int64)]),
+                                len(code)).astype(np.int64)
+            key, band = code // span, code % span - 1
+            row, item = key // len(self.ids), key % len(self.ids)
+            start = band * (self.edits[item] + 1) - self.longest
+            done = np.full(len(code), hi == len(at))
+            if hi < len(at):
+                done = start + 2 * (self.edits[item] + 1) <= at[hi] - self.size[item]
+            full = done & (count >= self.needed[item])
+            yield from zip(row[full].tolist(), item[full].tolist(), start[full].tolist())
+            code, count = code[~done], count[~done]
+
+    def _band_codes(self, at: np.ndarray, low: np.ndarray, n: np.ndarray, offsets: np.ndarray,
+                    span: int) -> np.ndarray:
+        """Row, item and band, as one number, of both bands that each shared gram lies in."""
         hit = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         at, item = np.repeat(at, n), self.item[hit]
         row = np.searchsorted(offsets, at, "right") - 1
-        inside = at + Q <= offsets[row + 1]
-        step = self.edits[item] + 1
         # Bands are two steps wide and start at every step, so each spread of e lies in one.
-        band = (at - self.place[hit] + (1 << 20) * step) // step
-        key = row * len(self.ids) + item
-        key, band = key[inside], band[inside]
-        both = np.stack([np.append(key, key), np.append(band, band - 1)])
-        order = np.lexsort((both[1], both[0]))
-        key, band = both[:, order]
-        lead = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (band[1:] != band[:-1]))) \
-            if len(key) else np.zeros(0, np.int64)
-        count = np.diff(np.append(lead, len(key)))
-        key, band = key[lead], band[lead]
-        row, item = key // len(self.ids), key % len(self.ids)
-        full = count >= self.needed[item]
-        start = (band - (1 << 20)) * (self.edits[item] + 1)
-        yield from zip(row[full].tolist(), item[full].tolist(), start[full].tolist())
+        band = (at - self.place[hit] + self.longest) // (self.edits[item] + 1)
+        code = (row * len(self.ids) + item) * span + band
+        return np.concatenate([code, code + 1])
 
 
 def align(passage: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int] | None:
     """The fewest edits, up to ``most``, that turn ``passage`` into a part of ``text``,
-    and where that part ends.  ``text`` is the band's region, so a row of the
-    table holds no more than the band."""
-    steps = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for i, char in enumerate(passage, 1):
-        new = np.append(i, np.minimum(row[:-1] + (text != char), row[1:] + 1))
+    and where that part ends.
+
+    ``text`` is longer than ``passage`` by the width of the band.  Only the
+    diagonals of the band are filled: entry k of a row stands for the passage's
+    first i characters against a part of the text that ends at i + k.
+    """
+    width = len(text) - len(passage) + 1
+    steps = np.arange(width)
+    row = np.zeros(width, np.int64)
+    for i, char in enumerate(passage):
+        new = row + (text[i:i + width] != char)
+        new[:-1] = np.minimum(new[:-1], row[1:] + 1)
         row = np.minimum.accumulate(new - steps) + steps
         if row.min() > most:
             return None
-    return int(row.min()), int(row.argmin())
+    return int(row.min()), len(passage) + int(row.argmin())
 
 
 def find_passages(data: np.ndarray, offsets: np.ndarray,
@@ -91,17 +133,18 @@ def find_passages(data: np.ndarray, offsets: np.ndarray,
     done: dict[tuple[int, int], int] = {}
     for row, item, start in passages.bands(data, offsets):
         passage, edits = passages.texts[item], int(passages.edits[item])
-        lo = max(start - edits, int(offsets[row]))
-        hi = min(start + 3 * edits + 2 + len(passage), int(offsets[row + 1]))
-        if done.get((row, item), -1) > lo + edits:
+        lo, hi = start - edits, start + 3 * edits + 2 + len(passage)
+        first, last = int(offsets[row]), int(offsets[row + 1])
+        if done.get((row, item), -1) > max(lo, first) + edits:
             continue  # the neighbouring band has found this place
-        exact = data[lo:hi].tobytes().find(passage.tobytes())
-        found = (0, exact + len(passage)) if exact >= 0 else align(passage, data[lo:hi], edits)
+        region = np.pad(data[max(lo, first):min(hi, last)], (max(first - lo, 0), max(hi - last, 0)),
+                        constant_values=NO_TEXT)
+        exact = region.tobytes().find(passage.tobytes())
+        found = (0, exact + len(passage)) if exact >= 0 else align(passage, region, edits)
         if found:
             end = lo + found[1]
             done[row, item] = end
-            yield (row, item, max(end - len(passage), int(offsets[row])) - int(offsets[row]),
-                   end - int(offsets[row]), found[0])
+            yield row, item, max(end - len(passage), first) - first, end - first, found[0]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1) -> DataFrame:
