@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwave.operators.components import components
 from stockwave.operators.skew import SALT, join_salted, prepare_hot_keys, salt_rows, salted_join
 from stockwave.session import cut_lineage
 
@@ -97,39 +98,13 @@ def pagerank(reposts: DataFrame, iterations: int = 20, checkpoint_every: int = 5
 def connected_components(reposts: DataFrame) -> DataFrame:
     """Connected components of users linked by reposts in either direction.
 
-    Min-label propagation with shortcutting: each round a node takes the
-    smallest label among itself and its neighbours, then jumps to its label's
-    label.  Labels are always members of the node's component, so the loop
-    converges to the component's smallest user id; it stops when no label
-    changes.
+    One row per user: ``component_id`` is the smallest user id of the component
+    and ``component_size`` the number of its users.  Users without links to
+    others are components of their own; null ids are no users.
     """
-    n_parts = _partitions(reposts)
-    pairs = reposts.where(F.col("user_id").isNotNull() & F.col("subscriber_id").isNotNull()
-                          & (F.col("user_id") != F.col("subscriber_id")))
-    adj_all = (pairs.select(F.col("user_id").alias("node"), F.col("subscriber_id").alias("nbr"))
-               .unionByName(pairs.select(F.col("subscriber_id").alias("node"),
-                                         F.col("user_id").alias("nbr")))
-               .distinct())
-    # A user linked to very many others is a hot key of the adjacency: salt once.
-    hot = prepare_hot_keys(adj_all, ["node"])
-    adj = cut_lineage(salt_rows(adj_all, hot, ["node"]).repartition(n_parts, "node", SALT))
-    labels = cut_lineage(_nodes(reposts).select("node", F.col("node").alias("label"))
-                         .repartition(n_parts, "node"))
-    while True:
-        pushed = join_salted(adj, labels, hot, ["node"]).select(F.col("nbr").alias("node"), "label")
-        proposed = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
-        # Each label's own label; a giant component makes one label hot.
-        hop = proposed.select(F.col("label").alias("node")).distinct() \
-            .join(proposed.select("node", F.col("label").alias("label2")), "node") \
-            .select(F.col("node").alias("label"), "label2")
-        jumped = salted_join(proposed, hop, ["label"], "left").select(
-            "node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        new_labels = cut_lineage(jumped.repartition(n_parts, "node"))
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
+    found = components(reposts.select("user_id", "subscriber_id")).withColumnRenamed("component", "label")
+    labels = cut_lineage(_nodes(reposts).join(found, "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return salted_join(labels, sizes, ["label"]).select(
+    return labels.join(sizes, "label").select(
         F.col("node").alias("user_id"), F.col("label").alias("component_id"), "component_size")

@@ -4,9 +4,6 @@ Redeliveries are dropped and reposts counted in the state store, without a water
 so a row counts in its own hour however late it arrives.  Counts only grow.  A
 message outside an hour's ranking can therefore enter it only with a new count,
 and the ranking after a batch follows from the one before it and the counts that changed.
-
-The ranking has two folders that take turns.  A batch reads the one and replaces the
-other, so a reader always finds a complete table and a batch can be repeated.
 """
 
 from __future__ import annotations
@@ -16,16 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockwave.operators.common import top_per_key
-from stockwave.sources.fs import path_exists
+from stockwave.streaming.turns import read_newest_turn, read_turn, write_turn
 
 HOUR = 3600
 RANKING = "hour_start long, rank int, message_id long, repost_count long, batch long"
 
 
-def _turn(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/turn-{batch_id % 2}"
-
-
 def start_trending(reposts: DataFrame, output_path: str, checkpoint_path: str, k: int = 10,
                    available_now: bool = True) -> StreamingQuery:
     """Keep the ``k`` most reposted messages of every hour at ``output_path``.
@@ -40,13 +33,11 @@ def start_trending(reposts: DataFrame, output_path: str, checkpoint_path: str, k
               .groupBy(hour.alias("hour_start"), "message_id").agg(F.count(F.lit(1)).alias("repost_count")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
-        if batch_id > 0:
-            earlier = batch.sparkSession.read.schema(RANKING).parquet(_turn(output_path, batch_id - 1))
-            rows = batch.unionByName(earlier.drop("rank", "batch"))
+        earlier = read_turn(batch.sparkSession, output_path, batch_id - 1, RANKING)
+        rows = batch.unionByName(earlier.drop("rank", "batch"))
         newest = rows.groupBy("hour_start", "message_id").agg(F.max("repost_count").alias("repost_count"))
         ranked = top_per_key(newest, ["hour_start"], [F.desc("repost_count"), F.asc("message_id")], k, "rank")
-        ranked.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(_turn(output_path, batch_id))
+        write_turn(ranked, output_path, batch_id)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -55,8 +46,4 @@ def start_trending(reposts: DataFrame, output_path: str, checkpoint_path: str, k
 
 def read_trending(spark: SparkSession, output_path: str) -> DataFrame:
     """The ranking after the last complete batch: hour_start, rank, message_id, repost_count."""
-    complete = [_turn(output_path, i) for i in (0, 1) if path_exists(spark, f"{_turn(output_path, i)}/_SUCCESS")]
-    if not complete:
-        return spark.createDataFrame([], RANKING).drop("batch")
-    rows = spark.read.schema(RANKING).parquet(*complete)
-    return rows.where(F.col("batch") == rows.select(F.max("batch")).scalar()).drop("batch")
+    return read_newest_turn(spark, output_path, RANKING).drop("batch")

@@ -110,16 +110,23 @@ def test_hourly_stats_drop_readings_more_than_a_day_late(spark, scratch):
         [(2, 6.0, 2 * day + 5)],                  # the watermark now applies to late rows
         [(1, 7.0, 30)],                           # over a day late: dropped
         [(1, 1.0, 6 * day)]], AMOUNTS)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
-        .option("recursiveFileLookup", True).parquet(src)
-    window_stats.start_hourly_stats(stream, positions, f"{scratch}/out",
-                                    f"{scratch}/ckpt").awaitTermination()
-    got = {(r["warehouse"], int(r["window_start"].timestamp())): (r["reading_count"], r["avg_amount"])
-           for r in spark.read.parquet(f"{scratch}/out").collect()}
-    assert got[("W", 0)] == (2, 2.0)
-    assert got[("V", hour)] == (1, 5.0)
-    assert got[("V", 2 * day)] == (1, 6.0)
-    assert got[("W", 3 * day)] == (1, 9.0)
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+            .option("recursiveFileLookup", True).parquet(src)
+        window_stats.start_hourly_stats(stream, positions, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+        rows = window_stats.read_hourly_stats(spark, f"{scratch}/out").collect()
+        found = {(r["warehouse"], int(r["window_start"].timestamp())): (r["reading_count"], r["avg_amount"])
+                 for r in rows}
+        assert len(found) == len(rows)
+        return found
+
+    expected = {("W", 0): (2, 2.0), ("V", hour): (1, 5.0), ("V", 2 * day): (1, 6.0), ("W", 3 * day): (1, 9.0),
+                ("W", 6 * day): (1, 1.0)}  # the last hour is there before the watermark has passed it
+    assert run() == expected
+    assert run() == expected
+    spark.createDataFrame([(1, 2.0, 6 * day + 9), (2, 8.0, 6 * day - hour)], AMOUNTS).coalesce(1).write.parquet(f"{src}/b009")
+    assert run() == expected | {("W", 6 * day): (2, 1.5), ("V", 6 * day - hour): (1, 8.0)}
 
 
 def test_registry_tables_merge(spark, scratch):
