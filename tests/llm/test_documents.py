@@ -13,6 +13,7 @@ from stockwave.llm.decontamination import benchmark_matches
 from stockwave.llm.near_dedup import (
     BANDS, BINS, MARGIN, SET_BITS, _stray_links, near_duplicates, signatures)
 from stockwave.llm.packing import pack
+from stockwave.llm.queries import repeated_passages
 from stockwave.llm.repeats import repeated_spans, without_spans
 from stockwave.llm.samples import balanced_sample
 from stockwave.llm.sharding import shard_by_size
@@ -218,6 +219,18 @@ def test_repeats_keep_the_columns_of_the_caller(spark):
         ("a", 7, [(0, 50)]), ("b", 8, [(1, 46)]), ("c", 9, [])]
 
 
+def test_repeated_passages_of_a_folder(spark, scratch):
+    pick = random.Random(9)
+    shared = words(pick, 200)
+    texts = {1: f"12é{shared}xyz", 2: f"{shared}é", 3: f"1{shared}2{shared}3", 4: "short", 5: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    kept = {1: "12éxyz", 2: "é", 3: "123", 4: "short", 5: ""}
+    for r in repeated_passages(spark, scratch).collect():
+        n_bytes = len((texts[r.doc_id] or "").encode())
+        assert (r.text, r.n_bytes, r.n_removed) == (kept[r.doc_id], n_bytes, n_bytes - len(kept[r.doc_id].encode()))
+        assert r.kept_sha256 == hashlib.sha256(kept[r.doc_id].encode()).hexdigest()
+
+
 def test_rare_sources_and_special_tokens_are_packed_whole(spark):
     from tokenizers import Tokenizer
 
