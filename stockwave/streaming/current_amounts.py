@@ -17,6 +17,7 @@ from stockwave.operators import inventory as inv
 from stockwave.operators.common import SUM_PARTIAL_NAMES, exact_sum, sum_partials
 from stockwave.session import cut_lineage
 from stockwave.streaming import changelog
+from stockwave.streaming.turns import read_turn, write_turn
 
 
 def latest_per_position(reading_stream: DataFrame) -> DataFrame:
@@ -60,51 +61,28 @@ def read_current_amounts(spark: SparkSession, output_path: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 _PARTS = SUM_PARTIAL_NAMES
+# The current reading of each position, and the one that the last batch replaced by it.
+_CURRENT = ("position_id long, amount double, recorded_at long, changed boolean, had_old boolean, "
+            "old_amount double, batch long")
 
 
-# NaN travels as a flag: pandas-to-Arrow conversion would turn it into null.
-_STATE_SCHEMA = "t long, t_null boolean, a double, a_null boolean, a_nan boolean"
-_CHANGE_SCHEMA = ("position_id long, had_old boolean, old_a double, old_a_null boolean, "
-                  "old_a_nan boolean, new_a double, new_a_null boolean, new_a_nan boolean")
-_NO_READING = (0, True, 0.0, True, False)
+def merge_readings(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Merge one batch of readings into the table of current readings at ``path``.
 
-
-def _rank(t, t_null, a, a_null, a_nan) -> tuple:
-    """Reading order: latest time (null times last), then larger amount with
-    NaN above any number and null last; the greatest tuple is current."""
-    return (not t_null, 0 if t_null else t, not a_null, a_nan, a)
-
-
-def _track_current(key, batches, state):
-    """Stateful step per position: fold the new readings into the stored
-    current reading and emit (old, new) when the current amount changes."""
-    import numpy as np
-    import pandas as pd
-
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        # lexsort orders by the last key first: the last row is the current one.
-        i = np.lexsort((pdf["a"].to_numpy(), pdf["a_nan"].to_numpy(), pdf["k3"].to_numpy(),
-                        pdf["t"].to_numpy(), pdf["k1"].to_numpy()))[-1]
-        row = (int(pdf["t"].iat[i]), bool(pdf["t_null"].iat[i]), float(pdf["a"].iat[i]),
-               bool(pdf["a_null"].iat[i]), bool(pdf["a_nan"].iat[i]))
-        if best is None or _rank(*row) > _rank(*best):
-            best = row
-    if best is None or (old is not None and _rank(*best) <= _rank(*old)):
-        return
-    state.update(best)
-    o = old if old is not None else _NO_READING
-    yield pd.DataFrame({"position_id": [key[0]], "had_old": [old is not None],
-                        "old_a": [o[2]], "old_a_null": [o[3]], "old_a_nan": [o[4]],
-                        "new_a": [best[2]], "new_a_null": [best[3]], "new_a_nan": [best[4]]})
-
-
-def _amount(prefix: str):
-    return (F.when(F.col(f"{prefix}_null"), F.lit(None).cast("double"))
-            .when(F.col(f"{prefix}_nan"), F.lit(float("nan"))).otherwise(F.col(prefix)))
+    Returns the positions whose current reading the batch changed, each with its new
+    and old amount.  A late, older reading changes nothing.
+    """
+    spark = batch.sparkSession
+    new = batch.where(F.col("position_id").isNotNull()).groupBy("position_id").agg(
+        F.max(inv.reading_rank_key("event_time", "amount")).alias("new"))
+    old = read_turn(spark, path, batch_id - 1, _CURRENT).select("position_id", inv.reading_rank_key().alias("old"))
+    best = F.greatest("new", "old")
+    merged = new.join(old, "position_id", "full").select(
+        "position_id", best["amount"].alias("amount"), best["time"].alias("recorded_at"),
+        (F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old")))).alias("changed"),
+        F.col("old").isNotNull().alias("had_old"), F.col("old.amount").alias("old_amount"))
+    write_turn(merged, path, batch_id)
+    return read_turn(spark, path, batch_id, _CURRENT).where("changed")
 
 
 def start_stock_per_warehouse(reading_stream: DataFrame, positions: DataFrame, output_path: str,
@@ -112,49 +90,29 @@ def start_stock_per_warehouse(reading_stream: DataFrame, positions: DataFrame, o
                               ) -> StreamingQuery:
     """Start the job that keeps stock per warehouse and product current.
 
-    A stateful step per position (``applyInPandasWithState``) keeps each
-    position's current reading in the state store and emits the old and new
-    amount whenever a batch replaces it; a late, older reading emits nothing.
-    Each batch then turns those pairs into changes of its groups' totals
-    (new contribution minus old) and appends them to a group change log, so
-    no batch re-reads earlier output.  Totals are exact decimals, so
-    replacing an amount moves the sum by exactly the difference.
+    Each batch is reduced to the latest reading of every position and merged into a
+    table of current readings, which has one row per position.  Where that replaces
+    an amount, the batch changes the group's totals by the new contribution minus the
+    old one, and appends these changes to a group change log.  Totals are exact
+    decimals, so replacing an amount moves the sum by exactly the difference.  A
+    batch that is repeated after a stop starts from the table of the batch before it.
     """
+    output_path = output_path.rstrip("/")
     registry = cut_lineage(inv.first_registrations(positions)
                            .select("position_id", "warehouse", "product"))
-    amount = F.col("amount")
-    rd = reading_stream.where(F.col("position_id").isNotNull()).select(
-        "position_id",
-        F.coalesce(F.col("event_time"), F.lit(0).cast("long")).alias("t"),
-        F.col("event_time").isNull().alias("t_null"),
-        F.col("event_time").isNotNull().alias("k1"),
-        F.when(amount.isNull() | F.isnan(amount), F.lit(0.0)).otherwise(amount).alias("a"),
-        amount.isNull().alias("a_null"), amount.isNotNull().alias("k3"),
-        F.coalesce(F.isnan(amount), F.lit(False)).alias("a_nan"))
-    changes = rd.groupBy("position_id").applyInPandasWithState(
-        _track_current, _CHANGE_SCHEMA, _STATE_SCHEMA, "update", "NoTimeout")
-    group_log = f"{output_path.rstrip('/')}/groups"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # The changes feed two branches below: keep them so the stateful
-        # step runs once per batch.
-        batch = batch.persist()
-        placed = batch.join(registry, "position_id", "inner")
-        new = placed.select("warehouse", "product",
-                            _amount("new_a").alias("current_amount"),
-                            F.lit(1).alias("sign"))
-        old = placed.where("had_old").select("warehouse", "product",
-                                             _amount("old_a").alias("current_amount"),
-                                             F.lit(-1).alias("sign"))
-        parts = new.unionByName(old).groupBy("warehouse", "product", "sign").agg(
-            *sum_partials(F.col("current_amount")))
+        placed = merge_readings(batch, f"{output_path}/readings", batch_id).join(registry, "position_id")
+        # One row for the new amount and one for the old, so that the changes are read once.
+        both = F.array(F.struct(F.col("amount").alias("current_amount"), F.lit(1).alias("sign")),
+                       F.struct(F.col("old_amount").alias("current_amount"), F.lit(-1).alias("sign")))
+        signed = placed.select("warehouse", "product", "had_old", F.inline(both)).where("sign > 0 or had_old")
+        parts = signed.groupBy("warehouse", "product", "sign").agg(*sum_partials(F.col("current_amount")))
         deltas = parts.groupBy("warehouse", "product").agg(
             *[F.sum(F.when(F.col("sign") < 0, -F.col(p)).otherwise(F.col(p))).alias(p) for p in _PARTS])
-        changelog.write_batch(deltas, group_log, batch_id)
-        batch.unpersist()
+        changelog.write_batch(deltas, f"{output_path}/groups", batch_id)
 
-    writer = (changes.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_path).foreachBatch(sink))
+    writer = reading_stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

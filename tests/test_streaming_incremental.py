@@ -87,6 +87,19 @@ def test_stream_stock_moves_by_differences(spark, scratch):
     assert got[("V", "y")][1] == 1 and got[("V", "y")][0] != got[("V", "y")][0]  # NaN
 
 
+def test_merged_readings_survive_a_repeated_batch(spark, scratch):
+    first = spark.createDataFrame([(1, 5.0, 10), (1, 4.0, 9), (2, 1.0, 5), (None, 1.0, 5)], AMOUNTS)
+    second = spark.createDataFrame([(1, 9.0, 3), (2, 2.5, 6), (3, None, None)], AMOUNTS)
+    columns = ["position_id", "amount", "had_old", "old_amount"]
+
+    def merged(batch, batch_id):
+        return bag(rows_of(ca_stream.merge_readings(batch, f"{scratch}/readings", batch_id).select(*columns)))
+
+    assert merged(first, 0) == bag([(1, 5.0, False, None), (2, 1.0, False, None)])
+    for _ in range(2):  # a batch that a stop cut short is run again
+        assert merged(second, 1) == bag([(2, 2.5, True, 1.0), (3, None, False, None)])
+
+
 def test_uncommitted_version_is_ignored(spark, scratch):
     root = f"{scratch}/t"
     df = spark.createDataFrame([(1, 1.0)], "position_id long, x double")
