@@ -147,25 +147,41 @@ def late_arrivals(amounts_with_arrival: DataFrame, bucket_rows: int = BUCKET_ROW
         (F.col("newest_before") - F.col("event_time")).alias("lateness_seconds"))
 
 
-def location_at_reading(amounts: DataFrame, positions: DataFrame) -> DataFrame:
+def location_at_reading(amounts: DataFrame, positions: DataFrame,
+                        bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Attribute each reading to the registration in effect when it was taken.
 
     An as-of join: the registration of the position with the greatest time at
-    or before the reading (ties by warehouse, product, nulls last).  The
-    lookup runs once per distinct (position, time), not per reading, and the
-    readings then pick up the answer with an equi-join on (position, time),
-    which spreads a busy position over many keys.
+    or before the reading (ties by warehouse, product, nulls last).
+
+    Readings and registrations are put in order of time together, so that no
+    reading is paired with more than one registration.  The order runs per position
+    and time bucket, and a summary with one row per position and bucket carries
+    the last registration of earlier buckets over.
     """
     regs = registrations(positions)
-    rd = readings(amounts).where(F.col("recorded_at").isNotNull()) \
-        .join(regs.select("position_id"), "position_id", "left_semi")
-    moments = rd.select("position_id", "recorded_at").distinct()
-    candidates = moments.join(regs.where(F.col("created_at").isNotNull()), "position_id").where(F.col("created_at") <= F.col("recorded_at"))
-    in_effect = top_per_key(candidates, ["position_id", "recorded_at"],
-                            [F.col("created_at").desc(), F.col("warehouse").asc_nulls_last(),
-                             F.col("product").asc_nulls_last()])
-    return rd.join(in_effect, ["position_id", "recorded_at"], "left").select(
-        "position_id", "recorded_at", "amount", "warehouse", "product", "created_at")
+    wanted = F.struct(F.col("warehouse").isNull(), "warehouse", F.col("product").isNull(), "product")
+    placed = regs.groupBy("position_id", "created_at").agg(F.min(wanted).alias("k")).select(
+        "position_id", F.col("created_at").alias("recorded_at"), F.lit(None).cast("double").alias("amount"),
+        F.struct("created_at", "k.warehouse", "k.product").alias("registration"))
+    rd = readings(amounts).where(F.col("recorded_at").isNotNull())
+    # Registrations without a time never apply; they only show that the position is registered.
+    events = rd.unionByName(placed, allowMissingColumns=True).withColumn("__b", _bucket(F.col("recorded_at"), bucket_seconds))
+    is_reading = F.col("registration").isNull()
+    within = Window.partitionBy("position_id", "__b").orderBy("recorded_at", is_reading) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    local = events.withColumn("__in", F.last("registration", ignorenulls=True).over(within)).where(is_reading)
+    per_bucket = events.groupBy("position_id", "__b").agg(F.max("registration").alias("__last"))
+    position = Window.partitionBy("position_id")
+    carried = per_bucket.select(
+        "position_id", "__b", F.count("__last").over(position).alias("__registered"),
+        F.last(F.when(F.col("__b").isNotNull(), F.col("__last")), ignorenulls=True).over(
+            position.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)).alias("__before")) \
+        .where("__registered > 0")
+    found = F.coalesce("__in", "__before")
+    return local.join(carried, ["position_id", "__b"]).select(
+        "position_id", "recorded_at", "amount", found["warehouse"].alias("warehouse"),
+        found["product"].alias("product"), found["created_at"].alias("created_at"))
 
 
 def position_conflicts(positions: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -190,3 +191,20 @@ def test_rollup_has_an_overall_row_without_readings(spark):
     rows = inv.warehouse_stats_rollup(spark.createDataFrame([], AMOUNTS),
                                       spark.createDataFrame([], POSITIONS)).collect()
     assert [tuple(r) for r in rows] == [("all", None, None, 0, 0, None, None, None)]
+
+
+def test_location_at_reading_across_time_buckets(spark):
+    pick = random.Random(4)
+    places = [(w, p) for w in ("A", "B", None) for p in ("x", None)]
+    regs = [(pick.randint(1, 4), *pick.choice(places), pick.choice([None, *range(-30, 60)])) for _ in range(60)]
+    regs += [(5, "A", "x", None)]
+    amounts = [(pick.randint(1, 6), float(i), pick.choice([None, *range(-40, 90)])) for i in range(300)]
+    expected = []
+    for position, amount, at in amounts:
+        known = [r for r in regs if r[0] == position]
+        if known and at is not None:
+            found = sorted((-c, w is None, w or "", p is None, p or "") for _, w, p, c in known if c is not None and c <= at)
+            c, no_w, w, no_p, p = found[0] if found else (None, True, "", True, "")
+            expected.append((position, at, amount, None if no_w else w, None if no_p else p, None if c is None else -c))
+    a, p = frames(spark, amounts, regs)
+    assert bag(rows_of(rdg.location_at_reading(a, p, bucket_seconds=7))) == bag(expected)
