@@ -51,8 +51,9 @@ def first_depths(messages: DataFrame, reposts: DataFrame, max_rounds: int | None
     # A source with a huge fan-out is split over salts once; each round then
     # replicates only the frontier rows of hot sources.
     hot = prepare_hot_keys(distinct_edges, KEYS)
-    edges = cut_lineage(salt_rows(distinct_edges, hot, KEYS).repartition(n, *KEYS, SALT))
-    frontier = cut_lineage(roots.repartition(n, *KEYS))
+    edges = cut_lineage(salt_rows(distinct_edges, hot, KEYS).repartition(n, *KEYS, SALT)
+                        .sortWithinPartitions(*KEYS, SALT), partitioned=True)
+    frontier = cut_lineage(roots.repartition(n, *KEYS).sortWithinPartitions(*KEYS), partitioned=True)
     levels = [frontier]
     compacted, recent = frontier, []
     depth = 0
@@ -62,7 +63,7 @@ def first_depths(messages: DataFrame, reposts: DataFrame, max_rounds: int | None
             "message_id", F.col("subscriber_id").alias("user_id")).distinct()
         for seen in [compacted] + recent:
             candidates = candidates.join(seen.hint("merge"), KEYS, "left_anti")
-        new = cut_lineage(candidates)
+        new = cut_lineage(candidates, partitioned=True)
         if new.isEmpty():
             break
         levels.append(new)
@@ -71,7 +72,8 @@ def first_depths(messages: DataFrame, reposts: DataFrame, max_rounds: int | None
             merged = compacted
             for level in recent:
                 merged = merged.unionByName(level)
-            compacted, recent = cut_lineage(merged.repartition(n, *KEYS)), []
+            compacted = cut_lineage(merged.repartition(n, *KEYS).sortWithinPartitions(*KEYS), partitioned=True)
+            recent = []
         frontier = new
     out = levels[0].withColumn("first_depth", F.lit(0))
     for d, level in enumerate(levels[1:], start=1):
