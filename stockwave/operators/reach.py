@@ -6,8 +6,8 @@ reached user its first depth (shortest hop count).  Unlike the wave operators
 this deduplicates: repeated edges and cycles change nothing.
 
 The search is a loop of equi-joins on (message, user).  Each round expands
-only the newest frontier, removes already reached users with an anti join,
-and checkpoints the result into the shared checkpoint folder, so the plan
+only the newest frontier, removes already reached users with a join, and
+checkpoints the result into the shared checkpoint folder, so the plan
 stays one round deep however long the cascades are.  The edges and the
 reached set are kept hash-partitioned on (message, user) so a round shuffles
 only the frontier-sized candidate set.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwave.operators.skew import SALT, join_salted, prepare_hot_keys, salt_rows, without_matches
-from stockwave.session import cut_lineage
+from stockwave.session import cut_lineage, stored
 
 KEYS = ["message_id", "user_id"]
 
@@ -37,17 +37,17 @@ def first_depths(messages: DataFrame, reposts: DataFrame, max_rounds: int | None
     Every level is a checkpoint hash-partitioned on (message, user).  The
     users reached so far are one compacted checkpoint plus the few levels
     found since it was written; removing them from the candidates is a chain
-    of anti joins against those co-partitioned frames, so a round shuffles
+    of joins against those co-partitioned frames, so a round shuffles
     only its candidates.  The compacted set is rewritten every
     ``compact_every`` rounds, not every round.
     """
     n = _partitions(messages)
     roots = (messages.where(F.col("user_id").isNotNull() & F.col("message_id").isNotNull())
              .select(*KEYS).distinct())
-    distinct_edges = (reposts.where(F.col("user_id").isNotNull()
-                                    & F.col("subscriber_id").isNotNull()
-                                    & F.col("message_id").isNotNull())
-                      .select("message_id", "user_id", "subscriber_id").distinct())
+    distinct_edges = stored(reposts.where(F.col("user_id").isNotNull()
+                                          & F.col("subscriber_id").isNotNull()
+                                          & F.col("message_id").isNotNull())
+                            .select("message_id", "user_id", "subscriber_id").distinct(), "edges")
     # A source with a huge fan-out is split over salts once; each round then
     # replicates only the frontier rows of hot sources.
     hot = prepare_hot_keys(distinct_edges, KEYS)
@@ -61,8 +61,10 @@ def first_depths(messages: DataFrame, reposts: DataFrame, max_rounds: int | None
         depth += 1
         candidates = join_salted(edges, frontier, hot, KEYS).select(
             "message_id", F.col("subscriber_id").alias("user_id")).distinct()
+        # Spark would push an anti join down to the edges and shuffle all of them in every round.
         for seen in [compacted] + recent:
-            candidates = candidates.join(seen.hint("merge"), KEYS, "left_anti")
+            candidates = candidates.join(seen.withColumn("seen", F.lit(True)).hint("merge"), KEYS, "left") \
+                .where("seen is null").drop("seen")
         new = cut_lineage(candidates, partitioned=True)
         if new.isEmpty():
             break
