@@ -1,19 +1,18 @@
 """Graph algorithms over the user graph that all messages' reposts form.
 
 Both are iterative: each round is a few joins and aggregations on frames kept
-hash-partitioned by node, each round's result is persisted, and lineage is
-cut by checkpointing into the shared checkpoint folder at a fixed interval.
+hash-partitioned by node, and each round's result is checkpointed into the
+shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwave.operators.components import components
 from stockwave.operators.skew import SALT, join_salted, prepare_hot_keys, salt_rows, salted_join
-from stockwave.session import cut_lineage
+from stockwave.session import cut_lineage, stored
 
 DAMPING = 0.85
 
@@ -34,7 +33,7 @@ def _dangling_mass(ranks: DataFrame) -> float:
     return float(row[0] or 0.0)
 
 
-def pagerank(reposts: DataFrame, iterations: int = 20, checkpoint_every: int = 5,
+def pagerank(reposts: DataFrame, iterations: int = 20,
              damping: float = DAMPING) -> DataFrame:
     """PageRank with edges from subscriber to the user reposted from.
 
@@ -49,49 +48,32 @@ def pagerank(reposts: DataFrame, iterations: int = 20, checkpoint_every: int = 5
              .groupBy(F.col("subscriber_id").alias("src"), F.col("user_id").alias("dst"))
              .agg(F.count(F.lit(1)).alias("w")))
     out_weight = links.groupBy("src").agg(F.sum("w").alias("out_w"))
-    shares = links.join(out_weight, "src").select(
-        "src", "dst", (F.col("w") / F.col("out_w")).alias("share"))
+    shares = stored(links.join(out_weight, "src").select(
+        "src", "dst", (F.col("w") / F.col("out_w")).alias("share")), "shares")
     # A user who reposted from very many others is a hot source: salt once.
     hot = prepare_hot_keys(shares, ["src"])
-    norm = cut_lineage(salt_rows(shares, hot, ["src"]).repartition(n_parts, "src", SALT))
+    norm = cut_lineage(salt_rows(shares, hot, ["src"]).repartition(n_parts, "src", SALT)
+                       .sortWithinPartitions("src", SALT), partitioned=True)
     graph = cut_lineage(
         nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(False).alias("has_out")),
                    "node", "left")
         .select("node", F.col("has_out").isNull().alias("dangling"))
-        .repartition(n_parts, "node"))
+        .repartition(n_parts, "node").sortWithinPartitions("node"), partitioned=True)
     total = graph.count()
     if total == 0:
         return graph.select(F.col("node").alias("user_id"), F.lit(0.0).alias("rank"))
     ranks = graph.withColumn("rank", F.lit(1.0 / total))
     dangling_mass = _dangling_mass(ranks)
     base = (1.0 - damping) / total
-    cached = []
-    for i in range(1, iterations + 1):
+    for _ in range(iterations):
         contrib = join_salted(norm, ranks.select(F.col("node").alias("src"), "rank"), hot, ["src"]) \
             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("share"))
                                                      .alias("c"))
-        ranks_next = graph.join(contrib, "node", "left").select(
+        ranks = cut_lineage(graph.join(contrib.hint("merge"), "node", "left").select(
             "node", "dangling",
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0))
-                                             + F.lit(dangling_mass / total))).alias("rank"))
-        if i % checkpoint_every == 0 or i == iterations:
-            ranks_next = cut_lineage(ranks_next)
-        else:
-            ranks_next = ranks_next.persist(StorageLevel.MEMORY_AND_DISK)
-        # One action per round: it materialises the ranks (cache or
-        # checkpoint) and returns the dangling mass the next round needs.
-        dangling_mass = _dangling_mass(ranks_next)
-        if ranks_next.is_cached:
-            cached.append(ranks_next)
-        else:
-            # Lineage is cut: the cached rounds are no longer needed.  They
-            # are released only now, because releasing a cached round while
-            # a later cached round still depends on it makes Spark re-plan
-            # and drop the later one.
-            for frame in cached:
-                frame.unpersist()
-            cached = []
-        ranks = ranks_next
+                                             + F.lit(dangling_mass / total))).alias("rank")), partitioned=True)
+        dangling_mass = _dangling_mass(ranks)
     return ranks.select(F.col("node").alias("user_id"), "rank")
 
 

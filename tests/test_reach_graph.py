@@ -7,9 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockwave.operators import graph, reach
-from stockwave.session import cut_lineage
 from stockwave.sources.tables import read_table
-from tests.helpers import bag, rows_of
+from tests.helpers import bag, checkpoint_plans, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -159,19 +158,15 @@ def test_first_depths_match_bfs_on_random_graphs(spark, messages, edges):
 
 
 def test_search_rounds_shuffle_only_the_newest_users_and_their_candidates(spark, monkeypatch):
-    plans = []
-
-    def kept(df, partitioned=False):
-        adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-        spark.conf.set("spark.sql.adaptive.enabled", "false")
-        plans.append(df._jdf.queryExecution().executedPlan().toString())
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-        return cut_lineage(df, partitioned)
-
-    monkeypatch.setattr(reach, "cut_lineage", kept)
+    plans = checkpoint_plans(spark, monkeypatch, reach)
     messages = spark.createDataFrame([(0, 1)], "user_id long, message_id long")
     reposts = spark.createDataFrame([(i, i + 1, 1) for i in range(3)], "user_id long, subscriber_id long, message_id long")
     assert reach.first_depths(messages, reposts).count() == 4
-    rounds = [p for p in plans if "seen" in p]
-    assert len(rounds) == 4
-    assert [p.count("Exchange hashpartitioning") for p in rounds] == [2] * 4
+    assert [p.count("Exchange hashpartitioning") for p in plans if "seen" in p] == [2] * 4
+
+
+def test_pagerank_rounds_shuffle_only_ranks_and_contributions(spark, monkeypatch):
+    plans = checkpoint_plans(spark, monkeypatch, graph)
+    reposts = spark.createDataFrame([(i, i + 1, 1) for i in range(3)], "user_id long, subscriber_id long, message_id long")
+    assert graph.pagerank(reposts, iterations=3).count() == 4
+    assert [p.count("Exchange hashpartitioning") for p in plans if "AS rank" in p] == [2] * 3
