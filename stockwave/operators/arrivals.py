@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockwave.operators.running import running_totals
 from stockwave.operators.skew import SALT, join_salted, prepare_hot_keys, salt_rows
-from stockwave.session import cut_lineage
+from stockwave.session import cut_lineage, stored
 
 KEYS = ["message_id", "user_id"]
 ALWAYS = -(1 << 63)  # the arrival of an author, who holds the message from the start
@@ -41,10 +41,13 @@ def earliest_arrivals(messages: DataFrame, repost_log: DataFrame, compact_every:
     authors = messages.select(*KEYS).dropna().distinct()
     passes = repost_log.select("message_id", "user_id", "subscriber_id", "event_time").dropna().where(
         "user_id != subscriber_id").distinct()
+    passes = stored(passes, "passes")
     hot = prepare_hot_keys(passes, KEYS)
-    edges = cut_lineage(salt_rows(passes, hot, KEYS).repartition(n, *KEYS, SALT))
+    edges = cut_lineage(salt_rows(passes, hot, KEYS).repartition(n, *KEYS, SALT)
+                        .sortWithinPartitions(*KEYS, SALT), partitioned=True)
     frontier = cut_lineage(authors.select(*KEYS, F.lit(ALWAYS).alias("arrived_at"),
-                                          F.lit(None).cast("long").alias("before")).repartition(n, *KEYS))
+                                          F.lit(None).cast("long").alias("before")).repartition(n, *KEYS)
+                           .sortWithinPartitions(*KEYS), partitioned=True)
     compacted, recent = frontier.drop("before"), []
     while True:
         opened = (F.col("event_time") >= F.col("arrived_at")) & (
@@ -56,12 +59,14 @@ def earliest_arrivals(messages: DataFrame, repost_log: DataFrame, compact_every:
             found = found.join(frame.select(*KEYS, F.col("arrived_at").alias(f"seen_{i}")).hint("merge"), KEYS, "left")
         before = F.least(*[f"seen_{i}" for i in range(len(seen))]) if len(seen) > 1 else F.col("seen_0")
         frontier = cut_lineage(found.select(*KEYS, "arrived_at", before.alias("before")).where(
-            "before is null or arrived_at < before"))
+            "before is null or arrived_at < before"), partitioned=True)
         if frontier.isEmpty():
             break
         recent.append(frontier.drop("before"))
         if len(recent) >= compact_every:
-            compacted, recent = cut_lineage(_earliest([compacted, *recent]).repartition(n, *KEYS)), []
+            compacted = cut_lineage(_earliest([compacted, *recent]).repartition(n, *KEYS)
+                                    .sortWithinPartitions(*KEYS), partitioned=True)
+            recent = []
     return _earliest([compacted, *recent]).where(F.col("arrived_at") != ALWAYS)
 
 

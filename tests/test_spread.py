@@ -5,12 +5,12 @@ from collections import Counter
 
 import pytest
 
-from stockwave.operators import coverage
+from stockwave.operators import arrivals, coverage
 from stockwave.operators.arrivals import earliest_arrivals, spread_speed
 from stockwave.operators.coverage import campaign_seeds
 from stockwave.operators.social import follow_suggestions
 from stockwave.streaming.trending import read_trending, start_trending
-from tests.helpers import MESSAGES, REPOSTS, rows_of
+from tests.helpers import MESSAGES, REPOSTS, checkpoint_plans, rows_of
 
 LOG = "user_id long, subscriber_id long, message_id long, event_time long"
 
@@ -119,3 +119,12 @@ def test_hourly_ranking_survives_restarts_and_late_redeliveries(spark, scratch):
             stream = spark.readStream.schema(LOG).parquet(f"{scratch}/{name}-in")
             start_trending(stream, f"{scratch}/{name}", f"{scratch}/{name}-ckpt").awaitTermination()
         assert set(rows_of(read_trending(spark, f"{scratch}/{name}"))) == expected
+
+
+def test_arrival_rounds_shuffle_only_new_arrivals_and_what_they_pass_on(spark, monkeypatch):
+    plans = checkpoint_plans(spark, monkeypatch, arrivals)
+    messages = spark.createDataFrame([(0, 1)], "user_id long, message_id long")
+    log = spark.createDataFrame([(i, i + 1, 1, i) for i in range(3)],
+                                "user_id long, subscriber_id long, message_id long, event_time long")
+    assert arrivals.earliest_arrivals(messages, log).count() == 3
+    assert [p.count("Exchange hashpartitioning") for p in plans if "seen_0" in p] == [2] * 4
