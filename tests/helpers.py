@@ -36,3 +36,8 @@ def checkpoint_plans(spark, monkeypatch, module):
 
     monkeypatch.setattr(module, "cut_lineage", kept)
     return plans
+
+
+def plan_of(df):
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockwave.operators import inventory as inv
 from stockwave.operators import readings as rdg
-from tests.helpers import AMOUNTS, POSITIONS, bag, rows_of
+from tests.helpers import AMOUNTS, POSITIONS, bag, plan_of, rows_of
 
 POS = [(1, "W-1", "bolt", 100), (2, "W-1", "bolt", 100), (3, "W-10", "nut", 500),
        (4, "W-2", "nut", 100), (5, "W-2", "gear", 100), (6, "W-3", "gear", 100)]
@@ -208,3 +208,15 @@ def test_location_at_reading_across_time_buckets(spark):
             expected.append((position, at, amount, None if no_w else w, None if no_p else p, None if c is None else -c))
     a, p = frames(spark, amounts, regs)
     assert bag(rows_of(rdg.location_at_reading(a, p, bucket_seconds=7))) == bag(expected)
+
+
+def test_closing_amounts_are_sorted_in_as_many_tasks_as_shuffles_have(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(inv, "cut_lineage", lambda df: plans.append(plan_of(df)) or df)
+    amounts = spark.createDataFrame([(1, 2.0, 0), (1, 3.0, 90_000), (2, 5.0, 90_000)],
+                                    "position_id long, amount double, event_time long")
+    positions = spark.createDataFrame([(1, "w", "p", 0), (2, "w", "p", 0)],
+                                      "position_id long, warehouse string, product string, event_time long")
+    rows = inv.daily_closing_stock(amounts, positions).orderBy("day").collect()
+    assert [(r.closing_stock, r.position_count) for r in rows] == [(2.0, 1), (8.0, 2)]
+    assert "REPARTITION_BY_NUM" in plans[0]
