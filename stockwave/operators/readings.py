@@ -252,14 +252,16 @@ def suspect_readings(amounts: DataFrame, limit: float = 3.5) -> DataFrame:
     distance from it.  A reading is suspect if 0.6745 times its distance is more than
     ``limit`` spreads: 0.6745 makes the spread comparable to a standard deviation.
     Both medians are exact.  Readings without a position or a finite amount take no part.
+
+    Joins hash the side with one row per position, so that readings needn't be sorted.
     """
     sound = amounts.where(F.col("position_id").isNotNull() & finite(F.col("amount"))).select(
         "position_id", "event_time", "amount")
     counted = stored(sound.groupBy("position_id", "amount").agg(F.count(F.lit(1)).alias("n")), "amount-counts")
     usual = stored(exact_medians(counted, "position_id", "amount", "usual_amount"), "usual-amounts")
     distance = F.abs(F.col("amount") - F.col("usual_amount"))
-    distances = counted.join(usual, "position_id").groupBy("position_id", distance.alias("distance")).agg(
+    distances = counted.join(usual.hint("shuffle_hash"), "position_id").groupBy("position_id", distance.alias("distance")).agg(
         F.sum("n").alias("n"))
     spreads = exact_medians(distances, "position_id", "distance", "spread")
-    return sound.join(usual.join(spreads, "position_id"), "position_id").where(
+    return sound.join(usual.join(spreads, "position_id").hint("shuffle_hash"), "position_id").where(
         0.6745 * distance > limit * F.col("spread")).select("position_id", "event_time", "amount", "usual_amount", "spread")

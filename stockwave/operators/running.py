@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwave.operators.common import dealt_by
 from stockwave.session import stored
 
 SLICE = "__slice"
@@ -25,7 +26,8 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     ``totals`` holds no nulls; null keys form a group.  Rows that ``order`` leaves
     equal must be few, as they stay in one slice.
     """
-    sliced = stored(df.repartitionByRange(*map(F.col, keys), *order)
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = stored(df.repartitionByRange(slices, *map(F.col, keys), *order)
                     .withColumn(SLICE, F.spark_partition_id()), "slices")
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     # Only groups that continue from one slice to the next have a row here: fewer than slices.
@@ -33,7 +35,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                .select(*keys, SLICE, *[F.sum(c).over(earlier).alias(c) for c in totals])
                .where(F.col(totals[0]).isNotNull()))
     inside = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.select("*", *[F.sum(c).over(inside).alias(f"__{c}") for c in totals])
+    local = dealt_by(sliced, *keys, SLICE).select("*", *[F.sum(c).over(inside).alias(f"__{c}") for c in totals])
     a, b = local.alias("a"), F.broadcast(carried).alias("b")
     same = F.col(f"a.{SLICE}") == F.col(f"b.{SLICE}")
     for key in keys:
@@ -50,7 +52,8 @@ def exact_medians(counted: DataFrame, key: str, value: str, median: str) -> Data
 
     ``counted`` has one row for each key and distinct value, with its number ``n``.
     """
-    sizes = counted.groupBy(key).agg(F.sum("n").alias("size"))
+    # Sizes are hashed, so that the many rows of their groups needn't be sorted for the join.
+    sizes = counted.groupBy(key).agg(F.sum("n").alias("size")).hint("shuffle_hash")
     ranked = running_totals(counted.select(key, value, "n"), [key], [F.col(value)], ["n"]).join(sizes, key)
     last, before = F.col("running_n"), F.col("running_n") - F.col("n")
     lower, upper = F.floor((F.col("size") + 1) / 2), F.floor(F.col("size") / 2) + 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockwave.operators.readings import suspect_readings
 from stockwave.operators.running import SLICE, exact_medians, running_totals
 from stockwave.operators.turnover import abc_classes, stock_turnover
-from tests.helpers import AMOUNTS, POSITIONS, bag, rows_of
+from tests.helpers import AMOUNTS, POSITIONS, bag, plan_of, rows_of
 
 DAY = 86_400
 START = 19_500 * DAY  # 2023-05-23
@@ -99,3 +99,9 @@ def test_abc_classes(spark):
     assert bag(rows_of(abc_classes(table))) == bag([
         ("W", "a", 80.0, 0.8, "A"), ("W", "b", 10.0, 0.1, "B"), ("W", "c", 5.0, 0.05, "B"), ("W", None, 5.0, 0.05, "C"),
         (None, "x", 0.0, None, "C")])
+
+
+def test_suspect_readings_are_joined_without_sorting_them(spark):
+    amounts = spark.createDataFrame([(1, float(a), 0) for a in (5, 5, 6, 90)], "position_id long, amount double, event_time long")
+    found = suspect_readings(amounts)
+    assert "ShuffledHashJoin" in plan_of(found) and [r.amount for r in found.collect()] == [90.0]
