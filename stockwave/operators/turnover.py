@@ -14,6 +14,7 @@ from stockwave.operators.common import exact_decimal, finite
 from stockwave.operators.inventory import first_registrations
 from stockwave.operators.readings import amount_changes
 from stockwave.operators.running import running_totals
+from stockwave.session import stored
 
 GROUP = ["warehouse", "product"]
 SUMS = ("exact", "rough", "inexact")
@@ -79,7 +80,8 @@ def abc_classes(turnover: DataFrame, first: float = 0.8, second: float = 0.95) -
     before it hold less than ``first`` of the warehouse's volume, in B while they hold less
     than ``second``, else in C.  Where nothing moved, all are in C without a share.
     """
-    volumes = turnover.groupBy(*GROUP).agg(F.round(F.sum("movement_volume"), 2).alias("movement_volume"))
+    # Read for the order and for the totals: stored, so that the turnover is worked out once.
+    volumes = stored(turnover.groupBy(*GROUP).agg(F.round(F.sum("movement_volume"), 2).alias("movement_volume")), "volumes")
     totals = volumes.groupBy("warehouse").agg(F.sum("movement_volume").alias("total"))
     ranked = running_totals(volumes, ["warehouse"], [F.desc("movement_volume"), F.asc_nulls_last("product")],
                             ["movement_volume"]).alias("v").join(

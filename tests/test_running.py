@@ -105,3 +105,8 @@ def test_suspect_readings_are_joined_without_sorting_them(spark):
     amounts = spark.createDataFrame([(1, float(a), 0) for a in (5, 5, 6, 90)], "position_id long, amount double, event_time long")
     found = suspect_readings(amounts)
     assert "ShuffledHashJoin" in plan_of(found) and [r.amount for r in found.collect()] == [90.0]
+
+
+def test_volumes_are_worked_out_once_for_classes(spark):
+    turnover = spark.range(3).selectExpr("'w' warehouse", "string(id) product", "double(id) movement_volume")
+    assert "Range" not in plan_of(abc_classes(turnover))
