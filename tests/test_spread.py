@@ -10,7 +10,7 @@ from stockwave.operators.arrivals import earliest_arrivals, spread_speed
 from stockwave.operators.coverage import campaign_seeds
 from stockwave.operators.social import follow_suggestions
 from stockwave.streaming.trending import read_trending, start_trending
-from tests.helpers import MESSAGES, REPOSTS, checkpoint_plans, rows_of
+from tests.helpers import MESSAGES, REPOSTS, checkpoint_plans, plan_of, rows_of
 
 LOG = "user_id long, subscriber_id long, message_id long, event_time long"
 
@@ -128,3 +128,13 @@ def test_arrival_rounds_shuffle_only_new_arrivals_and_what_they_pass_on(spark, m
                                 "user_id long, subscriber_id long, message_id long, event_time long")
     assert arrivals.earliest_arrivals(messages, log).count() == 3
     assert [p.count("Exchange hashpartitioning") for p in plans if "seen_0" in p] == [2] * 4
+
+
+def test_followers_are_looked_up_without_shuffling_pairs(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(follow_suggestions(spark.createDataFrame([(2, 1, 1), (3, 2, 1)], REPOSTS)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(user_id" in plan and "hashpartitioning(suggested_id" not in plan
