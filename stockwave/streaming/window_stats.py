@@ -32,7 +32,8 @@ def hourly_stats(reading_stream: DataFrame, positions: DataFrame, lateness: str
     registry = cut_lineage(positions_latest(positions).select("position_id", "warehouse"))
     timed = reading_stream.where(F.col("event_time").isNotNull()) \
         .withColumn("ts", F.timestamp_seconds("event_time")).withWatermark("ts", lateness)
-    placed = timed.join(registry, "position_id", "inner")
+    # The registry is hashed, so that a batch's readings needn't be sorted for the join.
+    placed = timed.join(registry.hint("shuffle_hash"), "position_id", "inner")
     g = placed.groupBy(F.window("ts", "1 hour").alias("w"), "warehouse").agg(
         F.count(F.lit(1)).alias("reading_count"), F.avg("amount").alias("avg_amount"),
         F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"))

@@ -5,7 +5,8 @@ from stockwave.operators import inventory as inv
 from stockwave.plans import incremental
 from stockwave.streaming import current_amounts as ca_stream
 from stockwave.streaming import repost_counts as rc_stream
-from tests.helpers import AMOUNTS, MESSAGES, POSITIONS, REPOSTS, bag, rows_of
+from stockwave.streaming.window_stats import hourly_stats
+from tests.helpers import AMOUNTS, MESSAGES, POSITIONS, REPOSTS, bag, plan_of, rows_of
 
 
 def _batches(spark, folder, batches, schema):
@@ -177,3 +178,9 @@ def test_repost_counts_resume_after_restart(spark, scratch):
     spark.createDataFrame([(1, 4, 9), (5, 1, 9)], REPOSTS).coalesce(1).write.parquet(f"{src}/b009")
     run()
     assert bag(rows_of(rc_stream.read_repost_counts(spark, out))) == bag([(1, 9, 4), (5, 9, 1)])
+
+
+def test_hourly_readings_are_placed_without_sorting_them(spark):
+    readings = spark.createDataFrame([(1, 2.0, 0)], "position_id long, amount double, event_time long")
+    positions = spark.createDataFrame([(1, "w", "p", 0)], "position_id long, warehouse string, product string, event_time long")
+    assert "ShuffledHashJoin" in plan_of(hourly_stats(readings, positions))
