@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -121,6 +122,15 @@ def test_hourly_ranking_survives_restarts_and_late_redeliveries(spark, scratch):
         assert set(rows_of(read_trending(spark, f"{scratch}/{name}"))) == expected
 
 
+def test_reposts_are_kept_on_disk_for_redeliveries(spark, scratch):
+    spark.createDataFrame([(1, 2, 3, 4)], LOG).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(LOG).parquet(f"{scratch}/in")
+    before = spark.conf.getAll
+    start_trending(stream, f"{scratch}/top", f"{scratch}/ckpt").awaitTermination()
+    assert spark.conf.getAll == before
+    assert list(Path(scratch, "ckpt/state").rglob("*.changelog"))  # a state in memory saves .delta files
+
+
 def test_arrival_rounds_shuffle_only_new_arrivals_and_what_they_pass_on(spark, monkeypatch):
     plans = checkpoint_plans(spark, monkeypatch, arrivals)
     messages = spark.createDataFrame([(0, 1)], "user_id long, message_id long")
