stock_turnover: put readings in order and place them in one shuffle

Symptom: stock_turnover shuffled every reading about eight times, as itself, per hour, per day and per month.
Evidence: with 7.1 million readings (60 MB) it wrote 993 MB and read 1,004 MB of shuffle data, using 2,046 s of JVM CPU a GB.
Fix: amount_changes splits only busy positions by hour, and adds place and next reading in the same pass, so daily closings need no grouping of their own.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1305 -> 876 s, shuffle 10.04 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.52 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 956 -> 193 MB; at 6 GB of input CPU 7392 -> 3490 s, shuffle 61.61 -> 14.38 GB, spill 3.05 -> 0.00 GB, read 14.42 -> 15.10 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 906 -> 323 MB; with hot keys, at 1 GB of input CPU 1166 -> 801 s, shuffle 8.59 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.41 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 923 -> 193 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockwave.operators.common import finite, top_per_key
 from stockwave.operators.inventory import position_history, readings, registrations
 from stockwave.operators.running import exact_medians
-from stockwave.operators.skew import without_matches
+from stockwave.operators.skew import frequent_values, without_matches
 from stockwave.session import stored
 
 THIRTY_DAYS = 30 * 86400
@@ -64,33 +64,44 @@ def _bucket(seconds: Column, width: int) -> Column:
     return ((seconds - F.pmod(seconds, F.lit(width))) / F.lit(width)).cast("long")
 
 
-def amount_changes(amounts: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def amount_changes(amounts: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
+                   places: DataFrame | None = None) -> DataFrame:
     """Each reading with the previous reading's amount of the same position and
     the change between them (levels turned into movements).
 
     Readings of a position are ordered by time, then amount (nulls first,
     NaN above any number), so an exact repeat follows its twin with change 0.
 
-    A busy position is not handled by one task: the window runs per position
-    and time bucket, and the first reading of each bucket takes the last
-    amount of the position's previous non-empty bucket from a summary with
-    one row per position and bucket.
+    ``places`` has one row for each position.  With it, only readings of its positions
+    are kept, and get its columns and ``next_event_time``, that of the position's next reading.
+
+    A position is put in order by one task, but a busy one by a task for each time
+    bucket.  The first and last reading of such a bucket take their neighbours from
+    a summary with one row for each busy position and bucket.
     """
     rd = amounts.where(F.col("position_id").isNotNull() & F.col("event_time").isNotNull()) \
-        .select("position_id", "event_time", "amount",
-                _bucket(F.col("event_time"), bucket_seconds).alias("__b"))
+        .select("position_id", "event_time", "amount")
+    busy = F.col("position_id").isin(frequent_values(rd, "position_id"))
+    rd = rd.withColumn("__b", F.when(busy, _bucket(F.col("event_time"), bucket_seconds)).otherwise(0))
     within = Window.partitionBy("position_id", "__b").orderBy(
         F.col("event_time").asc(), F.col("amount").asc_nulls_first())
     local = rd.select("*", F.lag("amount").over(within).alias("__prev"),
-                      F.lag(F.lit(1)).over(within).isNull().alias("__first"))
-    last = rd.groupBy("position_id", "__b").agg(F.max(F.struct(
+                      F.lag(F.lit(1)).over(within).isNull().alias("__first"),
+                      F.lead("event_time").over(within).alias("__next"))
+    ends = rd.where(busy).groupBy("position_id", "__b").agg(F.min("event_time").alias("__start"), F.max(F.struct(
         "event_time", F.col("amount").isNotNull().alias("has"), "amount")).alias("__last"))
-    carried = last.select("position_id", "__b", F.lag("__last.amount").over(
-        Window.partitionBy("position_id").orderBy("__b")).alias("__carry"))
-    joined = local.join(carried, ["position_id", "__b"])
+    buckets = Window.partitionBy("position_id").orderBy("__b")
+    carried = ends.select("position_id", "__b", F.lag("__last.amount").over(buckets).alias("__carry"),
+                          F.lead("__start").over(buckets).alias("__after"))
+    if places is None:
+        joined, added = local.join(carried, ["position_id", "__b"], "left"), []
+    else:
+        placed = places.join(carried, "position_id", "left").withColumn("__b", F.coalesce("__b", F.lit(0)))
+        joined = local.join(placed, ["position_id", "__b"])
+        added = [F.coalesce("__next", "__after").alias("next_event_time"), *[c for c in places.columns if c != "position_id"]]
     prev = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__prev"))
-    return joined.select("position_id", "event_time", "amount", prev.alias("previous_amount")) \
-        .withColumn("change", F.col("amount") - F.col("previous_amount"))
+    return joined.select("position_id", "event_time", "amount", prev.alias("previous_amount"),
+                         (F.col("amount") - prev).alias("change"), *added)
 
 
 def reading_gaps(amounts: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:

@@ -43,6 +43,16 @@ def hot_keys(histogram: DataFrame, keys: Sequence[str], partitions: int) -> Data
         *keys, F.least(F.ceil(F.col(COUNT) / fair), F.lit(partitions)).cast("int").alias(SALTS))
 
 
+def frequent_values(df: DataFrame, column: str) -> list:
+    """Values that may hold more than 1/P of the rows (P = shuffle partitions).
+
+    No value above that share is missing, and there are at most P of them, or 10,000.
+    They come from a summary of that size, so that nothing is shuffled for each value.
+    """
+    share = max(1 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1e-4)
+    return df.stat.freqItems([column], share).first()[0]
+
+
 def prepare_hot_keys(big: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hot keys of ``big``, materialised once for use across several joins."""
     partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ each level times the days it lasted, so no row is made for a day without reading
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwave.functions.columns import utc_day
@@ -20,7 +20,7 @@ GROUP = ["warehouse", "product"]
 SUMS = ("exact", "rough", "inexact")
 
 
-def _month(day: str) -> Column:
+def _month(day: str | Column) -> Column:
     return F.trunc(day, "month")
 
 
@@ -34,10 +34,6 @@ def _parts(name: str, exact: Column, rough: Column) -> list[Column]:
             exact.isNull().cast("long").alias(f"{name}_inexact")]
 
 
-def _nothing(name: str) -> list[Column]:
-    return _parts(name, F.lit(0).cast("decimal(38,6)"), F.lit(0.0))
-
-
 def stock_turnover(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     """Per warehouse, product and month: volume moved, average stock, and their ratio.
 
@@ -50,24 +46,20 @@ def stock_turnover(amounts: DataFrame, positions: DataFrame) -> DataFrame:
     """
     sound = amounts.where(F.col("position_id").isNotNull() & F.col("event_time").isNotNull() & finite(F.col("amount")))
     places = first_registrations(positions).select("position_id", *GROUP)
-    change = F.abs(exact_decimal(F.col("amount")) - exact_decimal(F.col("previous_amount")))
-    moved = amount_changes(sound).where("previous_amount is not null").select(
-        "position_id", _month(utc_day("event_time")).alias("month"), *_parts("moved", change, F.abs("change")))
-    moved = moved.groupBy("position_id", "month").agg(*[F.sum(f"moved_{c}").alias(f"moved_{c}") for c in SUMS])
-    closing = sound.groupBy("position_id", utc_day("event_time").alias("day")).agg(
-        F.max(F.struct("event_time", "amount")).alias("last")).select("position_id", "day", F.col("last.amount").alias("amount"))
-    closing = closing.join(places, "position_id")
-    end = F.add_months(_month(closing.select(F.max("day")).scalar()), 1)
-    until = F.coalesce(F.lead("day").over(Window.partitionBy("position_id").orderBy("day")), end)
-    levels = closing.withColumn("until", until).withColumn("month", F.explode(F.sequence(
-        _month("day"), _month(F.date_sub("until", 1)), F.expr("interval 1 month"))))
+    newest = sound.groupBy("position_id").agg(F.max("event_time").alias("event_time")).join(places, "position_id")
+    end = F.add_months(_month(newest.select(F.max(utc_day("event_time"))).scalar()), 1)
+    # A reading's amount is in stock until the day of the next one: for no day if that is the same.
+    levels = amount_changes(sound, places=places).select(
+        *GROUP, "amount", "previous_amount", "change", utc_day("event_time").alias("day"),
+        F.coalesce(utc_day("next_event_time"), end).alias("until")).withColumn("month", F.explode(F.sequence(
+            _month("day"), _month(F.greatest("day", F.date_sub("until", 1))), F.expr("interval 1 month"))))
     days = F.datediff(F.least("until", F.add_months("month", 1)), F.greatest("day", "month"))
-    stocked = levels.select(*GROUP, "month", *_nothing("moved"), *_parts(
-        "stock", exact_decimal(F.col("amount")) * days, F.col("amount") * days))
-    both = stocked.unionByName(moved.join(places, "position_id").select(
-        *GROUP, "month", *[f"moved_{c}" for c in SUMS], *_nothing("stock")))
-    summed = both.groupBy(*GROUP, "month").agg(*[
-        F.sum(f"{name}_{c}").alias(f"{name}_{c}") for name in ("moved", "stock") for c in SUMS])
+    change = F.abs(exact_decimal(F.col("amount")) - exact_decimal(F.col("previous_amount")))
+    moves = F.col("previous_amount").isNotNull() & (F.col("month") <= F.col("day"))
+    summed = levels.select(
+        *GROUP, "month", *_parts("moved", F.when(moves, change).otherwise(0), F.when(moves, F.abs("change")).otherwise(0.0)),
+        *_parts("stock", F.when(days > 0, exact_decimal(F.col("amount")) * days).otherwise(0), F.col("amount") * days),
+    ).groupBy(*GROUP, "month").agg(*[F.sum(f"{name}_{c}").alias(f"{name}_{c}") for name in ("moved", "stock") for c in SUMS])
     average = _total("stock") / F.datediff(F.add_months("month", 1), "month")
     return summed.select(*GROUP, "month", _total("moved").alias("movement_volume"), average.alias("average_stock")).withColumn(
         "turnover", F.when(F.col("average_stock") > 0, F.col("movement_volume") / F.col("average_stock")))

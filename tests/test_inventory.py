@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockwave.operators import inventory as inv
 from stockwave.operators import readings as rdg
+from stockwave.operators.skew import frequent_values
 from tests.helpers import AMOUNTS, POSITIONS, bag, plan_of, rows_of
 
 POS = [(1, "W-1", "bolt", 100), (2, "W-1", "bolt", 100), (3, "W-10", "nut", 500),
@@ -90,6 +91,27 @@ def test_amount_changes_follow_time_then_amount(spark):
                    (1, 2, 5.0, 5.0, 0.0)])
 
 
+def test_changes_of_busy_and_other_positions(spark):
+    pick = random.Random(4)
+    values = [None, float("nan"), 1.0, 2.5, -3.0]
+    rows = [(p, pick.choice(values), pick.randrange(-9000, 9000)) for p in [1] * 60 + [*range(2, 40)] * 3]
+    rows += rows[:20] + [(None, 1.0, 1), (2, 1.0, None)]
+    a = spark.createDataFrame(rows, AMOUNTS)
+    places = spark.createDataFrame([(1, "a"), (2, None), (99, "b")], "position_id long, place string")
+    assert 1 in frequent_values(a, "position_id") and len(frequent_values(a, "position_id")) < 39
+    ordered = sorted((r for r in rows if None not in (r[0], r[2])), key=lambda r: (
+        r[0], r[2], r[1] is not None, r[1] != r[1], r[1] or 0))
+    expected = []
+    for before, (p, amount, time), after in zip([None, *ordered], ordered, [*ordered[1:], None]):
+        previous = before[1] if before and before[0] == p else None
+        change = None if None in (amount, previous) else amount - previous
+        expected.append((p, time, amount, previous, change, after[2] if after and after[0] == p else None))
+    assert bag(rows_of(rdg.amount_changes(a))) == bag(r[:5] for r in expected)
+    assert bag(rows_of(rdg.amount_changes(a, places=places))) == bag(
+        (*r, {1: "a", 2: None}[r[0]]) for r in expected if r[0] in (1, 2))
+    assert rows_of(rdg.amount_changes(a.limit(0), places=places)) == []
+
+
 def test_bucketed_windows_cross_bucket_boundaries(spark):
     a = spark.createDataFrame([(1, 1.0, 10), (1, 4.0, 7210), (1, 2.0, 3700), (1, None, 3700),
                                (2, 1.0, -5)], AMOUNTS)

@@ -90,6 +90,12 @@ def test_turnover_matches_a_day_by_day_calculation(spark):
     assert bag(rows_of(found)) == bag(by_day(amounts, positions))
 
 
+def test_turnover_deals_readings_once(spark):
+    amounts = spark.createDataFrame([(1, 4.0, START), (2, 6.0, START)], AMOUNTS)
+    found = stock_turnover(amounts, spark.createDataFrame([(1, "W", "P", 0)], POSITIONS))
+    assert plan_of(found).count("Exchange hashpartitioning") <= 8
+
+
 def test_abc_classes(spark):
     month = date(2023, 1, 1)
     volumes = {("W", "a"): 80.0, ("W", "b"): 10.0, ("W", None): 5.0, ("W", "c"): 5.0, (None, "x"): 0.0}
