suspect_readings: take both medians from readings dealt once

Symptom: suspect_readings read the counts of its amounts nine times and sorted them across the cluster for each of its two medians.
Evidence: with 7.1 million readings (60 MB) it read 67.5 million rows, wrote 810 MB of shuffle data, and used 1,362 s of JVM CPU a GB.
Fix: readings are dealt by position once and get both medians there; only busy positions, which are few, are still counted and split across tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1240 -> 409 s, shuffle 8.00 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.24 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 1074 -> 84 MB; at 6 GB of input CPU 5797 -> 1664 s, shuffle 49.03 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 24.94 -> 14.04 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 911 -> 436 s, shuffle 6.89 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 738 -> 84 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwave.operators.common import finite, top_per_key
 from stockwave.operators.inventory import position_history, readings, registrations
-from stockwave.operators.running import exact_medians
+from stockwave.operators.running import exact_medians, with_medians
 from stockwave.operators.skew import frequent_values, without_matches
 from stockwave.session import stored
 
@@ -264,15 +264,22 @@ def suspect_readings(amounts: DataFrame, limit: float = 3.5) -> DataFrame:
     ``limit`` spreads: 0.6745 makes the spread comparable to a standard deviation.
     Both medians are exact.  Readings without a position or a finite amount take no part.
 
-    Joins hash the side with one row per position, so that readings needn't be sorted.
+    Readings are dealt by position once, and both medians worked out in place.  Busy
+    positions, which are few, are split across tasks instead, and get their medians by a join.
     """
     sound = amounts.where(F.col("position_id").isNotNull() & finite(F.col("amount"))).select(
         "position_id", "event_time", "amount")
-    counted = stored(sound.groupBy("position_id", "amount").agg(F.count(F.lit(1)).alias("n")), "amount-counts")
-    usual = stored(exact_medians(counted, "position_id", "amount", "usual_amount"), "usual-amounts")
+    busy = F.col("position_id").isin(frequent_values(sound, "position_id"))
     distance = F.abs(F.col("amount") - F.col("usual_amount"))
-    distances = counted.join(usual.hint("shuffle_hash"), "position_id").groupBy("position_id", distance.alias("distance")).agg(
+    usual = with_medians(sound.where(~busy), "position_id", "amount", "usual_amount")
+    whole = with_medians(usual.withColumn("distance", distance), "position_id", "distance", "spread")
+
+    split = sound.where(busy)
+    counted = stored(split.groupBy("position_id", "amount").agg(F.count(F.lit(1)).alias("n")), "amount-counts")
+    usual = stored(exact_medians(counted, "position_id", "amount", "usual_amount"), "usual-amounts")
+    distances = counted.join(F.broadcast(usual), "position_id").groupBy("position_id", distance.alias("distance")).agg(
         F.sum("n").alias("n"))
     spreads = exact_medians(distances, "position_id", "distance", "spread")
-    return sound.join(usual.join(spreads, "position_id").hint("shuffle_hash"), "position_id").where(
-        0.6745 * distance > limit * F.col("spread")).select("position_id", "event_time", "amount", "usual_amount", "spread")
+    split = split.join(F.broadcast(usual.join(spreads, "position_id")), "position_id").withColumn("distance", distance)
+    return whole.unionByName(split).where(0.6745 * F.col("distance") > limit * F.col("spread")).select(
+        "position_id", "event_time", "amount", "usual_amount", "spread")

@@ -1,6 +1,6 @@
-"""Running totals and exact medians of groups of any size.
+"""Running totals and exact medians, also of groups too large for one task.
 
-Rows are sorted across the cluster by key and order, so a large group lies in
+For these, rows are sorted across the cluster by key and order, so a large group lies in
 several slices.  Each slice adds up its own rows, and the totals of earlier slices
 are carried over from a summary with one row for each group and slice.
 """
@@ -59,3 +59,18 @@ def exact_medians(counted: DataFrame, key: str, value: str, median: str) -> Data
     lower, upper = F.floor((F.col("size") + 1) / 2), F.floor(F.col("size") / 2) + 1
     middle = ranked.where(((before < lower) & (lower <= last)) | ((before < upper) & (upper <= last)))
     return middle.groupBy(key).agg(((F.min(value) + F.max(value)) / 2).alias(median))
+
+
+def with_medians(df: DataFrame, key: str, value: str, median: str) -> DataFrame:
+    """Add the median of ``value`` in the row's group as a column ``median``.
+
+    One task takes a whole group, so none may be much larger than others; ``exact_medians``
+    has no such limit.  Frames dealt by ``key`` aren't dealt again.  ``value`` has no nulls.
+    """
+    group = Window.partitionBy(key)
+    halves = df.withColumn("__half", F.ntile(2).over(group.orderBy(value)))  # of an odd number, the first has one more
+    lower, upper = (F.when(F.col("__half") == half, F.col(value)) for half in (1, 2))
+    lower = F.max(lower).over(group)
+    upper = F.when(F.count("__half").over(group) % 2 == 0, F.min(upper).over(group)).otherwise(lower)
+    # Adding 0.0 turns -0.0 into 0.0, as grouping does.
+    return halves.withColumn(median, (lower + upper + F.lit(0.0)) / 2).drop("__half")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwave.operators.readings import suspect_readings
-from stockwave.operators.running import SLICE, exact_medians, running_totals
+from stockwave.operators.running import SLICE, exact_medians, running_totals, with_medians
 from stockwave.operators.turnover import abc_classes, stock_turnover
 from tests.helpers import AMOUNTS, POSITIONS, bag, plan_of, rows_of
 
@@ -50,6 +50,34 @@ def test_suspect_readings(spark):
     assert bag(rows_of(found)) == bag([(1, 5, 99.0, 10.25, 0.5), (2, None, 5.01, 5.0, 0.0)])
 
 
+def test_two_medians_of_small_groups_need_one_shuffle(spark):
+    rows = [(1, 4.0), (1, 1.0), (1, 2.0), (2, 7.0), (2, 8.0), (2, 8.0), (2, 8.0), (3, -0.0), (4, 1.0), (4, 2.0), (None, 5.0)]
+    found = with_medians(spark.createDataFrame(rows, "k int, v double"), "k", "v", "m")
+    found = with_medians(found.withColumn("d", F.abs(F.col("v") - F.col("m"))), "k", "d", "s")
+    medians = {1: (2.0, 1.0), 2: (8.0, 0.0), 3: (0.0, 0.0), 4: (1.5, 0.5), None: (5.0, 0.0)}
+    assert bag(rows_of(found.select("k", "v", "m", "s"))) == bag((k, v, *medians[k]) for k, v in rows)
+    assert plan_of(found).count("Exchange") == 1 and "-0.0" not in str(found.where("k = 3").first().m)
+
+
+def test_suspect_readings_of_busy_and_other_positions(spark):
+    pick = random.Random(5)
+    rows = [(p, pick.choice([1.0, 1.5, 2.0, pick.gauss(2, 1), 50.0]), pick.choice([None, 7])) for p in [1] * 90 + [*range(2, 40)] * 6]
+    rows += rows[:30]
+    values, expected = {}, []
+    for p, a, _ in rows:
+        values.setdefault(p, []).append(a)
+    for p, a, t in rows:
+        usual = statistics.median(values[p])
+        spread = statistics.median(abs(v - usual) for v in values[p])
+        if 0.6745 * abs(a - usual) > 3.5 * spread:
+            expected.append((p, t, a, usual, spread))
+    assert {r[0] == 1 for r in expected} == {True, False}
+    found = suspect_readings(spark.createDataFrame(rows, AMOUNTS))
+    assert bag(rows_of(found)) == bag(expected)
+    # Only readings of busy positions are joined to their medians.
+    assert plan_of(found).count("Window") > 1 and "BroadcastHashJoin" in plan_of(found)
+
+
 def by_day(amounts, positions):
     """Turnover from the stock of every position on every day."""
     places, groups, last = {}, {}, {}
