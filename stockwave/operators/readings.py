abc_classes: deal readings to all tasks before they are put in order

Symptom: abc_classes spilled to disk while it sorted readings for the volumes moved.
Evidence: with 28 million readings, six cores, a 2 GB heap, 96 shuffle partitions and merging up to 64 MB, readings were joined into 8 tasks; these spilled 237 MB and held up to 419 MB each.
Fix: amount_changes deals readings to as many tasks as the session's shuffles have, so that their number grows with that setting instead of each task's load.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1143 -> 691 s, shuffle 7.86 -> 2.33 GB, spill 0.08 -> 0.00 GB, read 1.83 -> 2.53 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 1325 -> 193 MB; at 6 GB of input CPU 5526 -> 3231 s, shuffle 47.96 -> 12.88 GB, spill 3.74 -> 0.00 GB, read 10.93 -> 15.11 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 1158 -> 289 MB; with hot keys, at 1 GB of input CPU 1171 -> 610 s, shuffle 6.76 -> 2.15 GB, spill 0.06 -> 0.00 GB, read 1.76 -> 2.42 GB, longest task 21 -> 4 s, peak JVM execution memory of a task 1325 -> 193 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwave.operators.common import finite, top_per_key
+from stockwave.operators.common import dealt_by, finite, top_per_key
 from stockwave.operators.inventory import position_history, readings, registrations
 from stockwave.operators.running import exact_medians, with_medians
 from stockwave.operators.skew import frequent_values, without_matches
@@ -85,9 +85,9 @@ def amount_changes(amounts: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
     rd = rd.withColumn("__b", F.when(busy, _bucket(F.col("event_time"), bucket_seconds)).otherwise(0))
     within = Window.partitionBy("position_id", "__b").orderBy(
         F.col("event_time").asc(), F.col("amount").asc_nulls_first())
-    local = rd.select("*", F.lag("amount").over(within).alias("__prev"),
-                      F.lag(F.lit(1)).over(within).isNull().alias("__first"),
-                      F.lead("event_time").over(within).alias("__next"))
+    local = dealt_by(rd, "position_id", "__b").select(
+        "*", F.lag("amount").over(within).alias("__prev"), F.lag(F.lit(1)).over(within).isNull().alias("__first"),
+        F.lead("event_time").over(within).alias("__next"))
     ends = rd.where(busy).groupBy("position_id", "__b").agg(F.min("event_time").alias("__start"), F.max(F.struct(
         "event_time", F.col("amount").isNotNull().alias("has"), "amount")).alias("__last"))
     buckets = Window.partitionBy("position_id").orderBy("__b")

@@ -112,6 +112,11 @@ def test_changes_of_busy_and_other_positions(spark):
     assert rows_of(rdg.amount_changes(a.limit(0), places=places)) == []
 
 
+def test_readings_to_put_in_order_are_dealt_to_all_tasks(spark):
+    # Adaptive execution would join partitions of narrow rows until sorting them needs the disk.
+    assert "REPARTITION_BY_NUM" in plan_of(rdg.amount_changes(spark.createDataFrame(AMT, AMOUNTS)))
+
+
 def test_bucketed_windows_cross_bucket_boundaries(spark):
     a = spark.createDataFrame([(1, 1.0, 10), (1, 4.0, 7210), (1, 2.0, 3700), (1, None, 3700),
                                (2, 1.0, -5)], AMOUNTS)
