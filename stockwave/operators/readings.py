suspect_readings: deal readings to all tasks before they are sorted

Symptom: sorting readings for both medians spilled to disk where adaptive execution had joined their partitions.
Evidence: with 28 million readings, six cores, a 2 GB heap, 96 shuffle partitions and merging up to 64 MB, suspect_readings spilled 574 MB and held up to 352 MB in a task.
Fix: readings are dealt to as many tasks as the session's shuffles have.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1240 -> 409 s, shuffle 8.00 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.24 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 1074 -> 84 MB; at 6 GB of input CPU 5797 -> 1664 s, shuffle 49.03 -> 6.03 GB, spill 0.00 -> 0.00 GB, read 24.94 -> 14.04 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 911 -> 436 s, shuffle 6.89 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 738 -> 84 MB.

@@ -271,7 +271,7 @@ def suspect_readings(amounts: DataFrame, limit: float = 3.5) -> DataFrame:
         "position_id", "event_time", "amount")
     busy = F.col("position_id").isin(frequent_values(sound, "position_id"))
     distance = F.abs(F.col("amount") - F.col("usual_amount"))
-    usual = with_medians(sound.where(~busy), "position_id", "amount", "usual_amount")
+    usual = with_medians(dealt_by(sound.where(~busy), "position_id"), "position_id", "amount", "usual_amount")
     whole = with_medians(usual.withColumn("distance", distance), "position_id", "distance", "spread")
 
     split = sound.where(busy)
